@@ -1,0 +1,28 @@
+"""Locations for the files a job writes.
+
+Jobs write under the shared folder the cluster names in
+``spark.checkpoint.dir``; the setting is read from the session and never
+changed here.  Each run gets a fresh sub-folder, so a job never overwrites
+or removes a path it did not create in the same run.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set: configure a shared folder that every executor can reach"
+        )
+    return root.rstrip("/")
+
+
+def new_run_dir(spark: SparkSession, label: str) -> str:
+    """A new, unique folder for one run of ``label``."""
+    return f"{checkpoint_root(spark)}/lakestar-runs/{label}-{uuid.uuid4().hex}"
