@@ -36,7 +36,8 @@ def bounded_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, ma
 def attach(fact: DataFrame, lookup: DataFrame, key: str, materialize: bool = False) -> DataFrame:
     """Left join on ``key`` with a lookup holding one row per key value."""
     side = bounded_broadcast(lookup.where(F.col(key).isNotNull()), materialize=materialize)
-    return fact.join(side, on=key, how="left")
+    added = [c for c in lookup.columns if c != key]
+    return fact.join(side, on=key, how="left").select(*fact.columns, *added)
 
 
 def country_lookup(countries: DataFrame) -> DataFrame:
