@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lakestar.operators.aggregates import state_demographic_totals
 from lakestar.operators.dedupe import dedupe_dimension, smallest_per_key
+from lakestar.workspace import checkpoint_root
 
 # Largest lookup, in rows, that is shipped whole to every executor.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -28,6 +29,7 @@ def bounded_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, ma
     once for both the size check and the join.
     """
     if materialize:
+        checkpoint_root(lookup.sparkSession)
         lookup = lookup.checkpoint(eager=True)
     rows = lookup.limit(max_rows + 1).count()
     return F.broadcast(lookup) if rows <= max_rows else lookup
