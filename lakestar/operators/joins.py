@@ -10,7 +10,9 @@ landing in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakestar.operators.aggregates import state_demographic_totals
@@ -31,17 +33,40 @@ def bounded_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, ma
     if materialize:
         checkpoint_root(lookup.sparkSession)
         lookup = lookup.checkpoint(eager=True)
-    rows = lookup.limit(max_rows + 1).count()
-    return F.broadcast(lookup) if rows <= max_rows else lookup
+    return bounded_broadcasts([lookup], max_rows)[0]
+
+
+def bounded_broadcasts(lookups: list[DataFrame], max_rows: int = BROADCAST_ROW_LIMIT) -> list[DataFrame]:
+    """:func:`bounded_broadcast` for several lookups, with all row counts taken in one job."""
+    counted = reduce(
+        DataFrame.unionByName,
+        [lk.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(i).alias("i"), "rows") for i, lk in enumerate(lookups)],
+    )
+    rows = {r.i: r.rows for r in counted.collect()}
+    return [F.broadcast(lk) if rows[i] <= max_rows else lk for i, lk in enumerate(lookups)]
+
+
+def _keyed(lookup: DataFrame, key: str) -> DataFrame:
+    return lookup.where(F.col(key).isNotNull())
 
 
 def attach(fact: DataFrame, lookup: DataFrame, key: str, materialize: bool = False) -> DataFrame:
     """Left join on ``key`` with a lookup holding one row per key value."""
-    side = bounded_broadcast(lookup.where(F.col(key).isNotNull()), materialize=materialize)
+    side = bounded_broadcast(_keyed(lookup, key), materialize=materialize)
     added = [c for c in lookup.columns if c != key]
     return fact.join(side, on=key, how="left").select(*fact.columns, *added)
 
 
+def attach_all(fact: DataFrame, lookups: list[tuple[DataFrame, str]]) -> DataFrame:
+    """Left-join several one-row-per-key lookups, checking all their sizes in one job."""
+    sides = bounded_broadcasts([_keyed(lk, key) for lk, key in lookups])
+    out = fact
+    for side, (lk, key) in zip(sides, lookups):
+        added = [c for c in lk.columns if c != key]
+        out = out.join(side, on=key, how="left").select(*out.columns, *added)
+    return out
+
+
 def country_lookup(countries: DataFrame) -> DataFrame:
     """country_code -> country, the smallest (country, line_no) winning."""
     return smallest_per_key(countries, "country_code", ["country", "line_no"]).select("country_code", "country")
@@ -128,6 +153,26 @@ def join_immigrant(fact: DataFrame, immigrant_dim: DataFrame) -> DataFrame:
     return left.join(lookup, on="_jk", how="left").drop("_jk")
 
 
+def attach_traveller(typed: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of the typed arrivals plus the traveller attributes of join_immigrant.
+
+    Fact and traveller rows are the same typed rows, so instead of scanning
+    twice and joining, the smallest (age, year_of_birth, gender) per id is
+    taken over a window keyed by id: one shuffle, and each window group is
+    the handful of rows sharing a record id.  Null ids get nulls and are
+    spread over many partitions by a hash of the row.
+    """
+    key = _spread_null_key(typed.select(*columns), "id")
+    best = F.min(F.struct("age", "year_of_birth", "gender")).over(Window.partitionBy("_jk"))
+    keep = [c for c in columns if c not in ("age", "year_of_birth", "gender")]
+    rows = typed.select(*keep, "age", "year_of_birth", "gender", key.alias("_jk"))
+    found = F.col("id").isNotNull()
+    return rows.withColumn("_t", best).select(
+        *keep,
+        *[F.when(found, F.col(f"_t.{c}")).alias(c) for c in ("age", "year_of_birth", "gender")],
+    )
+
+
 def star_join(
     fact: DataFrame,
     countries: DataFrame,
@@ -137,15 +182,29 @@ def star_join(
     immigrant_dim: DataFrame,
     date_dim: DataFrame,
     demographics: DataFrame,
+    typed: DataFrame | None = None,
 ) -> DataFrame:
-    """One wide row per fact row with the attributes of all seven dimensions."""
-    wide = join_country(fact, countries)
-    wide = join_port(wide, ports)
-    wide = join_mode(wide, modes)
-    wide = join_visa(wide, visa_dim)
-    wide = join_immigrant(wide, immigrant_dim)
+    """One wide row per fact row with the attributes of all seven dimensions.
+
+    When ``typed`` (the typed arrivals the fact and traveller tables were
+    projected from) is given, traveller attributes come from one window over
+    it instead of a join of two fact-sized tables.
+    """
+    if typed is not None:
+        wide = attach_traveller(typed, fact.columns)
+    else:
+        wide = join_immigrant(fact, immigrant_dim)
+    wide = attach_all(
+        wide,
+        [
+            (country_lookup(countries), "country_code"),
+            (port_lookup(ports), "port_code"),
+            (mode_lookup(modes), "mode_code"),
+            (visa_lookup(visa_dim), "visatype"),
+            (demographics_lookup(demographics), "state_code"),
+        ],
+    )
     wide = join_date(wide, date_dim)
-    wide = join_demographics(wide, demographics)
     return wide.select(
         *fact.columns,
         "country",

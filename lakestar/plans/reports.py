@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestar.operators import aggregates as agg
-from lakestar.operators.joins import attach, country_lookup, mode_lookup, port_lookup, visa_lookup
+from lakestar.operators.joins import attach, attach_all, country_lookup, mode_lookup, port_lookup, visa_lookup
 from lakestar.operators.star import visa_dim
 from lakestar.plans import inputs
 
@@ -42,8 +42,13 @@ def daily_arrivals_by_port(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrivals_by_country_port(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals per residence country and port of entry, with their names."""
     counts = agg.count_by(inputs.fact(spark, data_dir), "country_code", "port_code")
-    named = attach(counts, country_lookup(inputs.countries(spark, data_dir)), "country_code")
-    named = attach(named, port_lookup(inputs.ports(spark, data_dir)).drop("port_state_code"), "port_code")
+    named = attach_all(
+        counts,
+        [
+            (country_lookup(inputs.countries(spark, data_dir)), "country_code"),
+            (port_lookup(inputs.ports(spark, data_dir)).drop("port_state_code"), "port_code"),
+        ],
+    )
     return named.select("country_code", "country", "port_code", "port_name", "arrivals")
 
 

@@ -160,8 +160,9 @@ def join_visa(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_immigrant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows with traveller attributes; both come from the same typed rows."""
     typed = inputs.typed(spark, data_dir)
-    return join_ops.join_immigrant(star_ops.immigration_fact(typed), star_ops.immigrant_dim(typed))
+    return join_ops.attach_traveller(typed, star_ops.immigration_fact(typed).columns)
 
 
 def join_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,6 +186,7 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
         star_ops.immigrant_dim(typed),
         star_ops.date_dim(typed),
         inputs.demographics(spark, data_dir),
+        typed=typed,
     )
 
 

@@ -1,6 +1,8 @@
 """Physical plans stay JVM-side, prune columns and broadcast only small lookups."""
 
-from lakestar.plans import reports, star
+from lakestar.operators import joins
+from lakestar.operators import star as star_ops
+from lakestar.plans import inputs, reports, star
 
 
 def _plan(df) -> str:
@@ -30,9 +32,18 @@ def test_lookup_joins_are_broadcast(spark, data_root):
 def test_traveller_join_forces_no_broadcast(spark, data_root):
     """Both sides are fact-sized: without Spark's own size-based choice the join shuffles."""
     data = f"{data_root}/sf0.001"
+    typed = inputs.typed(spark, data)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = _plan(star.join_immigrant(spark, data))
+        plan = _plan(joins.join_immigrant(star_ops.immigration_fact(typed), star_ops.immigrant_dim(typed)))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_traveller_attributes_from_one_scan(spark, data_root):
+    """The job reads the arrivals once and uses a window keyed by id, not a self-join."""
+    data = f"{data_root}/sf0.001"
+    plan = _plan(star.join_immigrant(spark, data))
+    assert plan.count("Scan parquet") == 1
+    assert "Window" in plan and "Join" not in plan
