@@ -38,19 +38,16 @@ def late_arrivals_report(arrivals: DataFrame) -> DataFrame:
 def repeat_deliveries_by_month(arrivals: DataFrame) -> DataFrame:
     """Per delivery month: rows, distinct records, exact repeats and records re-sent from earlier months.
 
-    The rows are shuffled once, hashed by record id: the grouping by whole
-    row, the grouping by (record, month) and the window over the record all
-    reuse that partitioning, and record ids have no hot values.  The id is
-    keyed as text (with -0.0 folded into 0.0) because Spark re-normalises
-    floating-point keys for windows, which would add a second shuffle.
+    Every step is an aggregate that combines map-side before its shuffle:
+    copies of a row collapse before they move, so even a record repeated in
+    a third of all rows costs one partial row per task.  The window over a
+    record then only sees its few (record, month) pairs.
     """
-    record = F.when(F.col("cicid") == 0, F.lit("0.0")).otherwise(F.col("cicid").cast("string"))
-    keyed = arrivals.withColumn("_record", record).repartition("_record")
-    by_row = keyed.groupBy("_record", *arrivals.columns).agg(F.count(F.lit(1)).alias("_n"))
+    by_row = arrivals.groupBy(*arrivals.columns).agg(F.count(F.lit(1)).alias("_n"))
     per_record = by_row.groupBy(
-        "_record", to_int_code("i94yr").alias("year_of_data"), to_int_code("i94mon").alias("month")
+        "cicid", to_int_code("i94yr").alias("year_of_data"), to_int_code("i94mon").alias("month")
     ).agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct_rows"))
-    first = F.min(F.struct("year_of_data", "month")).over(Window.partitionBy("_record"))
+    first = F.min(F.struct("year_of_data", "month")).over(Window.partitionBy("cicid"))
     flagged = per_record.withColumn("_resent", F.struct("year_of_data", "month") > first)
     return flagged.groupBy("year_of_data", "month").agg(
         F.sum("_rows").alias("rows"),

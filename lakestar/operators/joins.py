@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakestar.operators.aggregates import state_demographic_totals
@@ -137,40 +137,58 @@ def join_demographics(fact: DataFrame, demographics: DataFrame) -> DataFrame:
     return attach(fact, demographics_lookup(demographics), "state_code")
 
 
-def _spread_null_key(df: DataFrame, key: str, buckets: int = 4096) -> Column:
-    """A long join key: the key itself, or for a null key a value outside the
-    32-bit range chosen by a hash of the row, which matches nothing but keeps
-    null-key rows from piling into one shuffle partition."""
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets))
-    return F.coalesce(F.col(key).cast("long"), F.lit(-(1 << 40)) - salt)
+# A key is hot when it carries at least this many fact rows ...
+HOT_KEY_ROWS = 1_000_000
+# ... and at most this many of the hottest keys are joined by broadcast.
+MAX_HOT_KEYS = 10_000
 
 
-def join_immigrant(fact: DataFrame, immigrant_dim: DataFrame) -> DataFrame:
-    """Both sides hold about one row per arrival: a shuffle join on id."""
-    lookup = immigrant_lookup(immigrant_dim).where(F.col("id").isNotNull())
-    lookup = lookup.withColumn("_jk", F.col("id").cast("long")).drop("id")
-    left = fact.withColumn("_jk", _spread_null_key(fact, "id"))
-    return left.join(lookup, on="_jk", how="left").drop("_jk")
+def _spread_key(df: DataFrame, key: str, spread: Column, buckets: int = 4096) -> Column:
+    """A long join key: the key itself, or where ``spread`` holds, a value outside
+    the 32-bit range chosen by a hash of the row.  Such rows match nothing and
+    are scattered over many shuffle partitions instead of piling into one."""
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets))
+    return F.when(spread, F.lit(-(1 << 40)) - salt).otherwise(F.col(key).cast("long"))
 
 
-def attach_traveller(typed: DataFrame, columns: list[str]) -> DataFrame:
-    """``columns`` of the typed arrivals plus the traveller attributes of join_immigrant.
+def skew_safe_left_join(
+    fact: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    hot_rows: int = HOT_KEY_ROWS,
+    max_hot_keys: int = MAX_HOT_KEYS,
+) -> DataFrame:
+    """Left join of a fact-sized ``lookup`` (one row per integer ``key``) without hot-key stragglers.
 
-    Fact and traveller rows are the same typed rows, so instead of scanning
-    twice and joining, the smallest (age, year_of_birth, gender) per id is
-    taken over a window keyed by id: one shuffle, and each window group is
-    the handful of rows sharing a record id.  Null ids get nulls and are
-    spread over many partitions by a hash of the row.
+    The hottest keys of the fact (at most ``max_hot_keys`` keys with at least
+    ``hot_rows`` rows, counted with map-side combining) are joined by
+    broadcast, so their rows never move; that side is bounded by the limit
+    itself.  All other rows go through a shuffle join in which hot and null
+    keys are replaced by scattered keys that match nothing.
     """
-    key = _spread_null_key(typed.select(*columns), "id")
-    best = F.min(F.struct("age", "year_of_birth", "gender")).over(Window.partitionBy("_jk"))
-    keep = [c for c in columns if c not in ("age", "year_of_birth", "gender")]
-    rows = typed.select(*keep, "age", "year_of_birth", "gender", key.alias("_jk"))
-    found = F.col("id").isNotNull()
-    return rows.withColumn("_t", best).select(
-        *keep,
-        *[F.when(found, F.col(f"_t.{c}")).alias(c) for c in ("age", "year_of_birth", "gender")],
+    added = [c for c in lookup.columns if c != key]
+    hot_keys = (
+        fact.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= hot_rows)
+        .orderBy(F.desc("_n"))
+        .limit(max_hot_keys)
+        .select(key)
     )
+    hot_lookup = lookup.join(F.broadcast(hot_keys), key, "left_semi").select(
+        key, F.lit(True).alias("_hot"), *[F.col(c).alias(f"_h_{c}") for c in added]
+    )
+    flagged = fact.join(F.broadcast(hot_lookup), key, "left")
+    jk = _spread_key(fact, key, F.col(key).isNull() | F.col("_hot").isNotNull())
+    cold = lookup.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("_jk"), *added)
+    joined = flagged.withColumn("_jk", jk).join(cold, "_jk", "left")
+    return joined.select(*fact.columns, *[F.coalesce(F.col(f"_h_{c}"), F.col(c)).alias(c) for c in added])
+
+
+def join_immigrant(fact: DataFrame, immigrant_dim: DataFrame) -> DataFrame:
+    """Both sides hold about one row per arrival: a skew-safe shuffle join on id."""
+    return skew_safe_left_join(fact, immigrant_lookup(immigrant_dim), "id")
 
 
 def star_join(
@@ -182,18 +200,9 @@ def star_join(
     immigrant_dim: DataFrame,
     date_dim: DataFrame,
     demographics: DataFrame,
-    typed: DataFrame | None = None,
 ) -> DataFrame:
-    """One wide row per fact row with the attributes of all seven dimensions.
-
-    When ``typed`` (the typed arrivals the fact and traveller tables were
-    projected from) is given, traveller attributes come from one window over
-    it instead of a join of two fact-sized tables.
-    """
-    if typed is not None:
-        wide = attach_traveller(typed, fact.columns)
-    else:
-        wide = join_immigrant(fact, immigrant_dim)
+    """One wide row per fact row with the attributes of all seven dimensions."""
+    wide = join_immigrant(fact, immigrant_dim)
     wide = attach_all(
         wide,
         [

@@ -38,12 +38,20 @@ def test_traveller_join_forces_no_broadcast(spark, data_root):
         plan = _plan(joins.join_immigrant(star_ops.immigration_fact(typed), star_ops.immigrant_dim(typed)))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
-
-
-def test_traveller_attributes_from_one_scan(spark, data_root):
-    """The job reads the arrivals once and uses a window keyed by id, not a self-join."""
-    data = f"{data_root}/sf0.001"
-    plan = _plan(star.join_immigrant(spark, data))
-    assert plan.count("Scan parquet") == 1
-    assert "Window" in plan and "Join" not in plan
+    # Only the bounded set of hot keys is broadcast; the fact-sized lookup is shuffled.
+    assert "SortMergeJoin" in plan
+
+
+def test_hot_ids_are_joined_by_broadcast(spark):
+    """A record id carried by a third of the rows is attached map-side, not shuffled to one task."""
+    # Made-up fact: id 7 holds a third of the rows.
+    fact = spark.range(0, 3000).selectExpr("CAST(IF(id % 3 = 0, 7, id) AS INT) AS id", "id AS v")
+    dim = spark.range(0, 3000).selectExpr(
+        "CAST(id AS INT) AS id", "CAST(id % 90 AS INT) AS age", "CAST(2000 - id % 90 AS INT) AS year_of_birth",
+        "'F' AS gender",
+    )
+    out = joins.skew_safe_left_join(fact, joins.immigrant_lookup(dim), "id", hot_rows=500)
+    rows = {r.v: r for r in out.collect()}
+    assert len(rows) == 3000
+    assert rows[0].age == 7 and rows[3].age == 7 and rows[4].age == 4
+    assert "BroadcastHashJoin" in _plan(out)
