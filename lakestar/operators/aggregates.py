@@ -126,3 +126,34 @@ def stay_length_by_visa(arrivals: DataFrame) -> DataFrame:
             F.max("stay_days").alias("max_stay_days"),
         )
     )
+
+
+def admitted_until(text: Column) -> Column:
+    """The admitted-until date from ``MMddyyyy`` text; null for 'D/S' (duration of status) or junk."""
+    return F.when(text.rlike(r"^[0-9]{8}$"), F.try_to_date(text, "MMddyyyy"))
+
+
+def overstays_by_visa(arrivals: DataFrame) -> DataFrame:
+    """Per visa class: departures checked against the admitted-until date, and overstays.
+
+    A row is checked when its raw departure is present and its admitted-until
+    text is a real ``MMddyyyy`` date; it overstays when it departed after that
+    date.  Rows admitted for the duration of their status ('D/S') are counted
+    apart, as they carry no date to overstay.
+    """
+    present = F.col("depdate").isNotNull() & ~F.isnan("depdate")
+    dep = sas_to_date("depdate")
+    until = admitted_until(F.col("dtaddto"))
+    over = F.datediff(dep, until)
+    rows = arrivals.select(
+        "visatype",
+        F.when(present & until.isNotNull() & dep.isNotNull(), over).alias("_over"),
+        (F.col("dtaddto") == "D/S").alias("_status"),
+    )
+    return rows.groupBy("visatype").agg(
+        F.count(F.lit(1)).alias("arrivals"),
+        F.count_if(F.col("_status")).alias("duration_of_status"),
+        F.count("_over").alias("checked"),
+        F.count_if(F.col("_over") > 0).alias("overstays"),
+        F.max(F.when(F.col("_over") > 0, F.col("_over"))).alias("max_days_over"),
+    )

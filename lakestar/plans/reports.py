@@ -149,3 +149,18 @@ def arrivals_by_port_state(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = with_port.groupBy("port_state_code", "state_code").agg(F.sum("arrivals").alias("arrivals"))
     same = F.coalesce(F.col("port_state_code") == F.col("state_code"), F.lit(False))
     return pairs.select("port_state_code", "state_code", "arrivals", same.alias("same_state"))
+
+
+def arrivals_by_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals per residence country and calendar month of arrival, with the country name."""
+    fact = inputs.fact(spark, data_dir)
+    counts = agg.count_by(
+        fact, "country_code", F.year("arr_date").alias("year"), F.month("arr_date").alias("month")
+    )
+    named = attach(counts, country_lookup(inputs.countries(spark, data_dir)), "country_code")
+    return named.select("country_code", "country", "year", "month", "arrivals")
+
+
+def overstays_by_visa(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures after the admitted-until date, per visa class."""
+    return agg.overstays_by_visa(inputs.arrivals(spark, data_dir))

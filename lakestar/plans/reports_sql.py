@@ -83,7 +83,9 @@ STATE_DEMOGRAPHIC_TOTALS = with_prelude(
 
 ARRIVALS_PER_CAPITA_BY_STATE = with_prelude(
     """SELECT c.state_code, c.arrivals, t.total_population AS population,
-  CASE WHEN t.total_population <> 0 THEN c.arrivals * 100000.0 / t.total_population END AS per_100k
+  CASE WHEN t.total_population <> 0
+       THEN CAST(c.arrivals AS DOUBLE) * CAST(100000.0 AS DOUBLE) / CAST(t.total_population AS DOUBLE) END
+    AS per_100k
 FROM (SELECT state_code, count(*) AS arrivals FROM fact GROUP BY 1) c
 LEFT JOIN state_totals t ON c.state_code = t.state_code"""
 )
@@ -130,3 +132,30 @@ ARRIVALS_BY_PORT_STATE = with_prelude(
 FROM fact f LEFT JOIN port_one p ON f.port_code = p.port_code
 GROUP BY p.port_state_code, f.state_code"""
 )
+
+ARRIVALS_BY_COUNTRY_MONTH = with_prelude(
+    """SELECT c.country_code, o.country, c.year, c.month, c.arrivals
+FROM (SELECT country_code, CAST(year(arr_date) AS INTEGER) AS year, CAST(month(arr_date) AS INTEGER) AS month,
+        count(*) AS arrivals FROM fact GROUP BY 1, 2, 3) c
+LEFT JOIN country_one o ON c.country_code = o.country_code"""
+)
+
+OVERSTAYS_BY_VISA = with_prelude(
+    """SELECT visatype, count(*) AS arrivals,
+  count(*) FILTER (WHERE dtaddto = 'D/S') AS duration_of_status,
+  count(over_days) AS checked,
+  count(*) FILTER (WHERE over_days > 0) AS overstays,
+  CAST(max(CASE WHEN over_days > 0 THEN over_days END) AS INTEGER) AS max_days_over
+FROM (
+  SELECT visatype, dtaddto,
+    CASE WHEN depdate IS NOT NULL AND NOT isnan(depdate) THEN CAST(date_diff('day', until, dep) AS INTEGER) END
+      AS over_days
+  FROM (
+    SELECT visatype, dtaddto, depdate,
+      DATE '1960-01-01' + CASE WHEN depdate < 2147483648.0 AND depdate > -2147483649.0
+                               THEN TRY_CAST(trunc(depdate) AS INTEGER) END AS dep,
+      CASE WHEN regexp_full_match(dtaddto, '[0-9]{8}') THEN CAST(try_strptime(dtaddto, '%m%d%Y') AS DATE) END
+        AS until
+    FROM arrivals))
+GROUP BY visatype"""
+)

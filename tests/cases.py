@@ -21,6 +21,8 @@ ORACLE_CASES = {
     "gender_by_country": (reports.gender_by_country, reports_sql.GENDER_BY_COUNTRY),
     "busiest_arrival_days": (reports.busiest_arrival_days, reports_sql.BUSIEST_ARRIVAL_DAYS),
     "arrivals_by_port_state": (reports.arrivals_by_port_state, reports_sql.ARRIVALS_BY_PORT_STATE),
+    "arrivals_by_country_month": (reports.arrivals_by_country_month, reports_sql.ARRIVALS_BY_COUNTRY_MONTH),
+    "overstays_by_visa": (reports.overstays_by_visa, reports_sql.OVERSTAYS_BY_VISA),
     "scan_arrivals": (star.scan_arrivals, star_sql.SCAN_ARRIVALS),
     "fill_nulls": (star.fill_nulls, star_sql.FILL_NULLS),
     "derive_columns": (star.derive_columns, star_sql.DERIVE_COLUMNS),
