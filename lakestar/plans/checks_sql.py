@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the check and delivery-report jobs of
+"""DuckDB cross-check SQL for the check and delivery-report jobs of
 :mod:`lakestar.plans.checks` and for extract_star."""
 
 from lakestar.plans.shared_sql import int_code, sas_date, with_prelude

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the report jobs of :mod:`lakestar.plans.reports`."""
+"""DuckDB cross-check SQL for the report jobs of :mod:`lakestar.plans.reports`."""
 
 from lakestar.plans.shared_sql import with_prelude
 

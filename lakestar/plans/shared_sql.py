@@ -1,7 +1,7 @@
 """DuckDB SQL fragments that state, independently of the Spark code, what the
 typed arrivals, the fact table and the repaired lookups contain.
 
-The report, star and check modules build their reference SQL from these
+The report, star and check modules build their cross-check SQL from these
 fragments; the test suite runs that SQL in DuckDB over the same Parquet
 tables and compares the results with the Spark jobs.
 """

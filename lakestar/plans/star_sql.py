@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the preparation, dimension and join jobs of
+"""DuckDB cross-check SQL for the preparation, dimension and join jobs of
 :mod:`lakestar.plans.star`."""
 
 from lakestar.plans.shared_sql import compact_date, int_code, sas_date, with_prelude

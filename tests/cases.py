@@ -1,4 +1,4 @@
-"""The jobs that have reference SQL, paired with it."""
+"""The jobs that have DuckDB cross-check SQL, paired with it."""
 
 from lakestar.plans import checks, checks_sql, reports, reports_sql, star, star_sql
 

@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with a DuckDB reference result."""
+"""Helpers to compare a Spark result with the result of DuckDB cross-check SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each job with reference SQL agrees with DuckDB running that SQL on the same tables."""
+"""Each job with cross-check SQL agrees with DuckDB running that SQL on the same tables."""
 
 import pytest
 
@@ -16,7 +16,7 @@ def _con(path):
 
 @pytest.mark.parametrize("name", sorted(ORACLE_CASES))
 @pytest.mark.parametrize("scale", ["odd", "sf0.001"])
-def test_matches_reference_sql(spark, data_root, scale, name):
+def test_matches_cross_check_sql(spark, data_root, scale, name):
     path = f"{data_root}/{scale}"
     job, sql = ORACLE_CASES[name]
     problems = compare(job(spark, path), _con(path), sql)
