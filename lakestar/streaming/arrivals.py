@@ -17,6 +17,10 @@ from lakestar.operators.prepare import fill_nulls, typed_arrivals
 from lakestar.workspace import new_run_dir
 from lakestar.spec import ARRIVALS_SCHEMA
 
+# Files per micro-batch: enough to keep a large cluster busy, small enough that
+# a restart only repeats a bounded amount of work.
+FILES_PER_BATCH = 1000
+
 STORE_COLUMNS = (
     "id",
     "year_of_data",
@@ -41,7 +45,7 @@ def dataset_glob(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
 
 
-def arrivals_stream(spark: SparkSession, source: str, files_per_batch: int = 64) -> DataFrame:
+def arrivals_stream(spark: SparkSession, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Arrivals files under ``source`` (a folder or a glob) as a stream."""
     return (
         spark.readStream.schema(ARRIVALS_SCHEMA)
@@ -55,7 +59,7 @@ def ingest_typed(
     source: str,
     store: str,
     checkpoint: str,
-    files_per_batch: int = 64,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
     """Fill, convert and append arrivals to a store partitioned by year_of_data and month.
 
@@ -100,7 +104,7 @@ def running_state_counts(
     source: str,
     sink: str,
     checkpoint: str,
-    files_per_batch: int = 64,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
     """Keep arrival counts per filled address state while files arrive.
 
