@@ -15,8 +15,8 @@ from lakestar.sources.repair import (
 from lakestar.sources.tables import read_table
 
 
-def arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "arrivals")
+def arrivals(spark: SparkSession, data_dir: str, declared: bool = False) -> DataFrame:
+    return read_table(spark, data_dir, "arrivals", declared)
 
 
 def filled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,33 +31,33 @@ def fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return immigration_fact(typed(spark, data_dir))
 
 
-def demographics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "city_demographics")
+def demographics(spark: SparkSession, data_dir: str, declared: bool = False) -> DataFrame:
+    return read_table(spark, data_dir, "city_demographics", declared)
 
 
-def ports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return repair_port_lines(read_table(spark, data_dir, "port_lines"))
+def ports(spark: SparkSession, data_dir: str, declared: bool = False) -> DataFrame:
+    return repair_port_lines(read_table(spark, data_dir, "port_lines", declared))
 
 
-def countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return repair_country_lines(read_table(spark, data_dir, "country_lines"))
+def countries(spark: SparkSession, data_dir: str, declared: bool = False) -> DataFrame:
+    return repair_country_lines(read_table(spark, data_dir, "country_lines", declared))
 
 
-def visas(spark: SparkSession, data_dir: str) -> DataFrame:
-    return repair_visa_lines(read_table(spark, data_dir, "visa_lines"))
+def visas(spark: SparkSession, data_dir: str, declared: bool = False) -> DataFrame:
+    return repair_visa_lines(read_table(spark, data_dir, "visa_lines", declared))
 
 
-def modes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return repair_mode_lines(read_table(spark, data_dir, "mode_lines"))
+def modes(spark: SparkSession, data_dir: str, declared: bool = False) -> DataFrame:
+    return repair_mode_lines(read_table(spark, data_dir, "mode_lines", declared))
 
 
-def star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The eight star tables, keyed by name."""
+def star(spark: SparkSession, data_dir: str, declared: bool = False) -> dict[str, DataFrame]:
+    """The eight star tables, keyed by name (inputs read with their declared schemas if ``declared``)."""
     return extract_star(
-        typed(spark, data_dir),
-        modes(spark, data_dir),
-        ports(spark, data_dir),
-        visas(spark, data_dir),
-        countries(spark, data_dir),
-        demographics(spark, data_dir),
+        typed_arrivals(arrivals(spark, data_dir, declared)),
+        modes(spark, data_dir, declared),
+        ports(spark, data_dir, declared),
+        visas(spark, data_dir, declared),
+        countries(spark, data_dir, declared),
+        demographics(spark, data_dir, declared),
     )

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakestar.spec import ARRIVALS_SCHEMA, DEMOGRAPHICS_SCHEMA
+
 INPUT_TABLES = (
     "arrivals",
     "city_demographics",
@@ -23,9 +25,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table with the schema stored in its Parquet files."""
-    return spark.read.parquet(table_path(data_dir, name))
+# Declared schemas of the inputs; the lookup files all arrive as numbered lines.
+DECLARED_SCHEMAS = {
+    "arrivals": ARRIVALS_SCHEMA,
+    "city_demographics": DEMOGRAPHICS_SCHEMA,
+    "port_lines": "line_no bigint, line string",
+    "country_lines": "line_no bigint, line string",
+    "visa_lines": "line_no bigint, line string",
+    "mode_lines": "line_no bigint, line string",
+}
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, declared: bool = False) -> DataFrame:
+    """Read one input table, with the schema stored in its files or, if ``declared``, the declared one."""
+    reader = spark.read.schema(DECLARED_SCHEMAS[name]) if declared else spark.read
+    return reader.parquet(table_path(data_dir, name))
 
 
 def scan_arrivals(spark: SparkSession, path: str) -> DataFrame:
