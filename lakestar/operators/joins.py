@@ -2,10 +2,11 @@
 
 Every join here is a left equi-join on a lookup reduced to one row per key,
 so each fact row appears exactly once.  Small lookups are broadcast only
-after their row count has been checked against a bound; beyond it the join
-falls back to a shuffle join.  Fact-sized lookups (travellers by id) are
-shuffle joins whose null keys are spread over many partitions instead of
-landing in one task.
+after their row count has been checked against a bound (all lookups of one
+query are counted in a single job); beyond it the join falls back to a
+shuffle join.  Fact-sized lookups (travellers by id) use a skew-safe join:
+the hottest keys are joined by broadcast, and the shuffle join of the rest
+scatters hot and null keys so that no task receives a hot key's rows.
 """
 
 from __future__ import annotations
