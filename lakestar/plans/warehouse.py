@@ -10,6 +10,7 @@ and append by column position.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -72,19 +73,24 @@ def _warehouse_frame(typed: DataFrame, table: str) -> DataFrame:
     )
 
 
+def _copy_one(spark: SparkSession, staged_root: str, database: str, name: str) -> tuple[str, int, int]:
+    staged = typed_staged(read_staged_text(spark, staged_root, name), name)
+    seen = Observation(f"staged_{name}")
+    counted = staged.observe(seen, F.count(F.lit(1)).alias("rows"))
+    _warehouse_frame(counted, name).write.insertInto(_qualified(database, name))
+    total = spark.table(_qualified(database, name)).count()
+    return name, seen.get["rows"], total
+
+
 def copy_into_tables(spark: SparkSession, staged_root: str, database: str) -> DataFrame:
     """Append every staged row to its typed table by position.
 
-    Returns table_name, rows_appended, rows_total (after the append).
+    The eight copies are submitted together; rows are counted while they are
+    appended.  Returns table_name, rows_appended, rows_total (after the append).
     """
-    reports = []
-    for name in STAR_TABLE_NAMES:
-        staged = typed_staged(read_staged_text(spark, staged_root, name), name)
-        seen = Observation(f"staged_{name}")
-        counted = staged.observe(seen, F.count(F.lit(1)).alias("rows"))
-        _warehouse_frame(counted, name).write.insertInto(_qualified(database, name))
-        total = spark.table(_qualified(database, name)).count()
-        reports.append((name, seen.get["rows"], total))
+    with ThreadPoolExecutor(max_workers=len(STAR_TABLE_NAMES)) as pool:
+        futures = [pool.submit(_copy_one, spark, staged_root, database, n) for n in STAR_TABLE_NAMES]
+        reports = [f.result() for f in futures]
     return spark.createDataFrame(reports, "table_name string, rows_appended long, rows_total long")
 
 
