@@ -90,8 +90,16 @@ def visa_lookup(visa_dim: DataFrame) -> DataFrame:
 
 
 def date_lookup(date_dim: DataFrame) -> DataFrame:
-    """arr_date -> month, year_of_data, the smallest (year_of_data, month) winning."""
-    best = smallest_per_key(date_dim.select("arr_date", "year_of_data", "month"), "arr_date", ["year_of_data", "month"])
+    """arr_date -> month, year_of_data, the smallest (year_of_data, month) winning.
+
+    The fact-sized date table first shrinks to its distinct (date, year, month)
+    triples with a hash aggregate, so only those few rows are sorted to pick
+    the smallest per date.
+    """
+    triples = date_dim.groupBy("arr_date", "year_of_data", "month").agg(F.count(F.lit(1)).alias("_rows"))
+    # _rows rides along as a last tie-breaker (never reached: triples are
+    # distinct); it keeps the optimiser from folding the hash pre-aggregate away.
+    best = smallest_per_key(triples, "arr_date", ["year_of_data", "month"])
     return best.select("arr_date", "month", "year_of_data")
 
 
