@@ -166,6 +166,7 @@ def skew_safe_left_join(
     key: str,
     hot_rows: int = HOT_KEY_ROWS,
     max_hot_keys: int = MAX_HOT_KEYS,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Left join of a fact-sized ``lookup`` (one row per integer ``key``) without hot-key stragglers.
 
@@ -174,13 +175,15 @@ def skew_safe_left_join(
     broadcast, so their rows never move; that side is bounded by the limit
     itself.  All other rows go through a shuffle join in which hot and null
     keys are replaced by scattered keys that match nothing.
+
+    ``key_counts`` (``key``, ``_n``: fact rows per key) may be passed when it
+    is already known, which saves counting the fact's keys again.
     """
     added = [c for c in lookup.columns if c != key]
+    if key_counts is None:
+        key_counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     hot_keys = (
-        fact.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= hot_rows)
+        key_counts.where(F.col("_n") >= hot_rows)
         .orderBy(F.desc("_n"))
         .limit(max_hot_keys)
         .select(key)
@@ -196,7 +199,7 @@ def skew_safe_left_join(
 
 
 def join_immigrant(fact: DataFrame, immigrant_dim: DataFrame) -> DataFrame:
-    """Both sides hold about one row per arrival: a skew-safe shuffle join on id."""
+    """Both sides hold one row per arrival: a skew-safe shuffle join on id."""
     return skew_safe_left_join(fact, immigrant_lookup(immigrant_dim), "id")
 
 
