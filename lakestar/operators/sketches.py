@@ -7,7 +7,7 @@ holding a large share of the rows costs no more shuffle than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakestar.functions import to_int_code
@@ -53,13 +53,9 @@ def heavy_hitter_ports(fact: DataFrame, share: float = 0.01) -> DataFrame:
     """port_code, arrivals_estimate for ports carrying at least ``share`` of all rows.
 
     Ports form a small key space, so the counts are exact: each task sends at
-    most one partial count per port through the shuffle, and the total comes
-    from the counted rows rather than another scan.
+    most one partial count per port through the shuffle.  The threshold comes
+    from the fact's row count, a single number that needs no column data.
     """
+    total = fact.count()
     counts = fact.groupBy("port_code").agg(F.count(F.lit(1)).alias("arrivals_estimate"))
-    total = F.sum("arrivals_estimate").over(Window.partitionBy())
-    return (
-        counts.withColumn("_total", total)
-        .where(F.col("arrivals_estimate") >= F.lit(share) * F.col("_total"))
-        .select("port_code", "arrivals_estimate")
-    )
+    return counts.where(F.col("arrivals_estimate") >= F.lit(share * total)).select("port_code", "arrivals_estimate")

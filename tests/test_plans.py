@@ -44,8 +44,10 @@ def test_traveller_join_forces_no_broadcast(spark, data_root):
 
 def test_hot_ids_are_joined_by_broadcast(spark):
     """A record id carried by a third of the rows is attached map-side, not shuffled to one task."""
-    # Made-up fact: id 7 holds a third of the rows.
-    fact = spark.range(0, 3000).selectExpr("CAST(IF(id % 3 = 0, 7, id) AS INT) AS id", "id AS v")
+    # Made-up fact: id 7 holds a third of the rows, and some ids are null.
+    fact = spark.range(0, 3000).selectExpr(
+        "CAST(CASE WHEN id % 3 = 0 THEN 7 WHEN id % 10 = 1 THEN NULL ELSE id END AS INT) AS id", "id AS v"
+    )
     dim = spark.range(0, 3000).selectExpr(
         "CAST(id AS INT) AS id", "CAST(id % 90 AS INT) AS age", "CAST(2000 - id % 90 AS INT) AS year_of_birth",
         "'F' AS gender",
@@ -54,4 +56,5 @@ def test_hot_ids_are_joined_by_broadcast(spark):
     rows = {r.v: r for r in out.collect()}
     assert len(rows) == 3000
     assert rows[0].age == 7 and rows[3].age == 7 and rows[4].age == 4
+    assert rows[11].id is None and rows[11].age is None
     assert "BroadcastHashJoin" in _plan(out)
