@@ -2,7 +2,7 @@
 
     python -m lakestar run_etl /data/arrivals-2016 --out /lake/star
     python -m lakestar top_countries /data/arrivals-2016 --show 10
-    spark-submit --py-files lakestar.zip -m lakestar refresh_month /data/2016-07 --out /lake/typed
+    spark-submit --py-files lakestar.zip lakestar/__main__.py refresh_month /data/2016-07 --out /lake/typed
 
 The job name is any job of the ``lakestar.plans`` modules or of
 ``lakestar.streaming.arrivals``; cluster settings come from spark-submit.
