@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakestar.functions import sas_to_date
 from lakestar.operators.prepare import fill_nulls, typed_arrivals
 from lakestar.workspace import new_run_dir
 from lakestar.spec import ARRIVALS_SCHEMA
@@ -131,3 +132,52 @@ def stream_arrivals_by_state(spark: SparkSession, data_dir: str, root: str | Non
     return spark.read.parquet(f"{root}/sink")
 
 
+
+
+# Days an arrival may trail the newest arrival seen and still be counted: late
+# rows come up to about 75 days before their delivery month, which itself spans
+# a month, so 120 days keeps every one of them.
+ALLOWED_LATENESS_DAYS = 120
+
+
+def closed_daily_port_counts(
+    spark: SparkSession,
+    source: str,
+    sink: str,
+    checkpoint: str,
+    lateness_days: int = ALLOWED_LATENESS_DAYS,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> None:
+    """Final arrivals per arrival day and port, written once each day is closed.
+
+    The event time is the arrival date.  The watermark trails the newest
+    arrival seen by ``lateness_days``; a day's counts are appended to
+    ``sink`` once the watermark has passed it, so every written count is
+    final, and only the open state of recent days is kept between batches.
+    Rows later than the allowance would be left out of closed days.
+    """
+    rows = arrivals_stream(spark, source, files_per_batch).select(
+        sas_to_date("arrdate").cast("timestamp").alias("arr_ts"), F.col("i94port").alias("port_code")
+    )
+    counts = (
+        rows.where(F.col("arr_ts").isNotNull())
+        .withWatermark("arr_ts", f"{lateness_days} days")
+        .groupBy("arr_ts", "port_code")
+        .agg(F.count(F.lit(1)).alias("arrivals"))
+        .select(F.to_date("arr_ts").alias("arr_date"), "port_code", "arrivals")
+    )
+    query = (
+        counts.writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start(sink)
+    )
+    query.awaitTermination()
+
+
+def stream_closed_daily_arrivals_by_port(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Daily arrivals per port from a stream of arrivals files, for the days the watermark has closed."""
+    root = root or new_run_dir(spark, "stream_closed_daily_arrivals_by_port")
+    closed_daily_port_counts(spark, dataset_glob(data_dir, "arrivals"), f"{root}/sink", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/sink")
