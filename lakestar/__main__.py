@@ -17,6 +17,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
+# Parameter names under which jobs take their output location.
+_OUTPUT_PARAMETERS = ("root", "path", "folder", "store", "out_dir")
+
 _MODULES = (
     "lakestar.plans.reports",
     "lakestar.plans.star",
@@ -53,10 +56,10 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"lakestar-{args.job}").getOrCreate()
     kwargs = {}
     if args.out:
-        extra = [p for p in inspect.signature(job).parameters if p not in ("spark", "data_dir")]
-        if not extra:
+        outputs = [p for p in inspect.signature(job).parameters if p in _OUTPUT_PARAMETERS]
+        if not outputs:
             raise SystemExit(f"{args.job} does not write output")
-        kwargs[extra[0]] = args.out
+        kwargs[outputs[0]] = args.out
     job(spark, args.data_dir, **kwargs).show(args.show, truncate=False)
 
 
