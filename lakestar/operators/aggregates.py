@@ -104,30 +104,40 @@ def gender_by_country(typed: DataFrame) -> DataFrame:
     return count_by(typed, "country_code", "gender")
 
 
-def stays(arrivals: DataFrame) -> DataFrame:
-    """visatype and stay_days for rows with a present departure not before arrival."""
+def stays(arrivals: DataFrame, with_arrival: bool = False) -> DataFrame:
+    """visatype and stay_days (plus arr_date if asked) for rows with a present departure not before arrival."""
     present = F.col("depdate").isNotNull() & ~F.isnan("depdate")
     stay = F.datediff(sas_to_date("depdate"), sas_to_date("arrdate"))
+    extra = [sas_to_date("arrdate").alias("arr_date")] if with_arrival else []
     return (
         arrivals.where(present)
-        .select("visatype", stay.alias("stay_days"))
+        .select("visatype", *extra, stay.alias("stay_days"))
         .where(F.col("stay_days").isNotNull() & (F.col("stay_days") >= 0))
     )
 
 
-def stay_length_by_visa(arrivals: DataFrame) -> DataFrame:
+def _stay_summary():
+    return [
+        F.count(F.lit(1)).alias("stays"),
+        F.avg("stay_days").alias("avg_stay_days"),
+        F.min("stay_days").alias("min_stay_days"),
+        F.max("stay_days").alias("max_stay_days"),
+    ]
+
+
+def stay_length_by_visa_month(arrivals: DataFrame) -> DataFrame:
+    """Stay summary per visa class and calendar month of arrival."""
     return (
-        stays(arrivals)
-        .groupBy("visatype")
-        .agg(
-            F.count(F.lit(1)).alias("stays"),
-            F.avg("stay_days").alias("avg_stay_days"),
-            F.min("stay_days").alias("min_stay_days"),
-            F.max("stay_days").alias("max_stay_days"),
-        )
+        stays(arrivals, with_arrival=True)
+        .groupBy("visatype", F.year("arr_date").alias("year"), F.month("arr_date").alias("month"))
+        .agg(*_stay_summary())
     )
 
 
+def stay_length_by_visa(arrivals: DataFrame) -> DataFrame:
+    return stays(arrivals).groupBy("visatype").agg(*_stay_summary())
+
+
 def admitted_until(text: Column) -> Column:
     """The admitted-until date from ``MMddyyyy`` text; null for 'D/S' (duration of status) or junk."""
     return F.when(text.rlike(r"^[0-9]{8}$"), F.try_to_date(text, "MMddyyyy"))

@@ -164,3 +164,8 @@ def arrivals_by_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def overstays_by_visa(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures after the admitted-until date, per visa class."""
     return agg.overstays_by_visa(inputs.arrivals(spark, data_dir))
+
+
+def stay_length_by_visa_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length of stay per visa class and calendar month of arrival, for seasonal comparison."""
+    return agg.stay_length_by_visa_month(inputs.arrivals(spark, data_dir))

@@ -159,3 +159,16 @@ FROM (
     FROM arrivals))
 GROUP BY visatype"""
 )
+
+STAY_LENGTH_BY_VISA_MONTH = """SELECT visatype, CAST(year(a) AS INTEGER) AS year, CAST(month(a) AS INTEGER) AS month,
+  count(*) AS stays, avg(stay_days) AS avg_stay_days,
+  CAST(min(stay_days) AS INTEGER) AS min_stay_days, CAST(max(stay_days) AS INTEGER) AS max_stay_days
+FROM (SELECT visatype, a, CAST(date_diff('day', a, d) AS INTEGER) AS stay_days
+      FROM (SELECT visatype,
+                   DATE '1960-01-01' + CASE WHEN arrdate < 2147483648.0 AND arrdate > -2147483649.0
+                                            THEN TRY_CAST(trunc(arrdate) AS INTEGER) END AS a,
+                   DATE '1960-01-01' + CASE WHEN depdate < 2147483648.0 AND depdate > -2147483649.0
+                                            THEN TRY_CAST(trunc(depdate) AS INTEGER) END AS d
+            FROM arrivals WHERE depdate IS NOT NULL AND NOT isnan(depdate)))
+WHERE stay_days >= 0
+GROUP BY 1, 2, 3"""
