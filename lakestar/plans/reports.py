@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakestar.operators import aggregates as agg
@@ -169,3 +169,29 @@ def overstays_by_visa(spark: SparkSession, data_dir: str) -> DataFrame:
 def stay_length_by_visa_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length of stay per visa class and calendar month of arrival, for seasonal comparison."""
     return agg.stay_length_by_visa_month(inputs.arrivals(spark, data_dir))
+
+
+def port_traveller_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per port of entry: its own state, its most common traveller address state, and
+    how many of its travellers live in the port's state.
+
+    Counted over (port, address state) pairs first, so a busy port adds one
+    partial count per state and task; the ranking runs over those pairs.
+    """
+    pairs = agg.count_by(inputs.fact(spark, data_dir), "port_code", "state_code")
+    with_port = attach(pairs, port_lookup(inputs.ports(spark, data_dir)), "port_code")
+    per_port = Window.partitionBy("port_code")
+    same = F.when(F.col("state_code") == F.col("port_state_code"), F.col("arrivals")).otherwise(F.lit(0))
+    totals = with_port.withColumn("_total", F.sum("arrivals").over(per_port)).withColumn(
+        "_same", F.sum(same).over(per_port)
+    )
+    ranked = agg.top_per_group(totals, "port_code", 1, [F.desc("arrivals"), F.asc_nulls_last("state_code")])
+    return ranked.select(
+        "port_code",
+        "port_name",
+        "port_state_code",
+        F.col("_total").alias("arrivals"),
+        F.col("state_code").alias("top_state_code"),
+        F.col("arrivals").alias("top_state_arrivals"),
+        F.col("_same").alias("same_state_arrivals"),
+    )

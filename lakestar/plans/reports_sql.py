@@ -172,3 +172,22 @@ FROM (SELECT visatype, a, CAST(date_diff('day', a, d) AS INTEGER) AS stay_days
             FROM arrivals WHERE depdate IS NOT NULL AND NOT isnan(depdate)))
 WHERE stay_days >= 0
 GROUP BY 1, 2, 3"""
+
+PORT_TRAVELLER_STATES = with_prelude(
+    """SELECT t.port_code, t.port_name, t.port_state_code, s.arrivals,
+  t.state_code AS top_state_code, t.arrivals AS top_state_arrivals, s.same_state_arrivals
+FROM (
+  SELECT * FROM (
+    SELECT c.port_code, p.port_name, p.port_state_code, c.state_code, c.arrivals,
+      row_number() OVER (PARTITION BY c.port_code ORDER BY c.arrivals DESC, c.state_code ASC NULLS LAST) AS rn
+    FROM (SELECT port_code, state_code, count(*) AS arrivals FROM fact GROUP BY 1, 2) c
+    LEFT JOIN port_one p ON c.port_code = p.port_code)
+  WHERE rn = 1) t
+JOIN (
+  SELECT c.port_code, CAST(sum(c.arrivals) AS BIGINT) AS arrivals,
+    CAST(sum(CASE WHEN c.state_code = p.port_state_code THEN c.arrivals ELSE 0 END) AS BIGINT) AS same_state_arrivals
+  FROM (SELECT port_code, state_code, count(*) AS arrivals FROM fact GROUP BY 1, 2) c
+  LEFT JOIN port_one p ON c.port_code = p.port_code
+  GROUP BY c.port_code) s
+ON t.port_code IS NOT DISTINCT FROM s.port_code"""
+)

@@ -24,6 +24,7 @@ ORACLE_CASES = {
     "arrivals_by_country_month": (reports.arrivals_by_country_month, reports_sql.ARRIVALS_BY_COUNTRY_MONTH),
     "overstays_by_visa": (reports.overstays_by_visa, reports_sql.OVERSTAYS_BY_VISA),
     "stay_length_by_visa_month": (reports.stay_length_by_visa_month, reports_sql.STAY_LENGTH_BY_VISA_MONTH),
+    "port_traveller_states": (reports.port_traveller_states, reports_sql.PORT_TRAVELLER_STATES),
     "scan_arrivals": (star.scan_arrivals, star_sql.SCAN_ARRIVALS),
     "fill_nulls": (star.fill_nulls, star_sql.FILL_NULLS),
     "derive_columns": (star.derive_columns, star_sql.DERIVE_COLUMNS),
