@@ -180,6 +180,8 @@ def skew_safe_left_join(
     is already known, which saves counting the fact's keys again.
     """
     added = [c for c in lookup.columns if c != key]
+    # Both branches read the same filtered lookup, so Spark computes it once.
+    lookup = lookup.where(F.col(key).isNotNull())
     if key_counts is None:
         key_counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     hot_keys = (
@@ -193,7 +195,7 @@ def skew_safe_left_join(
     )
     flagged = fact.join(F.broadcast(hot_lookup), key, "left")
     jk = _spread_key(fact, key, F.col(key).isNull() | F.col("_hot").isNotNull())
-    cold = lookup.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("_jk"), *added)
+    cold = lookup.select(F.col(key).cast("long").alias("_jk"), *added)
     joined = flagged.withColumn("_jk", jk).join(cold, "_jk", "left")
     return joined.select(*fact.columns, *[F.coalesce(F.col(f"_h_{c}"), F.col(c)).alias(c) for c in added])
 
