@@ -28,6 +28,10 @@ def text_words(text: str | None) -> np.ndarray:
     return hash_words(words(text))
 
 
+def spread_words(raw: bytes) -> np.ndarray:
+    return np.frombuffer(raw, np.uint64)
+
+
 def _bits(keys: np.ndarray) -> np.ndarray:
     return (keys >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
 
@@ -91,5 +95,5 @@ def remove_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     runs = save(matching_runs(texts.where(F.col("id").isNotNull())), "matching-runs")
     keys = runs.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high").select("key")
     anchors = save(runs.join(small(save(keys, "shared-blocks"), 8), "key", "left_semi"), "shared-runs")
-    found = repeated_windows(texts, anchors, text_words, WINDOW, BLOCK, smaller_only=True)
+    found = repeated_windows(texts, anchors, text_words, spread_words, WINDOW, BLOCK, smaller_only=True)
     return with_repeats(texts, found).withColumnRenamed("id", id_col)

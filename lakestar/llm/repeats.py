@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from lakestar.llm.tables import save, small
 from lakestar.llm.text import mix
 
+# Different surroundings of a key that one task compares; more are compared window by window.
+CROWD = 5000
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -53,55 +55,129 @@ def anchor_rows(
     return prints.of(anchors, anchors + length), around, first - begins, anchors - begins, last - begins
 
 
+def _flagged(table: pa.Table, spread: Callable[[np.ndarray], np.ndarray], window: int, smaller_only: bool) -> pa.RecordBatch:
+    """(id, run) of the repeated windows around anchors; all rows of a key are there."""
+    ids = table.column("id").combine_chunks()
+    first, anchor = (table.column(c).to_numpy().astype(np.int64) for c in ("first", "anchor"))
+    items = [spread(x) for x in table.column("items").to_pylist()]
+    sizes = np.fromiter(map(len, items), np.int64, len(items))
+    counts = np.maximum(np.minimum(anchor - first, sizes - window) + 1, 0)
+    row = np.repeat(np.arange(len(items)), counts)
+    step = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+    starts = first[row] + step
+    if not len(row):
+        return pa.RecordBatch.from_arrays([ids.slice(0, 0), starts, starts], ["id", "begin", "end"])
+    at = (np.cumsum(sizes) - sizes)[row] + step
+    # Copies of a window lie equally far before their anchor.
+    hashes = mix(Prints(np.concatenate(items)).of(at, at + window) + (anchor[row] - starts).astype(np.uint64))
+    order = np.argsort(hashes, kind="stable")
+    heads = np.flatnonzero(np.diff(hashes[order], prepend=hashes[order[0]] ^ np.uint64(1)) != 0)
+    members = np.diff(np.append(heads, len(order)))
+    if smaller_only:
+        rank = np.unique(np.array(ids.to_pylist()), return_inverse=True)[1][row[order]]
+        hit = rank > np.repeat(np.minimum.reduceat(rank, heads), members)
+    else:
+        many = table.column("many").to_numpy()[row[order]]
+        hit = np.repeat((members > 1) | np.logical_or.reduceat(many, heads), members)
+    hits = np.sort(order[hit])
+    new = np.diff(hits, prepend=-2) != 1
+    new[1:] |= row[hits[1:]] != row[hits[:-1]]
+    heads = np.flatnonzero(new)
+    tails = np.append(heads[1:], len(hits)) - 1
+    return pa.RecordBatch.from_arrays([ids.take(pa.array(row[hits[heads]])), starts[hits[heads]], starts[hits[tails]] + window], ["id", "begin", "end"])
+
+
+def _compare_by_key(docs: DataFrame, tried: DataFrame, pack: Callable, spread: Callable, window: int, length: int, smaller_only: bool) -> DataFrame:
+    """(id, begin, end) of repeated windows; the surroundings of a key's anchors meet in one task."""
+    kind = docs.schema["id"].dataType.simpleString()
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                items, own = pack(batch.column("text")[i].as_py()), batch.column("tried")[i].values
+                anchors = own.field("anchor").to_numpy()
+                first = np.maximum(anchors - (window - length), 0)
+                parts = [items[a:b].tobytes() for a, b in zip(first, anchors + window)]
+                ids = pa.array([batch.column("id")[i].as_py()] * len(parts), batch.schema.field("id").type)
+                arrays = [ids, own.field("key"), own.field("many"), own.field("anchor"), first.astype(np.int32), pa.array(parts, pa.binary())]
+                yield pa.RecordBatch.from_arrays(arrays, ["id", "key", "many", "anchor", "first", "items"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            keys = batch.column("key").to_numpy()
+            if held and len(keys) and keys[-1] != held[0].column("key")[0].as_py():
+                begin = int(np.searchsorted(keys, keys[-1]))
+                yield _flagged(pa.Table.from_batches([*held, batch.slice(0, begin)]), spread, window, smaller_only)
+                held, batch = [], batch.slice(begin)
+            held.append(batch)
+        if held:
+            yield _flagged(pa.Table.from_batches(held), spread, window, smaller_only)
+
+    own = tried.groupBy("id").agg(F.collect_list(F.struct("key", "many", "anchor")).alias("tried"))
+    own = small(save(own, "unlike-surroundings"), F.size("tried") * 24 + 16)
+    around = docs.join(own, "id").select("id", "text", "tried").mapInArrow(cut, f"id {kind}, key long, many boolean, anchor int, first int, items binary")
+    met = around.repartition("key").dropDuplicates(["key", "id", "anchor"]).sortWithinPartitions("key")
+    return met.mapInArrow(compare, f"id {kind}, begin long, end long")
+
+
+def _compare_by_window(docs: DataFrame, tried: DataFrame, pack: Callable, spread: Callable, window: int, length: int, smaller_only: bool) -> DataFrame:
+    """(id, begin, end) of repeated windows; every window is a row of its own, so that a key may have any number."""
+    kind = docs.schema["id"].dataType.simpleString()
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                prints = Prints(spread(pack(batch.column("text")[i].as_py()).tobytes()))
+                own = batch.column("tried")[i].values
+                marks = np.zeros(len(prints.sums), np.int8)
+                for place, many in zip(own.field("anchor").to_pylist(), own.field("many").to_pylist()):
+                    marks[max(0, place - window + length) : place + 1] |= 2 if many else 1
+                starts = np.flatnonzero(marks[: max(0, len(marks) - window)])
+                ids = pa.array([batch.column("id")[i].as_py()] * len(starts), batch.schema.field("id").type)
+                arrays = [ids, prints.of(starts, starts + window).view(np.int64), starts, pa.array(marks[starts] >= 2)]
+                yield pa.RecordBatch.from_arrays(arrays, ["id", "hash", "begin", "many"])
+
+    own = tried.groupBy("id").agg(F.collect_list(F.struct("many", "anchor")).alias("tried"))
+    own = small(save(own, "crowded-surroundings"), F.size("tried") * 12 + 16)
+    rows = docs.join(own, "id").select("id", "text", "tried").mapInArrow(windows, f"id {kind}, hash long, begin long, many boolean")
+    rows = save(rows, "windows")
+    at = F.struct("id", "begin")
+    groups = rows.groupBy("hash").agg(F.min(at).alias("low"), F.max(at).alias("high"), F.max("many").alias("many"))
+    groups = groups.where("low.id != high.id" if smaller_only else "many or low != high").select("hash", F.col("low.id").alias("smallest"))
+    hits = rows.join(groups, "hash")
+    hits = hits.where(F.col("id") > F.col("smallest")) if smaller_only else hits
+    return hits.select("id", "begin", (F.col("begin") + window).alias("end"))
+
+
 def repeated_windows(
-    docs: DataFrame, anchors: DataFrame, read: Callable[[str | None], np.ndarray], window: int, length: int, smaller_only: bool
+    docs: DataFrame,
+    anchors: DataFrame,
+    pack: Callable[[str | None], np.ndarray],
+    spread: Callable[[bytes], np.ndarray],
+    window: int,
+    length: int,
+    smaller_only: bool,
 ) -> DataFrame:
     """(id, runs) of the documents with windows that also start elsewhere; runs are (begin, end) pairs, in no order.
 
-    ``docs`` has id and text, ``anchors`` id, key, around, anchor, first and last.  With ``smaller_only``,
-    elsewhere is a document with a smaller id, else any other place.
+    ``docs`` has id and text, ``anchors`` id, key, around, anchor, first and last.  ``pack`` gives a text's
+    items, ``spread`` makes 64-bit numbers of their bytes.  With ``smaller_only``, elsewhere is a document
+    with a smaller id, else any other place.
     """
     at = F.struct("id", "anchor")
     same = anchors.groupBy("key", "around").agg(F.min(at).alias("low"), F.max(at).alias("high"))
     same = save(same, "surroundings")
-    mixed = same.groupBy("key").agg(F.min("around").alias("a"), F.max("around").alias("b")).where("a != b").select("key")
+    mixed = save(same.groupBy("key").count().where("count > 1"), "mixed-keys")
     joined = anchors.join(same.where("low != high"), ["key", "around"])
     whole = joined.where(F.col("id") > F.col("low.id")) if smaller_only else joined
-    whole = whole.where(F.col("last") - F.col("first") >= window)
-    tried = same.join(mixed, "key").select("low.id", "low.anchor", (F.col("low") != F.col("high")).alias("many"))
-    tried = tried.groupBy("id").agg(F.collect_list(F.struct("anchor", "many")).alias("tried"))
-    tried = small(save(tried, "unlike-surroundings"), F.size("tried") * 12 + 16)
-
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(len(batch)):
-                prints = Prints(read(batch.column("text")[i].as_py()))
-                places = batch.column("tried")[i].values
-                places, many = places.field("anchor").to_numpy(), places.field("many").to_numpy(zero_copy_only=False)
-                size = len(prints.sums) - 1
-                marks = np.zeros(size + 1, np.int8)
-                for wanted in (~many, many):
-                    for place in places[wanted]:
-                        marks[max(0, place - window + length) : place + 1] |= 2 if wanted is many else 1
-                starts = np.flatnonzero(marks[: max(0, size - window + 1)])
-                hashes = prints.of(starts, starts + window).view(np.int64)
-                ids = pa.array([batch.column("id")[i].as_py()] * len(starts), batch.schema.field("id").type)
-                yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(hashes), pa.array(starts.astype(np.int32)), pa.array(marks[starts] >= 2)], ["id", "hash", "start", "many"]
-                )
-
-    kind = docs.schema["id"].dataType.simpleString()
-    compared = docs.join(tried, "id").select("id", "text", "tried").mapInArrow(windows, f"id {kind}, hash long, start int, many boolean")
-    compared = save(compared, "windows")
-    at = F.struct("id", "start")
-    groups = compared.groupBy("hash").agg(F.min(at).alias("low"), F.max(at).alias("high"), F.max("many").alias("many"))
-    groups = groups.where("low.id != high.id" if smaller_only else "many or low != high").select("hash", F.col("low.id").alias("smallest"))
-    hits = compared.join(groups, "hash")
-    hits = hits.where(F.col("id") > F.col("smallest")) if smaller_only else hits
-    runs = whole.select("id", F.struct(F.col("first").alias("begin"), F.col("last").alias("end")).alias("run")).unionAll(
-        hits.select("id", F.struct(F.col("start").alias("begin"), (F.col("start") + window).alias("end")).alias("run"))
-    )
-    return runs.groupBy("id").agg(F.collect_set("run").alias("runs"))
+    runs = whole.where(F.col("last") - F.col("first") >= window).select("id", F.col("first").alias("begin"), F.col("last").alias("end"))
+    many = (F.col("low") != F.col("high")).alias("many")
+    for compare, some in ((_compare_by_key, mixed.where(F.col("count") <= CROWD)), (_compare_by_window, mixed.where(F.col("count") > CROWD))):
+        if not some.isEmpty():
+            tried = same.join(some, "key").select("key", "low.id", "low.anchor", many)
+            runs = runs.unionAll(compare(docs, tried, pack, spread, window, length, smaller_only))
+    return runs.groupBy("id").agg(F.collect_set(F.struct("begin", "end")).alias("runs"))
 
 
 def joined_runs(runs: pa.StructArray | None) -> np.ndarray:

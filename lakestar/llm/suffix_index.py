@@ -27,8 +27,12 @@ LETTERS = np.random.default_rng(5).integers(1, 1 << 63, 256, np.uint64) | np.uin
 
 
 def text_bytes(text: str | None) -> np.ndarray:
-    """A text's UTF-8 bytes, each as a fixed random number."""
-    return LETTERS[np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)]
+    return np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
+
+
+def spread_bytes(raw: bytes) -> np.ndarray:
+    """Each byte as a fixed random number."""
+    return LETTERS[np.frombuffer(raw, np.uint8)]
 
 
 def slide(choose: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -46,7 +50,7 @@ def suffix_rows(texts: list[str | None]) -> tuple[np.ndarray, ...]:
     raw = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
     sizes = np.fromiter(map(len, raw), np.int64, len(raw))
     ends = np.cumsum(sizes)
-    data = LETTERS[np.frombuffer(b"".join(raw), np.uint8)]
+    data = spread_bytes(b"".join(raw))
     if len(data) < MATCH:
         return tuple(np.empty(0, np.int64) for _ in range(6))
     prints = Prints(data)
@@ -129,5 +133,5 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     index = SuffixIndex()
     for i in range(batches):
         index.add(texts.where(F.col("id").isNotNull() & (F.pmod(F.xxhash64("id"), F.lit(batches)) == i)))
-    found = repeated_windows(texts, index.anchors(), text_bytes, MATCH, PREFIX, smaller_only=False)
+    found = repeated_windows(texts, index.anchors(), text_bytes, spread_bytes, MATCH, PREFIX, smaller_only=False)
     return with_repeats(texts, found).withColumnRenamed("id", id_col)
