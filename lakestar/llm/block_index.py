@@ -59,7 +59,7 @@ def block_bitmap(docs: DataFrame) -> np.ndarray:
 
 
 def matching_runs(docs: DataFrame) -> DataFrame:
-    """(id, key, around, first, anchor, last) of all blocks, and of all runs that may equal one."""
+    """(id, key, around, anchor, before, after) of all blocks, and of all runs that may equal one."""
     shared = docs.sparkSession.sparkContext.broadcast(block_bitmap(docs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,11 +78,11 @@ def matching_runs(docs: DataFrame) -> DataFrame:
             number, key, around, *places = map(np.concatenate, zip(*parts)) if parts else [np.empty(0, np.int64)] * 6
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").take(pa.array(number)), pa.array(key), pa.array(around), *[pa.array(p.astype(np.int32)) for p in places]],
-                ["id", "key", "around", "first", "anchor", "last"],
+                ["id", "key", "around", "anchor", "before", "after"],
             )
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"id {kind}, key long, around long, first int, anchor int, last int")
+    return docs.mapInArrow(run, f"id {kind}, key long, around long, anchor int, before int, after int")
 
 
 def remove_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

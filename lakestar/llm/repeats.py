@@ -48,11 +48,14 @@ class Prints:
 def anchor_rows(
     prints: Prints, anchors: np.ndarray, length: int, window: int, begins: np.ndarray | int, ends: np.ndarray | int
 ) -> tuple[np.ndarray, ...]:
-    """(key, around, first, anchor, last) of anchors in sequences from ``begins`` to ``ends``."""
+    """(key, around, anchor, before, after) of anchors in sequences from ``begins`` to ``ends``.
+
+    ``before`` and ``after`` tell how far the surroundings reach from the anchor's begin.
+    """
     first = np.maximum(anchors - (window - length), begins)
     last = np.minimum(anchors + window, ends)
     around = mix(prints.of(first, last) + (anchors - first).astype(np.uint64))
-    return prints.of(anchors, anchors + length), around, first - begins, anchors - begins, last - begins
+    return prints.of(anchors, anchors + length), around, anchors - begins, anchors - first, last - anchors
 
 
 def _flagged(table: pa.Table, spread: Callable[[np.ndarray], np.ndarray], window: int, smaller_only: bool) -> pa.RecordBatch:
@@ -80,6 +83,8 @@ def _flagged(table: pa.Table, spread: Callable[[np.ndarray], np.ndarray], window
         many = table.column("many").to_numpy()[row[order]]
         hit = np.repeat((members > 1) | np.logical_or.reduceat(many, heads), members)
     hits = np.sort(order[hit])
+    if not len(hits):
+        return pa.RecordBatch.from_arrays([ids.slice(0, 0), hits, hits], ["id", "begin", "end"])
     new = np.diff(hits, prepend=-2) != 1
     new[1:] |= row[hits[1:]] != row[hits[:-1]]
     heads = np.flatnonzero(new)
@@ -87,6 +92,10 @@ def _flagged(table: pa.Table, spread: Callable[[np.ndarray], np.ndarray], window
     return pa.RecordBatch.from_arrays([ids.take(pa.array(row[hits[heads]])), starts[hits[heads]], starts[hits[tails]] + window], ["id", "begin", "end"])
 
 
+# An anchor's place, and in the last bit whether its surroundings are found more than once.
+PLACE = "anchor * 2 + int(many)"
+
+
 def _compare_by_key(docs: DataFrame, tried: DataFrame, pack: Callable, spread: Callable, window: int, length: int, smaller_only: bool) -> DataFrame:
     """(id, begin, end) of repeated windows; the surroundings of a key's anchors meet in one task."""
     kind = docs.schema["id"].dataType.simpleString()
@@ -94,12 +103,13 @@ def _compare_by_key(docs: DataFrame, tried: DataFrame, pack: Callable, spread: C
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                items, own = pack(batch.column("text")[i].as_py()), batch.column("tried")[i].values
-                anchors = own.field("anchor").to_numpy()
+                items, tried = pack(batch.column("text")[i].as_py()), batch.column("tried")[i].values.to_numpy()
+                anchors = tried >> 1
                 first = np.maximum(anchors - (window - length), 0)
                 parts = [items[a:b].tobytes() for a, b in zip(first, anchors + window)]
+                keys = Prints(spread(items.tobytes())).of(anchors, anchors + length).view(np.int64)
                 ids = pa.array([batch.column("id")[i].as_py()] * len(parts), batch.schema.field("id").type)
-                arrays = [ids, own.field("key"), own.field("many"), own.field("anchor"), first.astype(np.int32), pa.array(parts, pa.binary())]
+                arrays = [ids, keys, pa.array(tried & 1 > 0), anchors, first.astype(np.int32), pa.array(parts, pa.binary())]
                 yield pa.RecordBatch.from_arrays(arrays, ["id", "key", "many", "anchor", "first", "items"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,8 +124,8 @@ def _compare_by_key(docs: DataFrame, tried: DataFrame, pack: Callable, spread: C
         if held:
             yield _flagged(pa.Table.from_batches(held), spread, window, smaller_only)
 
-    own = tried.groupBy("id").agg(F.collect_list(F.struct("key", "many", "anchor")).alias("tried"))
-    own = small(save(own, "unlike-surroundings"), F.size("tried") * 24 + 16)
+    own = tried.groupBy("id").agg(F.collect_list(F.expr(PLACE)).alias("tried"))
+    own = small(save(own, "unlike-surroundings"), F.size("tried") * 4 + 24)
     around = docs.join(own, "id").select("id", "text", "tried").mapInArrow(cut, f"id {kind}, key long, many boolean, anchor int, first int, items binary")
     met = around.repartition("key").dropDuplicates(["key", "id", "anchor"]).sortWithinPartitions("key")
     return met.mapInArrow(compare, f"id {kind}, begin long, end long")
@@ -129,17 +139,16 @@ def _compare_by_window(docs: DataFrame, tried: DataFrame, pack: Callable, spread
         for batch in batches:
             for i in range(len(batch)):
                 prints = Prints(spread(pack(batch.column("text")[i].as_py()).tobytes()))
-                own = batch.column("tried")[i].values
                 marks = np.zeros(len(prints.sums), np.int8)
-                for place, many in zip(own.field("anchor").to_pylist(), own.field("many").to_pylist()):
-                    marks[max(0, place - window + length) : place + 1] |= 2 if many else 1
+                for place in batch.column("tried")[i].as_py():
+                    marks[max(0, (place >> 1) - window + length) : (place >> 1) + 1] |= 1 + (place & 1)
                 starts = np.flatnonzero(marks[: max(0, len(marks) - window)])
                 ids = pa.array([batch.column("id")[i].as_py()] * len(starts), batch.schema.field("id").type)
                 arrays = [ids, prints.of(starts, starts + window).view(np.int64), starts, pa.array(marks[starts] >= 2)]
                 yield pa.RecordBatch.from_arrays(arrays, ["id", "hash", "begin", "many"])
 
-    own = tried.groupBy("id").agg(F.collect_list(F.struct("many", "anchor")).alias("tried"))
-    own = small(save(own, "crowded-surroundings"), F.size("tried") * 12 + 16)
+    own = tried.groupBy("id").agg(F.collect_list(F.expr(PLACE)).alias("tried"))
+    own = small(save(own, "crowded-surroundings"), F.size("tried") * 4 + 24)
     rows = docs.join(own, "id").select("id", "text", "tried").mapInArrow(windows, f"id {kind}, hash long, begin long, many boolean")
     rows = save(rows, "windows")
     at = F.struct("id", "begin")
@@ -161,7 +170,7 @@ def repeated_windows(
 ) -> DataFrame:
     """(id, runs) of the documents with windows that also start elsewhere; runs are (begin, end) pairs, in no order.
 
-    ``docs`` has id and text, ``anchors`` id, key, around, anchor, first and last.  ``pack`` gives a text's
+    ``docs`` has id and text, ``anchors`` id, key, around, anchor, before and after.  ``pack`` gives a text's
     items, ``spread`` makes 64-bit numbers of their bytes.  With ``smaller_only``, elsewhere is a document
     with a smaller id, else any other place.
     """
@@ -171,11 +180,12 @@ def repeated_windows(
     mixed = save(same.groupBy("key").count().where("count > 1"), "mixed-keys")
     joined = anchors.join(same.where("low != high"), ["key", "around"])
     whole = joined.where(F.col("id") > F.col("low.id")) if smaller_only else joined
-    runs = whole.where(F.col("last") - F.col("first") >= window).select("id", F.col("first").alias("begin"), F.col("last").alias("end"))
+    begin, end = F.col("anchor") - F.col("before"), F.col("anchor") + F.col("after")
+    runs = whole.where(end - begin >= window).select("id", begin.alias("begin"), end.alias("end"))
     many = (F.col("low") != F.col("high")).alias("many")
     for compare, some in ((_compare_by_key, mixed.where(F.col("count") <= CROWD)), (_compare_by_window, mixed.where(F.col("count") > CROWD))):
         if not some.isEmpty():
-            tried = same.join(some, "key").select("key", "low.id", "low.anchor", many)
+            tried = same.join(some, "key").select("low.id", "low.anchor", many)
             runs = runs.unionAll(compare(docs, tried, pack, spread, window, length, smaller_only))
     return runs.groupBy("id").agg(F.collect_set(F.struct("begin", "end")).alias("runs"))
 

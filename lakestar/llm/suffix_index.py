@@ -4,7 +4,8 @@ A batch of documents gets a sparse suffix array: of the suffixes that begin at e
 those whose first PREFIX bytes hash lowest among their neighbours, so that any MATCH bytes that are
 repeated hold such a place in each copy.  Suffixes are ordered by that hash, as only equal beginnings
 matter.  A new batch is merged against the levels that are there, which shows what it shares with
-them, and then becomes a level itself; two levels of one size make one of twice the size.
+them, and then becomes a level itself; two levels of one size make one of twice the size when the
+next batch comes.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from lakestar.llm.repeats import Prints, anchor_rows, repeated_windows, with_rep
 from lakestar.llm.tables import save, small
 
 MATCH = 200
-PREFIX = 100
+PREFIX = 64
 # Bytes of text that are searched at once.
 PIECE = 1 << 21
 LETTERS = np.random.default_rng(5).integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
@@ -46,7 +47,7 @@ def slide(choose: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
 
 
 def suffix_rows(texts: list[str | None]) -> tuple[np.ndarray, ...]:
-    """(text number, key, around, first, anchor, last) of the suffixes that stand for their neighbours."""
+    """(text number, key, around, anchor, before, after) of the suffixes that stand for their neighbours."""
     raw = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
     sizes = np.fromiter(map(len, raw), np.int64, len(raw))
     ends = np.cumsum(sizes)
@@ -70,7 +71,7 @@ def suffix_rows(texts: list[str | None]) -> tuple[np.ndarray, ...]:
 
 
 def suffix_array(docs: DataFrame) -> DataFrame:
-    """(id, key, around, first, anchor, last) of the suffixes of ``docs`` (id, text)."""
+    """(id, key, around, anchor, before, after) of the suffixes of ``docs`` (id, text)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,11 +83,11 @@ def suffix_array(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").take(pa.array(number + a)), pa.array(key.view(np.int64)), pa.array(around.view(np.int64)),
                      *[pa.array(p.astype(np.int32)) for p in places]],
-                    ["id", "key", "around", "first", "anchor", "last"],
+                    ["id", "key", "around", "anchor", "before", "after"],
                 )
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"id {kind}, key long, around long, first int, anchor int, last int")
+    return docs.mapInArrow(run, f"id {kind}, key long, around long, anchor int, before int, after int")
 
 
 class SuffixIndex:
@@ -98,18 +99,16 @@ class SuffixIndex:
         self.shared: list[DataFrame] = []
 
     def add(self, docs: DataFrame) -> None:
-        """Index a batch (id, text) and note what it shares with itself and with earlier ones."""
+        """Index a batch (id, text), and note what it shares with itself and with earlier ones."""
         array = save(suffix_array(docs), "suffix-array")
-        level = save(array.groupBy("key").agg(F.min("around").alias("a"), F.count("*").alias("n")), "level")
-        self.shared.append(level.where("n > 1").select("key"))
+        while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
+            (size, level), (_, other) = self.levels.pop(), self.levels.pop()
+            self.levels.append((2 * size, save(level.unionAll(other).distinct(), "level")))
+        level = save(array.groupBy("key").agg((F.count("*") > 1).alias("repeated")), "level")
+        self.shared.append(level.where("repeated").select("key"))
         level = level.select("key")
-        for _, other in self.levels:
-            self.shared.append(level.join(other, "key"))
-        size = 1
-        while self.levels and self.levels[-1][0] == size:
-            level = save(level.unionAll(self.levels.pop()[1]).distinct(), "level")
-            size *= 2
-        self.levels.append((size, level))
+        self.shared += [level.join(other, "key") for _, other in self.levels]
+        self.levels.append((1, level))
         self.arrays.append(array)
 
     def anchors(self) -> DataFrame:
