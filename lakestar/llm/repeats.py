@@ -22,6 +22,8 @@ from lakestar.llm.text import mix
 
 # Different surroundings of a key that one task compares; more are compared window by window.
 CROWD = 5000
+# Surroundings that are compared at once, and those of the last key besides.
+TOGETHER = 1000
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -114,7 +116,7 @@ def _compare_by_key(docs: DataFrame, tried: DataFrame, pack: Callable, spread: C
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
-        for batch in batches:
+        for batch in (whole.slice(i, TOGETHER) for whole in batches for i in range(0, len(whole), TOGETHER)):
             keys = batch.column("key").to_numpy()
             if held and len(keys) and keys[-1] != held[0].column("key")[0].as_py():
                 begin = int(np.searchsorted(keys, keys[-1]))

@@ -23,7 +23,7 @@ from lakestar.llm.tables import save, small
 MATCH = 200
 PREFIX = 64
 # Bytes of text that are searched at once.
-PIECE = 1 << 21
+PIECE = 1 << 19
 LETTERS = np.random.default_rng(5).integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
 
 
