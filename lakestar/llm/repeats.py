@@ -21,7 +21,7 @@ from lakestar.llm.tables import save, small
 from lakestar.llm.text import mix
 
 # Different surroundings of a key that one task compares; more are compared window by window.
-CROWD = 5000
+CROWD = 20_000
 # Surroundings that are compared at once, and those of the last key besides.
 TOGETHER = 1000
 BASE = 0x9E3779B97F4A7C15
