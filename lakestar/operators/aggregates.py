@@ -37,6 +37,15 @@ def daily_arrivals_by_port(fact: DataFrame) -> DataFrame:
     return count_by(fact, "arr_date", "port_code")
 
 
+def arrivals_by_airline_month(filled: DataFrame) -> DataFrame:
+    """Filled arrivals per carrier as stored, year and month; a missing mode is not by air."""
+    date = sas_to_date("arrdate")
+    by_air = F.count_if(to_int_code("i94mode") == 1)
+    return filled.groupBy("airline", F.year(date).alias("year"), F.month(date).alias("month")).agg(
+        F.count(F.lit(1)).alias("arrivals"), (by_air / F.count(F.lit(1))).alias("air_share")
+    )
+
+
 def state_demographic_totals(demographics: DataFrame) -> DataFrame:
     """Population sums per state_code, counting each city once.
 

@@ -38,25 +38,48 @@ def late_arrivals_report(arrivals: DataFrame) -> DataFrame:
 def repeat_deliveries_by_month(arrivals: DataFrame) -> DataFrame:
     """Per delivery month: rows, distinct records, exact repeats and records re-sent from earlier months.
 
-    Every step is an aggregate that combines map-side before its shuffle:
-    copies of a row collapse before they move, so even a record repeated in
-    a third of all rows costs one partial row per task.  The window over a
+    Rows of one record in one delivery month are copies, so three columns
+    tell all.  Copies are counted before they move, so even a record repeated
+    in a third of all rows costs one partial row per task.  The window over a
     record then only sees its few (record, month) pairs.
     """
-    by_row = arrivals.groupBy(*arrivals.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_record = by_row.groupBy(
+    per_record = arrivals.groupBy(
         "cicid", to_int_code("i94yr").alias("year_of_data"), to_int_code("i94mon").alias("month")
-    ).agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct_rows"))
+    ).agg(F.count(F.lit(1)).alias("_rows"))
     first = F.min(F.struct("year_of_data", "month")).over(Window.partitionBy("cicid"))
     flagged = per_record.withColumn("_resent", F.struct("year_of_data", "month") > first)
     return flagged.groupBy("year_of_data", "month").agg(
         F.sum("_rows").alias("rows"),
         F.count(F.lit(1)).alias("distinct_records"),
-        (F.sum("_rows") - F.sum("_distinct_rows")).alias("exact_repeats"),
+        (F.sum("_rows") - F.count(F.lit(1))).alias("exact_repeats"),
         F.count_if("_resent").alias("resent_records"),
     )
 
 
+def matched_departures(arrivals: DataFrame) -> DataFrame:
+    """Per delivery month: records, and the shares matched at delivery, matched since, and still open.
+
+    A record counts once in each month that delivers it.  It is matched with
+    ``matflag`` M, and open while neither that month nor a later one has a
+    match or a departure date.
+    """
+    departed = F.col("depdate").isNotNull() & ~F.isnan("depdate")
+    months = arrivals.groupBy(
+        "cicid", to_int_code("i94yr").alias("year_of_data"), to_int_code("i94mon").alias("month")
+    ).agg(
+        F.max(F.coalesce(F.col("matflag") == "M", F.lit(False))).alias("_matched"), F.max(departed).alias("_departed")
+    )
+    later = Window.partitionBy("cicid").orderBy(F.desc("year_of_data"), F.desc("month"))
+    seen = months.withColumns({"_since": F.max("_matched").over(later), "_gone": F.max("_departed").over(later)})
+    share = lambda condition: F.count_if(condition) / F.count(F.lit(1))
+    return seen.groupBy("year_of_data", "month").agg(
+        F.count(F.lit(1)).alias("records"),
+        share(F.col("_matched")).alias("matched_on_delivery_share"),
+        share(F.col("_since")).alias("matched_share"),
+        share(~F.col("_since") & ~F.col("_gone")).alias("open_share"),
+    )
+
+
 def orphan_codes(
     arrivals: DataFrame,
     countries: DataFrame,

@@ -104,10 +104,12 @@ def date_lookup(date_dim: DataFrame) -> DataFrame:
 
 
 def immigrant_lookup(immigrant_dim: DataFrame) -> DataFrame:
-    """id -> age, year_of_birth, gender, the smallest (age, year_of_birth, gender) winning."""
-    return smallest_per_key(immigrant_dim, "id", ["age", "year_of_birth", "gender"]).select(
-        "id", "age", "year_of_birth", "gender"
+    """id (as long) -> age, year_of_birth, gender, the smallest winning, and how many rows have the id."""
+    names = ["age", "year_of_birth", "gender"]
+    best = immigrant_dim.groupBy(F.col("id").cast("long").alias("id")).agg(
+        F.min(F.struct(*names)).alias("_best"), F.count(F.lit(1)).alias("_n")
     )
+    return best.select("id", *[F.col(f"_best.{c}").alias(c) for c in names], "_n")
 
 
 def demographics_lookup(demographics: DataFrame) -> DataFrame:
@@ -148,7 +150,7 @@ def join_demographics(fact: DataFrame, demographics: DataFrame) -> DataFrame:
 
 # A key is hot when it carries at least this many fact rows ...
 HOT_KEY_ROWS = 1_000_000
-# ... and at most this many of the hottest keys are joined by broadcast.
+# ... and at least this part of them all, so there are never more hot keys than this.
 MAX_HOT_KEYS = 10_000
 
 
@@ -161,41 +163,26 @@ def _spread_key(df: DataFrame, key: str, spread: Column, buckets: int = 4096) ->
 
 
 def skew_safe_left_join(
-    fact: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    hot_rows: int = HOT_KEY_ROWS,
-    max_hot_keys: int = MAX_HOT_KEYS,
-    key_counts: DataFrame | None = None,
+    fact: DataFrame, lookup: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS, max_hot_keys: int = MAX_HOT_KEYS
 ) -> DataFrame:
-    """Left join of a fact-sized ``lookup`` (one row per integer ``key``) without hot-key stragglers.
-
-    The hottest keys of the fact (at most ``max_hot_keys`` keys with at least
-    ``hot_rows`` rows, counted with map-side combining) are joined by
-    broadcast, so their rows never move; that side is bounded by the limit
-    itself.  All other rows go through a shuffle join in which hot and null
-    keys are replaced by scattered keys that match nothing.
+    """Left join of a fact-sized ``lookup`` (one row per long ``key``) without hot-key stragglers.
 
-    ``key_counts`` (``key``, ``_n``: fact rows per key) may be passed when it
-    is already known, which saves counting the fact's keys again.
+    ``lookup`` also tells, as ``_n``, how many fact rows have its key.  Keys
+    with at least ``hot_rows`` rows and a ``max_hot_keys``-th of all rows are
+    joined by broadcast, so their rows never move; there can be no more than
+    ``max_hot_keys`` of them.  All other rows go through a shuffle join in
+    which hot and null keys are replaced by scattered keys that match nothing.
     """
-    added = [c for c in lookup.columns if c != key]
+    added = [c for c in lookup.columns if c not in (key, "_n")]
     # Both branches read the same filtered lookup, so Spark computes it once.
     lookup = lookup.where(F.col(key).isNotNull())
-    if key_counts is None:
-        key_counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    hot_keys = (
-        key_counts.where(F.col("_n") >= hot_rows)
-        .orderBy(F.desc("_n"))
-        .limit(max_hot_keys)
-        .select(key)
-    )
-    hot_lookup = lookup.join(F.broadcast(hot_keys), key, "left_semi").select(
-        key, F.lit(True).alias("_hot"), *[F.col(c).alias(f"_h_{c}") for c in added]
+    hot_rows = max(hot_rows, -(-fact.count() // max_hot_keys))
+    hot_lookup = lookup.where(F.col("_n") >= hot_rows).select(
+        F.col(key).alias("_hk"), *[F.col(c).alias(f"_h_{c}") for c in added]
     )
-    flagged = fact.join(F.broadcast(hot_lookup), key, "left")
-    jk = _spread_key(fact, key, F.col(key).isNull() | F.col("_hot").isNotNull())
-    cold = lookup.select(F.col(key).cast("long").alias("_jk"), *added)
+    flagged = fact.join(F.broadcast(hot_lookup), F.col(key).cast("long") == F.col("_hk"), "left")
+    jk = _spread_key(fact, key, F.col(key).isNull() | F.col("_hk").isNotNull())
+    cold = lookup.select(F.col(key).alias("_jk"), *added)
     joined = flagged.withColumn("_jk", jk).join(cold, "_jk", "left")
     return joined.select(*fact.columns, *[F.coalesce(F.col(f"_h_{c}"), F.col(c)).alias(c) for c in added])
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
+from lakestar.functions import to_int_code
 from lakestar.operators import quality
 from lakestar.operators import star as star_ops
 from lakestar.operators.prepare import typed_arrivals
@@ -76,44 +76,27 @@ def latest_per_record(rows: DataFrame) -> DataFrame:
     )
 
 
-def _latest_version(spark: SparkSession, store: str) -> int | None:
-    """The highest committed snapshot number, or None for an empty store."""
-    try:
-        log = spark.read.schema("version long").json(f"{store}/_versions")
-    except AnalysisException:
-        return None
-    return log.agg(F.max("version").alias("version")).first().version
+def merge_deliveries(spark: SparkSession, deliveries: DataFrame, store: str) -> None:
+    """Upsert whole delivery months into the record store.
 
-
-def merge_deliveries(spark: SparkSession, deliveries: DataFrame, store: str) -> str:
-    """Upsert ``deliveries`` into the record store keyed by cicid; returns the new version's path.
-
-    The store is a series of snapshot folders; a snapshot counts once its
-    number is recorded in ``_versions``.  Merging keeps, per cicid, the row of
-    the latest delivery month, an operation that is idempotent and
-    order-free, so merging a delivery again, or rerunning after a stop,
-    changes nothing.
+    Each delivery month is a partition of its own, replaced when it is
+    delivered again; no other month is read or written.  Which row of a record
+    counts is decided on reading, so merging is idempotent and order-free.
     """
-    log = f"{store}/_versions"
-    # An empty append creates the log on first use, so it can always be read.
-    spark.createDataFrame([], "version long").write.mode("append").json(log)
-    current = _latest_version(spark, store)
-    rows = deliveries.select(*ARRIVALS_COLUMNS)
-    if current is not None:
-        rows = spark.read.parquet(f"{store}/v{current:08d}").select(*ARRIVALS_COLUMNS).unionByName(rows)
-    nxt = 1 if current is None else current + 1
-    path = f"{store}/v{nxt:08d}"
-    latest_per_record(rows).write.mode("overwrite").parquet(path)
-    spark.createDataFrame([(nxt,)], "version long").write.mode("append").json(log)
-    return path
+    months = deliveries.select(
+        *ARRIVALS_COLUMNS, to_int_code("i94yr").alias("delivery_year"), to_int_code("i94mon").alias("delivery_month")
+    )
+    (
+        months.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("delivery_year", "delivery_month")
+        .parquet(store)
+    )
 
 
 def read_records(spark: SparkSession, store: str) -> DataFrame:
-    """The current snapshot of the record store."""
-    current = _latest_version(spark, store)
-    if current is None:
-        raise FileNotFoundError(f"no committed snapshot in {store}")
-    return spark.read.parquet(f"{store}/v{current:08d}")
+    """Each record of the store once, as its latest delivery has it."""
+    return latest_per_record(spark.read.parquet(store).select(*ARRIVALS_COLUMNS))
 
 
 def merge_arrival_updates(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

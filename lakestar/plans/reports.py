@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakestar.operators import aggregates as agg
+from lakestar.operators.deliveries import matched_departures
 from lakestar.operators.joins import attach, attach_all, country_lookup, mode_lookup, port_lookup, visa_lookup
 from lakestar.operators.star import visa_dim
 from lakestar.plans import inputs
@@ -195,3 +196,13 @@ def port_traveller_states(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("arrivals").alias("top_state_arrivals"),
         F.col("_same").alias("same_state_arrivals"),
     )
+
+
+def arrivals_by_airline_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals per carrier and calendar month of arrival, with the share that came by air."""
+    return agg.arrivals_by_airline_month(inputs.filled(spark, data_dir))
+
+
+def matched_departures_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete the records of each delivery month are, then and by now."""
+    return matched_departures(inputs.arrivals(spark, data_dir))

@@ -1,9 +1,8 @@
 """Typed warehouse tables in the Spark catalog: reset, bulk copy and checked load.
 
 The tables carry the warehouse column names and types of the star specs.
-Text widths are verified by :func:`lakestar.operators.quality.check_max_length`
-before a load rather than by the column type, so a bulk copy never stops
-halfway on one long value.  Loads read every part file of the staged folders
+Text widths are verified by the checked load rather than by the column type,
+so a bulk copy never stops halfway on one long value.  Loads read every part file of the staged folders
 and append by column position.
 """
 
@@ -11,17 +10,15 @@ from __future__ import annotations
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakestar.operators import quality
-from lakestar.operators.dedupe import dedupe_dimension
+from lakestar.operators.dedupe import smallest_per_key
 from lakestar.plans import inputs
 from lakestar.plans.sinks import read_csv, write_star_tables
-from lakestar.workspace import checkpoint_root, new_run_dir
+from lakestar.workspace import new_run_dir
 from lakestar.spec import STAR_TABLE_NAMES, STAR_TABLES, ddl_columns
 
 
@@ -94,88 +91,108 @@ def copy_into_tables(spark: SparkSession, staged_root: str, database: str) -> Da
     return spark.createDataFrame(reports, "table_name string, rows_appended long, rows_total long")
 
 
-def staged_type_failures(spark: SparkSession, staged_root: str) -> DataFrame:
-    """table_name, column_name, failures: staged values that do not convert to the declared type."""
-    parts = []
-    for name, spec in STAR_TABLES.items():
-        text = read_staged_text(spark, staged_root, name)
-        typed_cols = [c for c in spec.columns if c.dtype != "string"]
-        if not typed_cols:
-            continue
-        counts = text.agg(
-            *[
-                F.count_if(F.col(c.name).isNotNull() & F.col(c.name).try_cast(c.dtype).isNull()).alias(c.name)
-                for c in typed_cols
-            ]
-        )
-        stacked = ", ".join(f"'{c.name}', `{c.name}`" for c in typed_cols)
-        parts.append(
-            counts.select(
-                F.lit(name).alias("table_name"),
-                F.expr(f"stack({len(typed_cols)}, {stacked}) as (column_name, failures)"),
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
-
-
-def staged_checks(spark: SparkSession, staged_root: str) -> DataFrame:
-    """One report of failing checks over the staged star: check, table_name, detail, failures.
-
-    Keys are checked after the visa dimension is reduced to one row per visa
-    class; fact and traveller ids are checked as delivered.
-    """
-    tables = {n: typed_staged(read_staged_text(spark, staged_root, n), n) for n in STAR_TABLE_NAMES}
-    keyed = dict(tables, visa_dim=dedupe_dimension(tables["visa_dim"]))
-    types = staged_type_failures(spark, staged_root).select(
-        F.lit("check_types").alias("check"), "table_name", F.col("column_name").alias("detail"), "failures"
-    )
-    keys = quality.check_primary_key(keyed).select(
-        F.lit("check_primary_key").alias("check"),
-        "table_name",
-        F.coalesce(F.col("key_value"), F.lit("<null>")).alias("detail"),
-        F.col("occurrences").alias("failures"),
-    )
-    nulls = quality.check_not_null(tables["immigration_fact"]).select(
-        F.lit("check_not_null").alias("check"),
-        F.lit("immigration_fact").alias("table_name"),
-        F.col("column_name").alias("detail"),
-        F.col("nulls").alias("failures"),
-    )
-    widths = quality.check_max_length(tables).select(
-        F.lit("check_max_length").alias("check"),
-        "table_name",
-        F.col("column_name").alias("detail"),
-        F.col("violations").alias("failures"),
-    )
-    return reduce(DataFrame.unionByName, [types, keys, nulls, widths]).where(F.col("failures") > 0)
+# Tables whose staged rows may end with the delivery they come from.
+DELIVERED = ("immigration_fact", "immigrant_dim")
 
 
-def load_staged(spark: SparkSession, staged_root: str, database: str, location: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Reset the tables, check the staged star and load it only if every check passes.
+def prepare_rows(spark: SparkSession, staged_root: str, name: str, out: str) -> tuple[DataFrame, int]:
+    """The rows of a staged table that may be loaded, and how many were set aside.
 
-    Returns (table_name, rows_loaded, loaded) and the failing-check report
-    (empty when the load went ahead).  A failure loads nothing at all.
+    Rows with text over its declared width go to ``out/set_aside/<name>``.  Of
+    the rest a table with a key keeps one row per key value: the smallest for
+    the visa dimension, else that of the latest delivery.  Values are
+    converted to the warehouse types; ``_failed`` names the columns where that
+    was not possible.
     """
+    spec = STAR_TABLES[name]
+    schema = _text_schema(name)
+    if name in DELIVERED:
+        schema = schema.add("_year", T.IntegerType()).add("_month", T.IntegerType())
+    staged = read_csv(spark, f"{staged_root.rstrip('/')}/{name}", schema)
+    too_long = [F.char_length(c.name) > c.width for c in spec.columns if c.width is not None]
+    staged = staged.withColumn("_long", F.array_max(F.array(F.lit(False), *too_long)))
+    aside = f"{out}/set_aside/{name}"
+    staged.where("_long").drop("_long").write.parquet(aside)
+    failed = [
+        F.when(F.col(c.name).isNotNull() & F.col(c.name).try_cast(c.warehouse_type).isNull(), F.lit(c.name))
+        for c in spec.columns
+    ]
+    typed = staged.where("not _long").select(
+        *[F.col(c.name).try_cast(c.warehouse_type).alias(c.name) for c in spec.columns],
+        F.array_compact(F.array(*failed)).alias("_failed"),
+        *[c for c in ("_year", "_month") if name in DELIVERED],
+    )
+    if name == "visa_dim":
+        typed = smallest_per_key(typed, spec.key, ["visa_code", "category", "description"])
+    elif spec.key is not None:
+        rest = [c for c in typed.columns if c not in (spec.key, "_year", "_month")]
+        latest = [c for c in ("_year", "_month") if c in typed.columns]
+        best = typed.groupBy(spec.key).agg(F.max(F.struct(*latest, *rest)).alias("_best"))
+        typed = best.select(spec.key, *[F.col(f"_best.{c}").alias(c) for c in rest])
+    ready = f"{out}/ready/{name}"
+    typed.select(*spec.column_names, "_failed").write.parquet(ready)
+    return spark.read.parquet(ready), spark.read.parquet(aside).count()
+
+
+def check_rows(rows: DataFrame, name: str) -> list[tuple[str, str, str, int]]:
+    """check, table_name, detail, failures for each condition of a load, from one pass over the rows."""
+    spec = STAR_TABLES[name]
+    counts = {("check_types", c): F.count_if(F.array_contains("_failed", c)) for c in spec.column_names}
+    counts |= {("check_not_null", c): F.count_if(F.col(c).isNull()) for c in spec.not_null}
+    if spec.key is not None:
+        counts["check_primary_key", spec.key] = F.count_if(F.col(spec.key).isNull())
+    found = rows.agg(*[n.alias(f"{check} {column}") for (check, column), n in counts.items()]).first()
+    return [(check, name, column, n) for (check, column), n in zip(counts, found)]
+
+
+def load_staged(
+    spark: SparkSession, staged_root: str, database: str, location: str | None = None, out: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Reset the warehouse tables, check the staged star and load all of it or nothing.
+
+    Returns (table_name, rows_loaded, rows_set_aside, loaded) and the failing
+    checks, which are saved with all others under ``out/checks``.  If a copy
+    fails midway, all eight tables are emptied before the error goes on.
+    """
+    out = out or new_run_dir(spark, "warehouse_load")
     create_database(spark, database, location)
     drop_tables(spark, database)
     create_tables(spark, database, location)
-    checkpoint_root(spark)
-    failures = staged_checks(spark, staged_root).checkpoint(eager=True)
-    failed = failures.limit(1).count() > 0
-    if failed:
-        rows = [(n, 0, False) for n in STAR_TABLE_NAMES]
-    else:
-        appended = copy_into_tables(spark, staged_root, database).collect()
-        rows = [(r.table_name, r.rows_appended, True) for r in appended]
-    return spark.createDataFrame(rows, "table_name string, rows_loaded long, loaded boolean"), failures
-
-
-def load_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Stage the star of a data folder, then reset, check and load the warehouse tables."""
+    with ThreadPoolExecutor(max_workers=len(STAR_TABLE_NAMES)) as pool:
+        ready = dict(zip(STAR_TABLE_NAMES, pool.map(lambda n: prepare_rows(spark, staged_root, n, out), STAR_TABLE_NAMES)))
+        found = [row for rows in pool.map(lambda n: check_rows(ready[n][0], n), STAR_TABLE_NAMES) for row in rows]
+        report = spark.createDataFrame(found, "`check` string, table_name string, detail string, failures long")
+        report.coalesce(1).write.parquet(f"{out}/checks")
+        passed = not any(failures for *_, failures in found)
+        if passed:
+            insert = lambda n: _warehouse_frame(ready[n][0], n).write.insertInto(_qualified(database, n))
+            try:
+                list(pool.map(insert, STAR_TABLE_NAMES))
+            except Exception:
+                pool.shutdown()  # no copy may still be running
+                for name in STAR_TABLE_NAMES:
+                    spark.sql(f"TRUNCATE TABLE {_qualified(database, name)}")
+                raise
+    rows = [(n, ready[n][0].count() if passed else 0, ready[n][1], passed) for n in STAR_TABLE_NAMES]
+    loaded = spark.createDataFrame(rows, "table_name string, rows_loaded long, rows_set_aside long, loaded boolean")
+    return loaded, report.where(F.col("failures") > 0)
+
+
+def load_warehouse(
+    spark: SparkSession, data_dir: str, root: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Stage the star of a data folder, then reset, check and load the tables of ``database``.
+
+    Loading into the same database again replaces what is there.
+    """
     root = root or new_run_dir(spark, "load_warehouse")
-    write_star_tables(inputs.star(spark, data_dir), f"{root}/staged")
-    database = f"lakestar_{uuid.uuid4().hex[:12]}"
-    report, _ = load_staged(spark, f"{root}/staged", database, f"{root}/warehouse")
+    database = database or f"lakestar_{uuid.uuid4().hex[:12]}"
+    tables = inputs.star(spark, data_dir)
+    typed = inputs.typed(spark, data_dir)
+    for name in DELIVERED:
+        tables[name] = typed.select(*STAR_TABLES[name].column_names, "year_of_data", "month")
+    write_star_tables(tables, f"{root}/staged")
+    report, _ = load_staged(spark, f"{root}/staged", database, f"{root}/warehouse", f"{root}/load")
     return report
 
 

@@ -30,6 +30,9 @@ def _raw_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
+        # Whole-file reading keeps lines of white space; only empty lines are skipped.
+        .option("multiLine", True)
+        .option("lineSep", "\n")
         .csv(path)
     )
 

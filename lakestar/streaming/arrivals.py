@@ -132,52 +132,47 @@ def stream_arrivals_by_state(spark: SparkSession, data_dir: str, root: str | Non
     return spark.read.parquet(f"{root}/sink")
 
 
+def _store_partial_counts(sink: str):
+    def store(batch: DataFrame, batch_id: int) -> None:
+        # A replayed batch replaces its own folder, so no arrival counts twice.
+        counts = batch.groupBy("arr_date", "port_code").agg(F.count(F.lit(1)).alias("arrivals"))
+        counts.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
+    return store
 
-# Days an arrival may trail the newest arrival seen and still be counted: late
-# rows come up to about 75 days before their delivery month, which itself spans
-# a month, so 120 days keeps every one of them.
-ALLOWED_LATENESS_DAYS = 120
 
-
-def closed_daily_port_counts(
+def running_daily_port_counts(
     spark: SparkSession,
     source: str,
     sink: str,
     checkpoint: str,
-    lateness_days: int = ALLOWED_LATENESS_DAYS,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
-    """Final arrivals per arrival day and port, written once each day is closed.
+    """Keep arrivals per arrival day and port while files arrive, in any order and however late.
 
-    The event time is the arrival date.  The watermark trails the newest
-    arrival seen by ``lateness_days``; a day's counts are appended to
-    ``sink`` once the watermark has passed it, so every written count is
-    final, and only the open state of recent days is kept between batches.
-    Rows later than the allowance would be left out of closed days.
+    Each batch stores the counts of its own rows; :func:`read_daily_port_counts`
+    adds them up.  Nothing is kept between batches, so no row is ever too late.
     """
     rows = arrivals_stream(spark, source, files_per_batch).select(
-        sas_to_date("arrdate").cast("timestamp").alias("arr_ts"), F.col("i94port").alias("port_code")
-    )
-    counts = (
-        rows.where(F.col("arr_ts").isNotNull())
-        .withWatermark("arr_ts", f"{lateness_days} days")
-        .groupBy("arr_ts", "port_code")
-        .agg(F.count(F.lit(1)).alias("arrivals"))
-        .select(F.to_date("arr_ts").alias("arr_date"), "port_code", "arrivals")
+        sas_to_date("arrdate").alias("arr_date"), F.col("i94port").alias("port_code")
     )
     query = (
-        counts.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+        rows.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(_store_partial_counts(sink))
         .trigger(availableNow=True)
-        .start(sink)
+        .start()
     )
     query.awaitTermination()
 
 
-def stream_closed_daily_arrivals_by_port(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Daily arrivals per port from a stream of arrivals files, for the days the watermark has closed."""
-    root = root or new_run_dir(spark, "stream_closed_daily_arrivals_by_port")
-    closed_daily_port_counts(spark, dataset_glob(data_dir, "arrivals"), f"{root}/sink", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/sink")
+def read_daily_port_counts(spark: SparkSession, sink: str) -> DataFrame:
+    """arr_date, port_code, arrivals over all batches so far; a missing date forms its own group."""
+    parts = spark.read.schema("arr_date date, port_code string, arrivals long").parquet(f"{sink}/batch=*")
+    return parts.groupBy("arr_date", "port_code").agg(F.sum("arrivals").alias("arrivals"))
+
+
+def stream_daily_arrivals_by_port(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Arrivals per day and port after the arrivals of a data folder have streamed in."""
+    root = root or new_run_dir(spark, "stream_daily_arrivals_by_port")
+    running_daily_port_counts(spark, dataset_glob(data_dir, "arrivals"), f"{root}/sink", f"{root}/checkpoint")
+    return read_daily_port_counts(spark, f"{root}/sink")

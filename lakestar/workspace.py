@@ -1,7 +1,8 @@
 """Locations for the files a job writes.
 
 Jobs write under the shared folder the cluster names in
-``spark.checkpoint.dir``.  Only when a session has none is one set, under the
+``spark.checkpoint.dir``; without one, a cluster whose warehouse is a local
+folder is refused.  Only when a session has none is one set, under the
 session's warehouse folder, which is shared storage on a cluster.  Each run
 gets a fresh sub-folder, so a job never overwrites or removes a path it did
 not create in the same run.
@@ -29,6 +30,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         root = f"{warehouse}/_lakestar_checkpoints"
+        master = spark.conf.get("spark.master", "local")
+        if not master.startswith("local") and root.startswith(("file:", "/")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     if sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from lakestar.operators.aggregates import arrivals_by_state
+from lakestar.operators.aggregates import arrivals_by_state, daily_arrivals_by_port
 from lakestar.plans import inputs
 from lakestar.plans.refresh import read_store
 from lakestar.streaming import arrivals as streaming
@@ -57,27 +57,19 @@ def test_ingest_job_on_a_data_folder(spark, data_root, scratch):
     )
 
 
-def test_closed_daily_counts_are_final_and_complete(spark, data_root, scratch):
-    """Deliveries land month by month; late rows stay within the allowance, so closed days are exact."""
-    data = f"{data_root}/sf0.01"
+def test_daily_counts_do_not_depend_on_the_order_of_landing(spark, data_root, scratch):
+    data = f"{data_root}/sf0.001"
     arrivals = inputs.arrivals(spark, data)
     months = sorted(r.i94mon for r in arrivals.select("i94mon").distinct().collect())
-    landing = f"{scratch}/landing"
-
-    def land(batch_months):
-        for m in batch_months:
-            arrivals.where(F.col("i94mon") == m).coalesce(1).write.parquet(f"{landing}/month{int(m):02d}")
-        streaming.closed_daily_port_counts(
-            spark, f"{landing}/*", f"{scratch}/sink", f"{scratch}/ckpt", files_per_batch=1
-        )
-
-    land(months[:6])  # first run, then a restart with the rest of the year
-    land(months[6:])
-    emitted = {(r.arr_date, r.port_code): r.arrivals for r in spark.read.parquet(f"{scratch}/sink").collect()}
-    fact = inputs.fact(spark, data).where(F.col("arr_date").isNotNull())
-    batch = {(r.arr_date, r.port_code): r["count"] for r in fact.groupBy("arr_date", "port_code").count().collect()}
-    newest = max(d for d, _ in batch)
-    # Every written count is final, and every day well behind the newest arrival is written.
-    assert emitted and all(batch[k] == v for k, v in emitted.items())
-    closed = {k for k in batch if (newest - k[0]).days > streaming.ALLOWED_LATENESS_DAYS + 1}
-    assert closed <= set(emitted)
+    want = row_multiset(daily_arrivals_by_port(inputs.fact(spark, data)).collect())
+    for order, landings in {"oldest": [months[:6], months[6:]], "newest": [[m] for m in months[::-6]], "once": [months]}.items():
+        left = set(months)
+        landing = f"{scratch}/{order}/landing"
+        for landed in [*landings, months]:
+            for month in left & set(landed):
+                arrivals.where(F.col("i94mon") == month).coalesce(1).write.parquet(f"{landing}/month{int(month):02d}")
+            left -= set(landed)
+            streaming.running_daily_port_counts(
+                spark, f"{landing}/*", f"{scratch}/{order}/sink", f"{scratch}/{order}/ckpt", files_per_batch=5
+            )
+        assert row_multiset(streaming.read_daily_port_counts(spark, f"{scratch}/{order}/sink").collect()) == want, order

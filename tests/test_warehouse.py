@@ -2,6 +2,7 @@
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakestar.plans import inputs, warehouse
@@ -29,38 +30,38 @@ def test_copy_appends_and_doubles(spark, data_root, scratch):
     assert "port" in fact.columns and "mode_of_arrival" in fact.columns
 
 
-def test_failed_checks_load_nothing(spark, data_root, scratch):
-    # The delivered arrivals repeat record ids, so the key check fails.
+def test_delivered_star_loads_once_per_key_and_again(spark, data_root, scratch):
     data = f"{data_root}/sf0.001"
-    write_star_tables(inputs.star(spark, data), f"{scratch}/staged")
     db = _database()
-    report, failures = warehouse.load_staged(spark, f"{scratch}/staged", db, f"{scratch}/wh")
-    assert all(not r.loaded and r.rows_loaded == 0 for r in report.collect())
-    assert failures.where(F.col("check") == "check_primary_key").count() > 0
-    for name in STAR_TABLE_NAMES:
-        assert spark.table(f"`{db}`.`{name}`").count() == 0
+    for run in ("first", "second"):
+        rows = {r.table_name: r for r in warehouse.load_warehouse(spark, data, f"{scratch}/{run}", db).collect()}
+        assert set(rows) == set(STAR_TABLE_NAMES) and all(r.loaded for r in rows.values())
+        for name, row in rows.items():
+            assert spark.table(f"`{db}`.`{name}`").count() == row.rows_loaded
+    fact = inputs.fact(spark, data)
+    short = fact.where(F.coalesce(F.char_length("state_code"), F.lit(0)) <= 10)
+    assert rows["immigration_fact"].rows_loaded == short.select("id").distinct().count()
+    assert rows["immigration_fact"].rows_set_aside == fact.count() - short.count()
 
 
-def test_clean_star_loads_everything(spark, data_root, scratch):
-    data = f"{data_root}/sf0.001"
-    tables = inputs.star(spark, data)
-    typed = inputs.typed(spark, data)
-    # Keep one row per id and only rows that meet the declared widths and keys.
-    clean = typed.where(
-        F.col("id").isNotNull()
-        & (F.char_length("state_code") <= 10)
-        & F.col("arr_date").isNotNull()
-    ).dropDuplicates(["id"])
-    tables["immigration_fact"] = clean.select(*tables["immigration_fact"].columns)
-    tables["immigrant_dim"] = clean.select(*tables["immigrant_dim"].columns)
-    tables["date_dim"] = clean.select(*tables["date_dim"].columns)
-    tables["port_dim"] = tables["port_dim"].where(F.char_length("state_code") <= 32).dropDuplicates(["port_code"])
-    tables["country_dim"] = tables["country_dim"].dropDuplicates(["country_code"])
+def test_a_value_too_large_for_its_type_loads_nothing(spark, data_root, scratch):
+    tables = inputs.star(spark, f"{data_root}/sf0.001")
+    # Made up: no median age fits nine digits with two decimals.
+    tables["demograph_dim"] = tables["demograph_dim"].withColumn("median_age", F.lit(1e9))
     write_star_tables(tables, f"{scratch}/staged")
     db = _database()
     report, failures = warehouse.load_staged(spark, f"{scratch}/staged", db, f"{scratch}/wh")
-    assert failures.count() == 0, failures.collect()
-    rows = {r.table_name: r for r in report.collect()}
-    for name, df in tables.items():
-        assert rows[name].loaded and rows[name].rows_loaded == df.count()
-        assert spark.table(f"`{db}`.`{name}`").count() == df.count()
+    assert all(not r.loaded and r.rows_loaded == 0 for r in report.collect())
+    assert [(r.table_name, r.detail) for r in failures.collect()] == [("demograph_dim", "median_age")]
+    assert all(spark.table(f"`{db}`.`{name}`").count() == 0 for name in STAR_TABLE_NAMES)
+
+
+def test_a_copy_that_fails_midway_leaves_all_tables_empty(spark, data_root, scratch, monkeypatch):
+    write_star_tables(inputs.star(spark, f"{data_root}/sf0.001"), f"{scratch}/staged")
+    frame = warehouse._warehouse_frame
+    broken = lambda rows, name: frame(rows, name).select(F.raise_error(F.lit("made up"))) if name == "port_dim" else frame(rows, name)
+    monkeypatch.setattr(warehouse, "_warehouse_frame", broken)
+    db = _database()
+    with pytest.raises(Exception):
+        warehouse.load_staged(spark, f"{scratch}/staged", db, f"{scratch}/wh")
+    assert all(spark.table(f"`{db}`.`{name}`").count() == 0 for name in STAR_TABLE_NAMES)
