@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakestar.llm.tables import save
-from lakestar.llm.tokens import encoder
+from lakestar.llm.tokens import encoder, in_parts
 
 SEQUENCE = 2048
 # Pieces packed together.  Each such group ends with at most a few sequences that are not full.
@@ -30,7 +30,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, id_col: str, text_col: s
     """(id, piece, start, length, ids_crc32) of each piece; only documents of over ``size`` ids have several."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             ids, counts = encoder(tokenizer_path).encode(batch.column("text").to_pylist())
             rows = []
             begin = 0

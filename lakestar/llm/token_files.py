@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakestar.llm.tables import save
-from lakestar.llm.tokens import encoder
+from lakestar.llm.tokens import encoder, in_parts
 
 MAX_BITS = 20
 CHECKPOINT = 128
@@ -116,7 +116,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, id_col: str, text_col: str, e
     """(id, ids): each document's ids and ``end_id``, as little-endian integers of 16 or 32 bits."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             own = encoder(tokenizer_path)
             ids, counts = own.encode(batch.column("text").to_pylist())
             width = np.dtype(_width(own.tokenizer.get_vocab_size()))
@@ -167,7 +167,7 @@ def write_token_files(
     shared = spark.sparkContext.broadcast((lengths, canonical_codes(lengths)[1]))
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             own = [np.frombuffer(ids, _width(symbols)) for ids in batch.column("ids").to_pylist()]
             coded = [encode_bits(ids, *shared.value) for ids in own]
             yield pa.RecordBatch.from_arrays(

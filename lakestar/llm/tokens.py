@@ -6,13 +6,21 @@ Texts are cut there, and each different piece is encoded once and then looked up
 
 from __future__ import annotations
 
+import os
 import re
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 # Pieces remembered by one worker before it starts afresh.
 MAX_PIECES = 600_000
+# Texts encoded, and pieces tokenised, at once.
+TEXTS, NEW_PIECES = 1000, 20_000
+# Marks the piece that begins a text; all others follow a space.
+FIRST = "\0first\0"
 LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 WORD_SPACE = re.compile(r" (?=\S)")
 
@@ -22,6 +30,8 @@ class Encoder(dict):
 
     def __init__(self, path: str):
         super().__init__()
+        # Spark runs a task on every core already.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self._forget()
@@ -39,12 +49,14 @@ class Encoder(dict):
         return number
 
     def _encode_waiting(self) -> None:
-        new = [e.ids for e in self.tokenizer.encode_batch_fast(self.waiting, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, new), np.int64, len(new))
-        flat = np.fromiter((i for ids in new for i in ids), np.uint32, int(sizes.sum()))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
-        self.sizes = np.concatenate([self.sizes, sizes])
-        self.ids = np.concatenate([self.ids, flat])
+        for i in range(0, len(self.waiting), NEW_PIECES):
+            texts = [p[len(FIRST) :] if p.startswith(FIRST) else " " + p for p in self.waiting[i : i + NEW_PIECES]]
+            new = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            sizes = np.fromiter(map(len, new), np.int64, len(new))
+            flat = np.fromiter(chain.from_iterable(new), np.uint32, int(sizes.sum()))
+            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
+            self.sizes = np.concatenate([self.sizes, sizes])
+            self.ids = np.concatenate([self.ids, flat])
         self.waiting = []
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -55,8 +67,7 @@ class Encoder(dict):
         for text in texts:
             text = text or ""
             pieces = WORD_SPACE.split(text) if LOOSE_SPACE.search(text) else text.split(" ")
-            # A text's first piece has no space before it; the others have one.
-            pieces[1:] = [" " + p for p in pieces[1:]]
+            pieces[0] = FIRST + pieces[0]
             numbers.append(np.fromiter(map(self.__getitem__, pieces), np.int64, len(pieces)))
         if self.waiting:
             self._encode_waiting()
@@ -80,3 +91,10 @@ def encoder(path: str) -> Encoder:
     if path not in _ENCODERS:
         _ENCODERS[path] = Encoder(path)
     return _ENCODERS[path]
+
+
+def in_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, in parts of TEXTS rows at most."""
+    for batch in batches:
+        for i in range(0, len(batch), TEXTS):
+            yield batch.slice(i, TEXTS)
