@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-# Pieces remembered by one worker before it starts afresh.
+# Pieces remembered by one worker before it forgets all but the most frequent third.
 MAX_PIECES = 600_000
 # Texts encoded, and pieces tokenised, at once.
 TEXTS, NEW_PIECES = 1000, 20_000
@@ -34,14 +34,18 @@ class Encoder(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self._forget()
+        self.waiting: list[str] = []
+        self.ids = np.empty(0, np.uint32)
+        self.starts, self.sizes, self.times = (np.empty(0, np.int64) for _ in range(3))
 
     def _forget(self) -> None:
+        kept = np.sort(np.argsort(-self.times, kind="stable")[: MAX_PIECES // 3])
+        pieces = list(self)
         self.clear()
-        self.waiting: list[str] = []
-        self.ids = np.empty(0, np.uint32)
-        self.starts = np.empty(0, np.int64)
-        self.sizes = np.empty(0, np.int64)
+        self.update((pieces[k], i) for i, k in enumerate(kept))
+        self.ids = take_runs(self.ids, self.starts[kept], self.sizes[kept])
+        self.sizes, self.times = self.sizes[kept], self.times[kept]
+        self.starts = np.cumsum(self.sizes) - self.sizes
 
     def __missing__(self, piece: str) -> int:
         self.waiting.append(piece)
@@ -73,6 +77,9 @@ class Encoder(dict):
             self._encode_waiting()
         counts = np.array([self.sizes[n].sum() for n in numbers], np.int64)
         pieces = np.concatenate(numbers) if numbers else np.empty(0, np.int64)
+        seen = np.bincount(pieces, minlength=len(self))
+        seen[: len(self.times)] += self.times
+        self.times = seen
         return take_runs(self.ids, self.starts[pieces], self.sizes[pieces]), counts
 
 
