@@ -31,7 +31,7 @@ PROBES = 48
 # Bits of the sketch that pairs are held against before their sets are.
 SKETCH_BITS = 512
 # Rounds in which documents are first held against one member of each slice only.
-STAR_ROUNDS = 3
+STAR_ROUNDS = 4
 
 
 def shingles(text: str | None, n: int = WORDS) -> np.ndarray:
@@ -146,8 +146,8 @@ def link_documents(
     a component is named by the smallest id that links lead to.  Texts without words are linked
     with nothing.  Documents without an id are left out.
 
-    Equal sets are made one first.  Then each set is held against one other set of each slice, the
-    best by the number of slices in common, for STAR_ROUNDS rounds; that joins nearly all groups.
+    Equal sets are made one first.  Then each set is held against one other, drawn from each of its
+    slices and best by the number of slices in common, for STAR_ROUNDS rounds; that joins nearly all groups.
     Last, every pair that shares a slice and is not yet connected is tried.
     """
     sketched = save(sketch_documents(docs.where(F.col(id_col).isNotNull()), id_col, text_col, similarity), "sketches")
@@ -158,17 +158,19 @@ def link_documents(
     shared = slices.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where(F.col("low") != F.col("high"))
     members = save(slices.join(shared.select("key"), "key").distinct(), "shared-slices")
     nodes = save(members.select("id").distinct(), "candidates")
-    sketches = save(single.select("id", "n", "sketch").join(nodes, "id", "left_semi"), "candidate-sketches")
+    sketches = save(single.select("id", "n", "sketch", "keys").join(nodes, "id", "left_semi"), "candidate-sketches")
     sets = save(shingle_sets(docs, nodes, id_col, text_col).dropDuplicates(["id"]), "candidate-sets")
     groups = nodes.withColumn("component", F.col("id"))
     links = None
 
-    def grouped(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Members of the slices that still hold several components, and the least of each slice."""
+    def grouped(members: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
+        """Members of the slices that still hold several components, and one of each slice by lot."""
         rows = members.select("key", "id").join(groups, "id")
         least = rows.groupBy("key").agg(
-            F.min(F.struct("component", "id")).alias("hub"), F.max("component").alias("other")
-        ).where(F.col("hub.component") != F.col("other"))
+            F.min(F.struct(F.xxhash64(F.lit(turn), "id").alias("lot"), "component", "id")).alias("hub"),
+            F.min("component").alias("low"),
+            F.max("component").alias("high"),
+        ).where("low != high")
         least = save(least.select("key", "hub"), "open-slices")
         return save(rows.join(least.select("key"), "key"), "open-members"), least
 
@@ -178,8 +180,8 @@ def link_documents(
         near = pairs.join(x, "a").join(y, "b").where(_close(similarity)).select("a", "b")
         return similar_pairs(near, sets, similarity)
 
-    for _ in range(STAR_ROUNDS):
-        members, hubs = grouped(members)
+    for turn in range(STAR_ROUNDS):
+        members, hubs = grouped(members, turn)
         if hubs.isEmpty():
             break
         tried = members.join(hubs, "key").where(F.col("component") != F.col("hub.component"))
@@ -187,16 +189,17 @@ def link_documents(
         best = counted.groupBy("id").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub"))
         new = save(verified(best.select(F.col("id").alias("a"), F.col("hub").alias("b"))), "links")
         if new.isEmpty():
-            break
+            continue
         links = new if links is None else links.unionAll(new)
         joined = connected_components(links)
         groups = save(nodes.join(joined, "id", "left").select("id", F.coalesce("component", "id").alias("component")), "groups")
-    members, hubs = grouped(members)
+    members, hubs = grouped(members, STAR_ROUNDS)
     if not hubs.isEmpty():
         rows = members.join(sketches, "id")
         x, y = rows.alias("x"), rows.alias("y")
         apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component"))
-        pairs = x.join(y, apart & _close(similarity)).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+        once = F.array_min(F.array_intersect("x.keys", "y.keys")) == F.col("x.key")  # a pair may share many slices
+        pairs = x.join(y, apart & _close(similarity) & once).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
         new = save(similar_pairs(pairs, sets, similarity), "links")
         links = new if links is None else links.unionAll(new)
         groups = connected_components(links)
