@@ -19,9 +19,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.where(F.col("a") != F.col("b")).isEmpty():
         both = edges.select(F.col("b").alias("id"), F.col("a").alias("to")).unionAll(edges.select(F.col("a").alias("id"), F.col("a").alias("to")))
         step = save(both.groupBy("id").agg(F.min("to").alias("to")), "merges")
-        for _ in range(2):
-            further = step.select(F.col("id").alias("to"), F.col("to").alias("next"))
-            step = save(step.join(further, "to").select("id", F.col("next").alias("to")), "merges")
+        second = step.select(F.col("id").alias("to"), F.col("to").alias("next"))
+        third = step.select(F.col("id").alias("next"), F.col("to").alias("last"))
+        step = save(step.join(second, "to").join(third, "next").select("id", F.col("last").alias("to")), "merges")
         if names is None:
             names = step.withColumnRenamed("to", "component")
         else:

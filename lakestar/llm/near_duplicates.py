@@ -161,7 +161,6 @@ def link_documents(
     sketches = save(single.select("id", "n", "sketch", "keys").join(nodes, "id", "left_semi"), "candidate-sketches")
     sets = save(shingle_sets(docs, nodes, id_col, text_col).dropDuplicates(["id"]), "candidate-sets")
     groups = nodes.withColumn("component", F.col("id"))
-    links = None
 
     def grouped(members: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
         """Members of the slices that still hold several components, and one of each slice by lot."""
@@ -180,6 +179,13 @@ def link_documents(
         near = pairs.join(x, "a").join(y, "b").where(_close(similarity)).select("a", "b")
         return similar_pairs(near, sets, similarity)
 
+    def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+        """The groups after ``links``; only the components that these join are searched."""
+        a, b = (groups.select(F.col("id").alias(i), F.col("component").alias(c)) for i, c in (("a", "x"), ("b", "y")))
+        joined = connected_components(links.join(a, "a").join(b, "b").select(F.col("x").alias("a"), F.col("y").alias("b")))
+        moved = joined.select(F.col("id").alias("component"), F.col("component").alias("into"))
+        return save(groups.join(moved, "component", "left").select("id", F.coalesce("into", "component").alias("component")), "groups")
+
     for turn in range(STAR_ROUNDS):
         members, hubs = grouped(members, turn)
         if hubs.isEmpty():
@@ -188,11 +194,8 @@ def link_documents(
         counted = tried.groupBy("id", F.col("hub.id").alias("hub")).count()
         best = counted.groupBy("id").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub"))
         new = save(verified(best.select(F.col("id").alias("a"), F.col("hub").alias("b"))), "links")
-        if new.isEmpty():
-            continue
-        links = new if links is None else links.unionAll(new)
-        joined = connected_components(links)
-        groups = save(nodes.join(joined, "id", "left").select("id", F.coalesce("component", "id").alias("component")), "groups")
+        if not new.isEmpty():
+            groups = merged(groups, new)
     members, hubs = grouped(members, STAR_ROUNDS)
     if not hubs.isEmpty():
         rows = members.join(sketches, "id")
@@ -200,9 +203,7 @@ def link_documents(
         apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component"))
         once = F.array_min(F.array_intersect("x.keys", "y.keys")) == F.col("x.key")  # a pair may share many slices
         pairs = x.join(y, apart & _close(similarity) & once).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
-        new = save(similar_pairs(pairs, sets, similarity), "links")
-        links = new if links is None else links.unionAll(new)
-        groups = connected_components(links)
+        groups = merged(groups, save(similar_pairs(pairs, sets, similarity), "links"))
     found = groups.select(F.col("id").alias("first"), "component")
     named = firsts.join(found, "first", "left").select(*same, F.coalesce("component", "first").alias("component"))
     return sketched.select("id", *same).join(named, same, "left").select(
