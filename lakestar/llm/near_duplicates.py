@@ -31,7 +31,7 @@ PROBES = 48
 # Bits of the sketch that pairs are held against before their sets are.
 SKETCH_BITS = 512
 # Rounds in which documents are first held against one member of each slice only.
-STAR_ROUNDS = 4
+STAR_ROUNDS = 2
 
 
 def shingles(text: str | None, n: int = WORDS) -> np.ndarray:
@@ -146,8 +146,9 @@ def link_documents(
     a component is named by the smallest id that links lead to.  Texts without words are linked
     with nothing.  Documents without an id are left out.
 
-    Equal sets are made one first.  Then each set is held against one other, drawn from each of its
-    slices and best by the number of slices in common, for STAR_ROUNDS rounds; that joins nearly all groups.
+    Equal sets are made one first.  Then each set is held against one other: of the most central set
+    in each of its slices, the one with most slices in common.  The original of a group of copies is
+    central, so that joins nearly all groups; further rounds, up to STAR_ROUNDS, draw by lot instead.
     Last, every pair that shares a slice and is not yet connected is tried.
     """
     sketched = save(sketch_documents(docs.where(F.col(id_col).isNotNull()), id_col, text_col, similarity), "sketches")
@@ -155,18 +156,20 @@ def link_documents(
     firsts = save(sketched.where(F.col("n") > 0).groupBy(*same).agg(F.min("id").alias("first")), "distinct-sets")
     single = sketched.join(firsts.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
     slices = single.select("id", F.explode("keys").alias("key"))
-    shared = slices.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where(F.col("low") != F.col("high"))
-    members = save(slices.join(shared.select("key"), "key").distinct(), "shared-slices")
-    nodes = save(members.select("id").distinct(), "candidates")
+    shared = slices.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("size"))
+    members = save(slices.join(shared.where("low != high").select("key", "size"), "key").distinct(), "shared-slices")
+    weights = save(members.groupBy("id").agg(F.sum("size").alias("weight")), "candidates")
+    nodes = weights.select("id")
     sketches = save(single.select("id", "n", "sketch", "keys").join(nodes, "id", "left_semi"), "candidate-sketches")
     sets = save(shingle_sets(docs, nodes, id_col, text_col).dropDuplicates(["id"]), "candidate-sets")
-    groups = nodes.withColumn("component", F.col("id"))
+    groups = weights.withColumn("component", F.col("id"))
 
     def grouped(members: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
-        """Members of the slices that still hold several components, and one of each slice by lot."""
+        """Members of the slices that still hold several components, and one of each slice: the most central, then by lot."""
         rows = members.select("key", "id").join(groups, "id")
+        lot = F.xxhash64(F.lit(turn), "id") if turn else -F.col("weight")
         least = rows.groupBy("key").agg(
-            F.min(F.struct(F.xxhash64(F.lit(turn), "id").alias("lot"), "component", "id")).alias("hub"),
+            F.min(F.struct(lot.alias("lot"), "component", "id")).alias("hub"),
             F.min("component").alias("low"),
             F.max("component").alias("high"),
         ).where("low != high")
@@ -184,7 +187,8 @@ def link_documents(
         a, b = (groups.select(F.col("id").alias(i), F.col("component").alias(c)) for i, c in (("a", "x"), ("b", "y")))
         joined = connected_components(links.join(a, "a").join(b, "b").select(F.col("x").alias("a"), F.col("y").alias("b")))
         moved = joined.select(F.col("id").alias("component"), F.col("component").alias("into"))
-        return save(groups.join(moved, "component", "left").select("id", F.coalesce("into", "component").alias("component")), "groups")
+        named = F.coalesce("into", "component").alias("component")
+        return save(groups.join(moved, "component", "left").select("id", "weight", named), "groups")
 
     for turn in range(STAR_ROUNDS):
         members, hubs = grouped(members, turn)
