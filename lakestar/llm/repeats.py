@@ -5,7 +5,8 @@ chosen so that any repeated window holds one in each of its copies.  For every a
 of its own items (``key``) and of all items that any window around it can hold (``around``).
 
 Where ``around`` itself is repeated, so is every window in it.  Only where a key is repeated among
-different surroundings are windows compared one by one, and of equal surroundings just one copy.
+different surroundings are windows compared one by one, and of equal surroundings just one copy;
+what is found in it holds for the others too.
 """
 
 from __future__ import annotations
@@ -60,8 +61,11 @@ def anchor_rows(
     return prints.of(anchors, anchors + length), around, anchors - begins, anchors - first, last - anchors
 
 
+RUN = ["id", "anchor", "begin", "end"]
+
+
 def _flagged(table: pa.Table, spread: Callable[[np.ndarray], np.ndarray], window: int, smaller_only: bool) -> pa.RecordBatch:
-    """(id, run) of the repeated windows around anchors; all rows of a key are there."""
+    """(id, anchor, run) of the repeated windows around anchors; all rows of a key are there."""
     ids = table.column("id").combine_chunks()
     first, anchor = (table.column(c).to_numpy().astype(np.int64) for c in ("first", "anchor"))
     items = [spread(x) for x in table.column("items").to_pylist()]
@@ -71,7 +75,7 @@ def _flagged(table: pa.Table, spread: Callable[[np.ndarray], np.ndarray], window
     step = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
     starts = first[row] + step
     if not len(row):
-        return pa.RecordBatch.from_arrays([ids.slice(0, 0), starts, starts], ["id", "begin", "end"])
+        return pa.RecordBatch.from_arrays([ids.slice(0, 0), starts, starts, starts], RUN)
     at = (np.cumsum(sizes) - sizes)[row] + step
     # Copies of a window lie equally far before their anchor.
     hashes = mix(Prints(np.concatenate(items)).of(at, at + window) + (anchor[row] - starts).astype(np.uint64))
@@ -86,20 +90,26 @@ def _flagged(table: pa.Table, spread: Callable[[np.ndarray], np.ndarray], window
         hit = np.repeat((members > 1) | np.logical_or.reduceat(many, heads), members)
     hits = np.sort(order[hit])
     if not len(hits):
-        return pa.RecordBatch.from_arrays([ids.slice(0, 0), hits, hits], ["id", "begin", "end"])
+        return pa.RecordBatch.from_arrays([ids.slice(0, 0), hits, hits, hits], RUN)
     new = np.diff(hits, prepend=-2) != 1
     new[1:] |= row[hits[1:]] != row[hits[:-1]]
     heads = np.flatnonzero(new)
     tails = np.append(heads[1:], len(hits)) - 1
-    return pa.RecordBatch.from_arrays([ids.take(pa.array(row[hits[heads]])), starts[hits[heads]], starts[hits[tails]] + window], ["id", "begin", "end"])
+    held = row[hits[heads]]
+    return pa.RecordBatch.from_arrays([ids.take(pa.array(held)), anchor[held], starts[hits[heads]], starts[hits[tails]] + window], RUN)
 
 
 # An anchor's place, and in the last bit whether its surroundings are found more than once.
 PLACE = "anchor * 2 + int(many)"
 
 
-def _compare_by_key(docs: DataFrame, tried: DataFrame, pack: Callable, spread: Callable, window: int, length: int, smaller_only: bool) -> DataFrame:
-    """(id, begin, end) of repeated windows; the surroundings of a key's anchors meet in one task."""
+def _compare_by_key(
+    docs: DataFrame, tried: DataFrame, twins: DataFrame | None, pack: Callable, spread: Callable, window: int, length: int, smaller_only: bool
+) -> DataFrame:
+    """(id, begin, end) of repeated windows; the surroundings of a key's anchors meet in one task.
+
+    What is found around an anchor is repeated around its ``twins``.
+    """
     kind = docs.schema["id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,11 +140,21 @@ def _compare_by_key(docs: DataFrame, tried: DataFrame, pack: Callable, spread: C
     own = small(save(own, "unlike-surroundings"), F.size("tried") * 4 + 24)
     around = docs.join(own, "id").select("id", "text", "tried").mapInArrow(cut, f"id {kind}, key long, many boolean, anchor int, first int, items binary")
     met = around.repartition("key").dropDuplicates(["key", "id", "anchor"]).sortWithinPartitions("key")
-    return met.mapInArrow(compare, f"id {kind}, begin long, end long")
+    found = met.mapInArrow(compare, f"id {kind}, anchor long, begin long, end long")
+    if twins is None:
+        return found.select("id", "begin", "end")
+    found = save(found, "runs-around-anchors")
+    apart = F.col("twin") - F.col("anchor")
+    again = found.join(small(twins, 24), ["id", "anchor"]).select("id", (F.col("begin") + apart).alias("begin"), (F.col("end") + apart).alias("end"))
+    return found.select("id", "begin", "end").unionAll(again)
 
 
-def _compare_by_window(docs: DataFrame, tried: DataFrame, pack: Callable, spread: Callable, window: int, length: int, smaller_only: bool) -> DataFrame:
+def _compare_by_window(
+    docs: DataFrame, tried: DataFrame, twins: DataFrame | None, pack: Callable, spread: Callable, window: int, length: int, smaller_only: bool
+) -> DataFrame:
     """(id, begin, end) of repeated windows; every window is a row of its own, so that a key may have any number."""
+    if twins is not None:
+        tried = tried.unionAll(twins.select("id", F.col("twin").alias("anchor"), F.lit(True).alias("many")))
     kind = docs.schema["id"].dataType.simpleString()
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,10 +205,15 @@ def repeated_windows(
     begin, end = F.col("anchor") - F.col("before"), F.col("anchor") + F.col("after")
     runs = whole.where(end - begin >= window).select("id", begin.alias("begin"), end.alias("end"))
     many = (F.col("low") != F.col("high")).alias("many")
+    twins = None
+    if smaller_only:  # else all of these are in ``whole``
+        twins = joined.where("id = low.id and anchor != low.anchor").join(mixed, "key", "left_semi")
+        twins = save(twins.select("key", "id", F.col("low.anchor").alias("anchor"), F.col("anchor").alias("twin")), "twins")
     for compare, some in ((_compare_by_key, mixed.where(F.col("count") <= CROWD)), (_compare_by_window, mixed.where(F.col("count") > CROWD))):
         if not some.isEmpty():
             tried = same.join(some, "key").select("low.id", "low.anchor", many)
-            runs = runs.unionAll(compare(docs, tried, pack, spread, window, length, smaller_only))
+            others = twins.join(some, "key", "left_semi").drop("key") if smaller_only else None
+            runs = runs.unionAll(compare(docs, tried, others, pack, spread, window, length, smaller_only))
     return runs.groupBy("id").agg(F.collect_set(F.struct("begin", "end")).alias("runs"))
 
 

@@ -110,6 +110,16 @@ def test_repeated_strings_and_passages_go(docs, texts, monkeypatch, crowd):
     assert {r.doc_id: without(raw[r.doc_id].split(), r.spans) for r in rows} == want
 
 
+@pytest.mark.parametrize("crowd", [repeats.CROWD, 1])
+def test_every_copy_of_a_passage_in_a_later_document_goes(spark, monkeypatch, crowd):
+    monkeypatch.setattr(repeats, "CROWD", crowd)
+    word = lambda kind, n: " ".join(f"{kind}{i}" for i in range(n))
+    passage = word("p", 60)
+    rows = [(1, f"{word('a', 40)} {passage} {word('b', 40)}"), (2, " ".join([word("c", 40), *[passage] * 6, word("d", 40)]))]
+    found = block_index.remove_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.spans for r in found} == {1: None, 2: [[40, 400]]}
+
+
 def test_benchmark_passages_are_found(spark, docs, texts):
     long = texts[7].split()
     items = [(1, " ".join(long[100:140])), (2, "ONE"), (3, None), (4, "..."), (10, " ".join(long[120:133]).upper())]
