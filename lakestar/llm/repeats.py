@@ -125,10 +125,10 @@ def _compare_by_key(
                 yield pa.RecordBatch.from_arrays(arrays, ["id", "key", "many", "anchor", "first", "items"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
+        held: list[pa.RecordBatch] = []  # all of one key
         for batch in (whole.slice(i, TOGETHER) for whole in batches for i in range(0, len(whole), TOGETHER)):
             keys = batch.column("key").to_numpy()
-            if held and len(keys) and keys[-1] != held[0].column("key")[0].as_py():
+            if not held or keys[-1] != held[0].column("key")[0].as_py():
                 begin = int(np.searchsorted(keys, keys[-1]))
                 yield _flagged(pa.Table.from_batches([*held, batch.slice(0, begin)]), spread, window, smaller_only)
                 held, batch = [], batch.slice(begin)

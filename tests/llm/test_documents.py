@@ -89,9 +89,10 @@ def test_near_copies_share_a_component(docs, texts):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(sets[i]), parent[i]) for i in texts}
 
 
-@pytest.mark.parametrize("crowd", [repeats.CROWD, 1])
-def test_repeated_strings_and_passages_go(docs, texts, monkeypatch, crowd):
+@pytest.mark.parametrize("crowd, together", [(repeats.CROWD, repeats.TOGETHER), (repeats.CROWD, 3), (1, repeats.TOGETHER)])
+def test_repeated_strings_and_passages_go(docs, texts, monkeypatch, crowd, together):
     monkeypatch.setattr(repeats, "CROWD", crowd)
+    monkeypatch.setattr(repeats, "TOGETHER", together)
     raw = {i: (t or "").encode() for i, t in texts.items()}
     times = Counter(b[i : i + 200] for b in raw.values() for i in range(len(b) - 199))
     for row in suffix_index.remove_repeats(docs, batches=3).collect():
