@@ -2,6 +2,7 @@
 
 Tokenizers of the byte-pair kind never join characters across the space that begins a word.
 Texts are cut there, and each different piece is encoded once and then looked up.
+A special token written out in a text gets its own id; the spaces before it are not cut off.
 """
 
 from __future__ import annotations
@@ -21,8 +22,6 @@ MAX_PIECES = 600_000
 TEXTS, NEW_PIECES = 1000, 20_000
 # Marks the piece that begins a text; all others follow a space.
 FIRST = "\0first\0"
-LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
-WORD_SPACE = re.compile(r" (?=\S)")
 
 
 class Encoder(dict):
@@ -33,7 +32,9 @@ class Encoder(dict):
         # Spark runs a task on every core already.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        special = "".join("|" + re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.loose_space = re.compile(rf" (?:\s|\Z{special})")
+        self.word_space = re.compile(rf" (?=\S)(?!\Z{special})")
         self.waiting: list[str] = []
         self.ids = np.empty(0, np.uint32)
         self.starts, self.sizes, self.times = (np.empty(0, np.int64) for _ in range(3))
@@ -70,7 +71,7 @@ class Encoder(dict):
         numbers = []
         for text in texts:
             text = text or ""
-            pieces = WORD_SPACE.split(text) if LOOSE_SPACE.search(text) else text.split(" ")
+            pieces = self.word_space.split(text) if self.loose_space.search(text) else text.split(" ")
             pieces[0] = FIRST + pieces[0]
             numbers.append(np.fromiter(map(self.__getitem__, pieces), np.int64, len(pieces)))
         if self.waiting:

@@ -20,6 +20,7 @@ from lakestar.llm import (
     tokens,
 )
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 SPACES = " \t\n\v\f\r"
 SCHEMA = "doc_id long, text string, source string, id long, key string, n string"
@@ -157,6 +158,19 @@ def test_token_files_read_back(spark, docs, texts, scratch):
         start += len(ids)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_special_tokens_in_a_text_have_their_own_id(name):
+    pick = random.Random(8)
+    # Made up for the test: markers of a tokenizer between words and spaces, as web pages can quote them.
+    parts = ["<|endoftext|>", "<|startoftext|>", "<|endof", "some", "more", "É", "'s", " ", " ", "  ", "\n", "\t", "\u00a0"]
+    texts = ["some <|endoftext|> more", *("".join(pick.choices(parts, k=pick.randint(1, 12))) for _ in range(3000))]
+    whole = Tokenizer.from_file(tokenizer(name))
+    ids, counts = tokens.Encoder(tokenizer(name)).encode(texts)
+    found = [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])]
+    assert found == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+    assert whole.token_to_id("<|endoftext|>") in found[0]
+
+
 def test_code_lengths_are_bounded_and_complete():
     counts = np.array([0, 1, 1, 2, 3, 5, 8, 13, 21, 34, 55, 0])
     lengths = token_files.code_lengths(counts, 5)
