@@ -24,6 +24,14 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(small(save(rejected.select("doc_id"), "rejected"), 16), "doc_id", "left_anti").select(docs.columns)
 
 
+def _without_repeated_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each id and text; documents that have no id stay."""
+    ids = docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count().where("count > 1").select("doc_id")
+    ids = small(save(ids, "repeated-ids"), 16)
+    repeated = docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(ids, "doc_id", "left_anti").select(docs.columns).unionAll(repeated.select(docs.columns))
+
+
 def reject_poor_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     scores = quality_model.score_documents(docs, documents(spark, data_dir, "labels"))
     return _without(docs, scores.where(F.col("score") < MIN_QUALITY))
@@ -38,7 +46,7 @@ def drop_frequent_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     groups = near_duplicates.link_documents(docs)
-    return _without(docs, groups.where(F.col("component_id") != F.col("doc_id")))
+    return _without_repeated_rows(_without(docs, groups.where(F.col("component_id") != F.col("doc_id"))))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import corpus_pipeline
 import numpy as np
 import pytest
 
@@ -122,6 +123,13 @@ def test_every_copy_of_a_passage_in_a_later_document_goes(spark, monkeypatch, cr
     assert {r.doc_id: r.spans for r in found} == {1: None, 2: [[40, 400]]}
 
 
+def test_a_row_delivered_twice_is_kept_once(spark):
+    rows = [(1, "one text", "a"), (1, "one text", "a"), (1, "quite another", "a"), (2, "a third", "b"), (None, "no id", "c"), (None, "no id", "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+    assert Counter(map(tuple, kept.collect())) == Counter(rows[1:])
+
+
 def test_benchmark_passages_are_found(spark, docs, texts):
     long = texts[7].split()
     items = [(1, " ".join(long[100:140])), (2, "ONE"), (3, None), (4, "..."), (10, " ".join(long[120:133]).upper())]
