@@ -121,7 +121,7 @@ class SuffixIndex:
         return save(rows.join(small(save(keys.distinct(), "shared-beginnings"), 8), "key", "left_semi"), "shared-suffixes")
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", batches: int = 2) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", batches: int = 3) -> DataFrame:
     """(id, text, spans): the stretches of UTF-8 bytes in a string of MATCH bytes that also starts elsewhere.
 
     Elsewhere is any other place, in the same document or another; every copy is marked.  ``spans``

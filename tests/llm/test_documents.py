@@ -113,6 +113,13 @@ def test_repeated_strings_and_passages_go(docs, texts, monkeypatch, crowd, toget
     assert {r.doc_id: without(raw[r.doc_id].split(), r.spans) for r in rows} == want
 
 
+def test_levels_of_the_suffix_index_merge(docs, monkeypatch):
+    saved, save = Counter(), suffix_index.save
+    monkeypatch.setattr(suffix_index, "save", lambda df, label: saved.update([label]) or save(df, label))
+    suffix_index.remove_repeats(docs)
+    assert saved["level"] > saved["suffix-array"]
+
+
 @pytest.mark.parametrize("crowd", [repeats.CROWD, 1])
 def test_every_copy_of_a_passage_in_a_later_document_goes(spark, monkeypatch, crowd):
     monkeypatch.setattr(repeats, "CROWD", crowd)
