@@ -28,6 +28,8 @@ _MODULES = (
     "lakestar.plans.sinks",
     "lakestar.plans.warehouse",
     "lakestar.plans.refresh",
+    "lakestar.plans.history",
+    "lakestar.plans.stays",
     "lakestar.streaming.arrivals",
 )
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # White space (tabs included) and apostrophes trimmed from both ends of a field.
-_FIELD_EDGES = r"^[\s']+|[\s']+$"
+_FIELD_EDGES = r"^[\s']+|[\s']+\z"
 
 
 def strip_field(value: Column | str) -> Column:

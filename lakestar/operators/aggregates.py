@@ -37,6 +37,24 @@ def daily_arrivals_by_port(fact: DataFrame) -> DataFrame:
     return count_by(fact, "arr_date", "port_code")
 
 
+DRILLDOWN = ("country", "state", "port", "month")
+
+
+def arrivals_drilldown(fact: DataFrame) -> DataFrame:
+    """Totals for all sixteen combinations of country, state, port and month of arrival.
+
+    ``level`` names the dimensions that a row is about, so a missing code is told apart from a total.
+    Rows are counted at the finest level once; all others add up those counts.
+    """
+    month = F.struct(F.year("arr_date").alias("year"), F.month("arr_date").alias("month"))
+    finest = fact.groupBy("country_code", "state_code", "port_code", month.alias("_month")).agg(F.count(F.lit(1)).alias("_n"))
+    columns = ("country_code", "state_code", "port_code", "_month")
+    named = [F.when(F.grouping(c) == 0, F.lit(name)) for c, name in zip(columns, DRILLDOWN)]
+    totals = finest.cube(*columns).agg(F.concat_ws(",", *named).alias("_level"), F.sum("_n").alias("arrivals"))
+    level = F.when(F.col("_level") == "", F.lit("total")).otherwise(F.col("_level"))
+    return totals.select(level.alias("level"), *columns[:3], "_month.year", "_month.month", "arrivals")
+
+
 def arrivals_by_airline_month(filled: DataFrame) -> DataFrame:
     """Filled arrivals per carrier as stored, year and month; a missing mode is not by air."""
     date = sas_to_date("arrdate")
@@ -46,23 +64,29 @@ def arrivals_by_airline_month(filled: DataFrame) -> DataFrame:
     )
 
 
-def state_demographic_totals(demographics: DataFrame) -> DataFrame:
-    """Population sums per state_code, counting each city once.
+CITY_FIGURES = ("total_population", "male_population", "female_population", "number_of_veterans", "foreign_born")
+
+
+def cities(demographics: DataFrame) -> DataFrame:
+    """state_code, city and its figures, one row per city.
 
     A city is its trimmed name within a state_code; its figures repeat on each
     race row, so the row greatest by (total, male, female, veterans,
-    foreign-born) stands for it.  Medians and averages are not summed.
+    foreign-born) stands for it.
     """
-    figures = ["total_population", "male_population", "female_population", "number_of_veterans", "foreign_born"]
     city = F.regexp_replace(F.col("city"), r"^\s+|\s+$", "")
-    per_city = (
-        demographics.select(city.alias("_city"), "state_code", *figures)
-        .groupBy("state_code", "_city")
-        .agg(F.max(F.struct(*figures)).alias("_f"))
+    best = (
+        demographics.select(city.alias("city"), "state_code", *CITY_FIGURES)
+        .groupBy("state_code", "city")
+        .agg(F.max(F.struct(*CITY_FIGURES)).alias("_f"))
     )
-    return per_city.groupBy("state_code").agg(
-        F.count(F.lit(1)).alias("cities"),
-        *[F.sum(F.col(f"_f.{c}").cast("long")).alias(c) for c in figures],
+    return best.select("state_code", "city", "_f.*")
+
+
+def state_demographic_totals(demographics: DataFrame) -> DataFrame:
+    """Population sums per state_code, counting each city once; medians and averages are not summed."""
+    return cities(demographics).groupBy("state_code").agg(
+        F.count(F.lit(1)).alias("cities"), *[F.sum(F.col(c).cast("long")).alias(c) for c in CITY_FIGURES]
     )
 
 

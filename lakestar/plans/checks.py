@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakestar.operators import deliveries, quality
+from lakestar.operators import deliveries, dictionary, quality
 from lakestar.plans import inputs
 
 
@@ -57,3 +57,13 @@ def late_arrivals_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_deliveries_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.repeat_deliveries_by_month(inputs.arrivals(spark, data_dir))
+
+
+def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type, description and content profile of every column of the eight star tables."""
+    return dictionary.data_dictionary(
+        {
+            dictionary.ARRIVAL_TABLES: inputs.typed(spark, data_dir),
+            **{(name,): df for name, df in inputs.star(spark, data_dir).items() if name not in dictionary.ARRIVAL_TABLES},
+        }
+    )

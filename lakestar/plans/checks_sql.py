@@ -151,3 +151,48 @@ SELECT year_of_data, month, CAST(sum(rows) AS BIGINT) AS rows, count(*) AS disti
   CAST(sum(rows) - sum(distinct_rows) AS BIGINT) AS exact_repeats,
   count(*) FILTER (WHERE resent) AS resent_records
 FROM flagged GROUP BY year_of_data, month"""
+
+
+def _profile_sql(table: str, source: str, column: str, dtype: str, description: str) -> str:
+    value = f"CASE WHEN NOT isnan({column}) THEN {column} END" if dtype == "double" else f'"{column}"'
+    number = f"CAST({{}}({value}) AS DOUBLE)" if dtype in ("int", "double") else "CAST(NULL AS DOUBLE)"
+    day = f"{{}}({value})" if dtype == "date" else "CAST(NULL AS DATE)"
+    longest = f"CAST(max(length({value})) AS INTEGER)" if dtype == "string" else "CAST(NULL AS INTEGER)"
+    return f"""SELECT '{table}' AS table_name, '{column}' AS column_name, '{dtype}' AS data_type, '{description}' AS description,
+  count(*) AS rows, count(*) - count({value}) AS missing, count(DISTINCT {value}) AS distinct_values,
+  {number.format('min')} AS min_number, {number.format('max')} AS max_number, {day.format('min')} AS min_date,
+  {day.format('max')} AS max_date, {longest} AS max_length FROM {source}"""
+
+
+DATA_DICTIONARY = with_prelude(
+    "\nUNION ALL ".join(
+        _profile_sql(name, source, c.name, c.dtype, c.description)
+        for name, source in _STAR_SOURCES.items()
+        for c in STAR_TABLES[name].columns
+    )
+)
+
+_FORM = r"lower(regexp_replace({}, '^\s+|\s+$', '', 'g'))"
+
+
+def _repaired(column: str, table: str) -> str:
+    """The valid code for a fact column: itself, or the only one with its normal form."""
+    same = f"(SELECT DISTINCT {column} AS c FROM {table} WHERE {_FORM.format(column)} = {_FORM.format('f.' + column)})"
+    return (
+        f"CASE WHEN f.{column} NOT IN (SELECT {column} FROM {table} WHERE {column} IS NOT NULL) "
+        f"AND (SELECT count(*) FROM {same}) = 1 THEN (SELECT min(c) FROM {same}) ELSE f.{column} END"
+    )
+
+
+REPAIR_ARRIVAL_CODES = with_prelude(
+    f"""SELECT id, arr_date, country_code, s.new AS state_code, p.new AS port_code, mode_code, visa, v.new AS visatype,
+  CAST(s.new IS DISTINCT FROM s.old AS INTEGER) + CAST(p.new IS DISTINCT FROM p.old AS INTEGER)
+    + CAST(v.new IS DISTINCT FROM v.old AS INTEGER) AS repairs
+FROM fact
+JOIN (SELECT state_code AS old, {_repaired('state_code', 'city_demographics')} AS new FROM (SELECT DISTINCT state_code FROM fact) f) s
+  ON fact.state_code IS NOT DISTINCT FROM s.old
+JOIN (SELECT port_code AS old, {_repaired('port_code', 'ports')} AS new FROM (SELECT DISTINCT port_code FROM fact) f) p
+  ON fact.port_code IS NOT DISTINCT FROM p.old
+JOIN (SELECT visatype AS old, {_repaired('visatype', 'visas')} AS new FROM (SELECT DISTINCT visatype FROM fact) f) v
+  ON fact.visatype IS NOT DISTINCT FROM v.old"""
+)

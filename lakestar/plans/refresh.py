@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestar.functions import to_int_code
-from lakestar.operators import quality
+from lakestar.operators import code_repair, quality
 from lakestar.operators import star as star_ops
 from lakestar.operators.prepare import typed_arrivals
 from lakestar.plans import inputs
@@ -124,3 +124,16 @@ def quarantine_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None
     quarantine(inputs.typed(spark, data_dir), out_dir)
     held = spark.read.parquet(out_dir).where(F.col("outcome") == "quarantine")
     return held.select("cicid", "i94yr", "i94mon", F.explode("rules").alias("rule"))
+
+
+def repair_arrival_codes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The fact with state, port and visa codes repaired; the list of repairs is saved in ``out_dir``."""
+    out_dir = out_dir or new_run_dir(spark, "repair_arrival_codes")
+    fact = inputs.fact(spark, data_dir)
+    valid = {
+        "state_code": inputs.demographics(spark, data_dir).select("state_code"),
+        "port_code": inputs.ports(spark, data_dir).select("port_code"),
+        "visatype": inputs.visas(spark, data_dir).select("visatype"),
+    }
+    code_repair.find_repairs(fact, valid).write.mode("overwrite").parquet(out_dir)
+    return code_repair.apply_repairs(fact, spark.read.parquet(out_dir), list(valid))

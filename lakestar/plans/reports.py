@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakestar.operators import aggregates as agg
+from lakestar.operators import daily
 from lakestar.operators.deliveries import matched_departures
 from lakestar.operators.joins import attach, attach_all, country_lookup, mode_lookup, port_lookup, visa_lookup
+from lakestar.operators.place_names import match_cities
 from lakestar.operators.star import visa_dim
 from lakestar.plans import inputs
+from lakestar.plans.refresh import latest_per_record
 
 
 def arrivals_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,3 +209,24 @@ def arrivals_by_airline_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def matched_departures_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete the records of each delivery month are, then and by now."""
     return matched_departures(inputs.arrivals(spark, data_dir))
+
+
+def arrivals_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival totals by country, state, port and month at every level of detail."""
+    return agg.arrivals_drilldown(inputs.fact(spark, data_dir))
+
+
+def visitors_present_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors in the country per address state and day, each record counting once."""
+    used = ("cicid", "i94yr", "i94mon", "i94addr", "arrdate", "depdate")
+    return daily.visitors_present(latest_per_record(inputs.arrivals(spark, data_dir).select(*used)))
+
+
+def unusual_arrival_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a port had far more or far fewer arrivals than in the four weeks before."""
+    return daily.unusual_days(inputs.fact(spark, data_dir), daily.delivered_days(inputs.arrivals(spark, data_dir)))
+
+
+def match_port_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each port of entry with the listed city it belongs to, and that city's population."""
+    return match_cities(inputs.ports(spark, data_dir), agg.cities(inputs.demographics(spark, data_dir)))

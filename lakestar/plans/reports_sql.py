@@ -1,6 +1,6 @@
 """DuckDB cross-check SQL for the report jobs of :mod:`lakestar.plans.reports`."""
 
-from lakestar.plans.shared_sql import with_prelude
+from lakestar.plans.shared_sql import sas_date, with_prelude
 
 ARRIVALS_BY_STATE = with_prelude("SELECT state_code, count(*) AS arrivals FROM fact GROUP BY state_code")
 
@@ -191,3 +191,43 @@ JOIN (
   GROUP BY c.port_code) s
 ON t.port_code IS NOT DISTINCT FROM s.port_code"""
 )
+
+ARRIVALS_DRILLDOWN = with_prelude(
+    """SELECT CASE WHEN level = '' THEN 'total' ELSE level END AS level,
+  country_code, state_code, port_code, year, month, arrivals
+FROM (SELECT concat_ws(',', CASE WHEN grouping(country_code) = 0 THEN 'country' END,
+          CASE WHEN grouping(state_code) = 0 THEN 'state' END, CASE WHEN grouping(port_code) = 0 THEN 'port' END,
+          CASE WHEN grouping(year) = 0 THEN 'month' END) AS level,
+        country_code, state_code, port_code, year, month, count(*) AS arrivals
+      FROM (SELECT *, CAST(year(arr_date) AS INTEGER) AS year, CAST(month(arr_date) AS INTEGER) AS month FROM fact)
+      GROUP BY CUBE (country_code, state_code, port_code, (year, month)))"""
+)
+
+# Each record as its latest delivery has it.
+LATEST_RECORDS = "SELECT DISTINCT ON (cicid) * FROM arrivals ORDER BY cicid, i94yr DESC, i94mon DESC"
+
+VISITORS_PRESENT_BY_DAY = f"""WITH stays AS (
+  SELECT coalesce(i94addr, 'unknown') AS state_code, {sas_date('arrdate')} AS a, {sas_date('depdate')} AS d
+  FROM ({LATEST_RECORDS})),
+moves AS (
+  SELECT state_code, a AS day, 1 AS i, 0 AS o, CASE WHEN d IS NULL THEN 1 ELSE 0 END AS u
+  FROM stays WHERE a IS NOT NULL AND (d IS NULL OR d >= a)
+  UNION ALL SELECT state_code, d, 0, 1, 0 FROM stays WHERE d >= a)
+SELECT state_code, day, CAST(sum(i) AS BIGINT) AS arrived, CAST(sum(o) AS BIGINT) AS departed,
+  CAST(sum(sum(i) - sum(o)) OVER (PARTITION BY state_code ORDER BY day) AS BIGINT) AS present,
+  CAST(sum(sum(u)) OVER (PARTITION BY state_code ORDER BY day) AS BIGINT) AS open_records
+FROM moves GROUP BY state_code, day"""
+
+UNUSUAL_ARRIVAL_DAYS = with_prelude(
+    """SELECT port_code, day, n AS arrivals, s / 28.0::DOUBLE AS expected,
+  CASE WHEN 28 * q > s * s THEN (28 * n - s) / sqrt((28 * q - s * s)::DOUBLE) END AS deviations
+FROM (SELECT port_code, day, n, count(*) OVER w AS days, CAST(sum(n) OVER w AS BIGINT) AS s, CAST(sum(n * n) OVER w AS BIGINT) AS q
+      FROM (SELECT p.port_code, c.day, count(f.arr_date) AS n
+            FROM (SELECT DISTINCT port_code FROM fact) p
+            CROSS JOIN (SELECT DISTINCT CAST(unnest(generate_series(make_date(y, m, 1), last_day(make_date(y, m, 1)), INTERVAL 1 DAY)) AS DATE) AS day
+                        FROM (SELECT DISTINCT CAST(i94yr AS BIGINT) AS y, CAST(i94mon AS BIGINT) AS m FROM arrivals)) c
+            LEFT JOIN fact f ON f.port_code IS NOT DISTINCT FROM p.port_code AND f.arr_date = c.day
+            GROUP BY p.port_code, c.day)
+      WINDOW w AS (PARTITION BY port_code ORDER BY day RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING))
+WHERE days = 28 AND s >= 28 AND (28 * n - s) * (28 * n - s) > 9 * (28 * q - s * s)"""
+)

@@ -81,5 +81,8 @@ def scan_demographics(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", False)
         .option("enforceSchema", True)
         .option("mode", "PERMISSIVE")
+        # Quoted fields may hold line breaks of any kind.
+        .option("multiLine", True)
+        .option("lineSep", "\n")
         .csv(path)
     )

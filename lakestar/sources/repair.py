@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from lakestar.functions.text import strip_field
 
-_LINE = r"^\s*([A-Za-z0-9.]+)[,\s'=]*(.*)$"
+# (?s): a line may hold other line separators, such as U+2028 or a carriage return.
+_LINE = r"(?s)^\s*([A-Za-z0-9.]+)[,\s'=]*(.*)$"
 _DIGITS = r"^[0-9]+$"
 
 
@@ -63,8 +64,8 @@ def repair_port_lines(lines: DataFrame) -> DataFrame:
     """
     rest = F.col("_rest")
     has_comma = rest.contains(",")
-    name = F.when(has_comma, F.regexp_extract(rest, r"^(.*),([^,]*)$", 1)).otherwise(rest)
-    state = F.when(has_comma, F.regexp_extract(rest, r"^(.*),([^,]*)$", 2))
+    name = F.when(has_comma, F.regexp_extract(rest, r"(?s)^(.*),([^,]*)$", 1)).otherwise(rest)
+    state = F.when(has_comma, F.regexp_extract(rest, r"(?s)^(.*),([^,]*)$", 2))
     return (
         _split_key(lines)
         .where(_text_key_ok())

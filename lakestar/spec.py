@@ -83,10 +83,11 @@ MISSING_TEXT = "unknown"
 
 @dataclass(frozen=True)
 class Column:
-    """One star column: Spark type, declared text width and warehouse name."""
+    """One star column: Spark type, meaning, declared text width and warehouse name."""
 
     name: str
     dtype: str
+    description: str
     width: int | None = None
     warehouse_name: str | None = None
 
@@ -124,14 +125,14 @@ STAR_TABLES: dict[str, TableSpec] = {
         TableSpec(
             "immigration_fact",
             (
-                Column("id", "int"),
-                Column("arr_date", "date"),
-                Column("country_code", "int"),
-                Column("state_code", "string", 10),
-                Column("port_code", "string", 10, "port"),
-                Column("mode_code", "int", None, "mode_of_arrival"),
-                Column("visa", "int"),
-                Column("visatype", "string", 5),
+                Column("id", "int", "Number of the arrival record"),
+                Column("arr_date", "date", "Day on which the traveller arrived"),
+                Column("country_code", "int", "Code of the country the traveller lives in"),
+                Column("state_code", "string", "State of the address given for the stay", 10),
+                Column("port_code", "string", "Port where the traveller entered", 10, "port"),
+                Column("mode_code", "int", "How the traveller came: by air, sea or land", None, "mode_of_arrival"),
+                Column("visa", "int", "Purpose of the visit: business, pleasure or study"),
+                Column("visatype", "string", "Visa class under which the traveller was admitted", 5),
             ),
             key="id",
             not_null=("mode_code", "visatype"),
@@ -139,71 +140,71 @@ STAR_TABLES: dict[str, TableSpec] = {
         TableSpec(
             "date_dim",
             (
-                Column("arr_date", "date"),
-                Column("dep_date", "date"),
-                Column("month", "int"),
-                Column("year_of_data", "int"),
+                Column("arr_date", "date", "Day on which the traveller arrived"),
+                Column("dep_date", "date", "Day on which the traveller left"),
+                Column("month", "int", "Month of the delivery that holds the record"),
+                Column("year_of_data", "int", "Year of the delivery that holds the record"),
             ),
         ),
         TableSpec(
             "immigrant_dim",
             (
-                Column("id", "int"),
-                Column("age", "int"),
-                Column("year_of_birth", "int"),
-                Column("gender", "string", 10),
+                Column("id", "int", "Number of the arrival record"),
+                Column("age", "int", "Age in years on arrival, -1 if missing"),
+                Column("year_of_birth", "int", "Year in which the traveller was born"),
+                Column("gender", "string", "Gender as recorded", 10),
             ),
             key="id",
         ),
         TableSpec(
             "mode_of_arrival_dim",
             (
-                Column("mode_code", "int", None, "code"),
-                Column("mode_name", "string", None, "mode"),
+                Column("mode_code", "int", "Code of a way to arrive", None, "code"),
+                Column("mode_name", "string", "What the code stands for", None, "mode"),
             ),
             key="mode_code",
         ),
         TableSpec(
             "port_dim",
             (
-                Column("port_code", "string", 20, "code"),
-                Column("port_name", "string", 50, "port"),
-                Column("state_code", "string", 32),
+                Column("port_code", "string", "Code of a port of entry", 20, "code"),
+                Column("port_name", "string", "Name of the port", 50, "port"),
+                Column("state_code", "string", "State in which the port lies, or a country abroad", 32),
             ),
             key="port_code",
         ),
         TableSpec(
             "visa_dim",
             (
-                Column("visa_code", "int"),
-                Column("visatype", "string", 15),
-                Column("category", "string", 20),
-                Column("description", "string", 128),
+                Column("visa_code", "int", "Purpose that the visa class belongs to"),
+                Column("visatype", "string", "Visa class", 15),
+                Column("category", "string", "Purpose in words", 20),
+                Column("description", "string", "Who gets a visa of this class", 128),
             ),
             key="visatype",
         ),
         TableSpec(
             "country_dim",
             (
-                Column("country_code", "int", None, "code"),
-                Column("country", "string", 128),
+                Column("country_code", "int", "Code of a country", None, "code"),
+                Column("country", "string", "Name of the country", 128),
             ),
             key="country_code",
         ),
         TableSpec(
             "demograph_dim",
             (
-                Column("city", "string", 50),
-                Column("state", "string", 128),
-                Column("state_code", "string", 20),
-                Column("median_age", "double"),
-                Column("male_population", "int"),
-                Column("female_population", "int"),
-                Column("total_population", "int"),
-                Column("number_of_veterans", "int"),
-                Column("race", "string", 32),
-                Column("average_household_size", "double"),
-                Column("count", "int"),
+                Column("city", "string", "Name of the city", 50),
+                Column("state", "string", "Name of the state", 128),
+                Column("state_code", "string", "Two-letter code of the state", 20),
+                Column("median_age", "double", "Age that half of the residents have not reached"),
+                Column("male_population", "int", "Male residents"),
+                Column("female_population", "int", "Female residents"),
+                Column("total_population", "int", "All residents"),
+                Column("number_of_veterans", "int", "Residents who served in the armed forces"),
+                Column("race", "string", "Group of residents that the row counts", 32),
+                Column("average_household_size", "double", "People per household"),
+                Column("count", "int", "Residents of the city in this group"),
             ),
         ),
     )

@@ -1,6 +1,6 @@
 """The jobs that have DuckDB cross-check SQL, paired with it."""
 
-from lakestar.plans import checks, checks_sql, reports, reports_sql, star, star_sql
+from lakestar.plans import checks, checks_sql, refresh, reports, reports_sql, star, star_sql
 
 ORACLE_CASES = {
     "arrivals_by_state": (reports.arrivals_by_state, reports_sql.ARRIVALS_BY_STATE),
@@ -25,6 +25,9 @@ ORACLE_CASES = {
     "overstays_by_visa": (reports.overstays_by_visa, reports_sql.OVERSTAYS_BY_VISA),
     "stay_length_by_visa_month": (reports.stay_length_by_visa_month, reports_sql.STAY_LENGTH_BY_VISA_MONTH),
     "port_traveller_states": (reports.port_traveller_states, reports_sql.PORT_TRAVELLER_STATES),
+    "arrivals_drilldown": (reports.arrivals_drilldown, reports_sql.ARRIVALS_DRILLDOWN),
+    "visitors_present_by_day": (reports.visitors_present_by_day, reports_sql.VISITORS_PRESENT_BY_DAY),
+    "unusual_arrival_days": (reports.unusual_arrival_days, reports_sql.UNUSUAL_ARRIVAL_DAYS),
     "scan_arrivals": (star.scan_arrivals, star_sql.SCAN_ARRIVALS),
     "fill_nulls": (star.fill_nulls, star_sql.FILL_NULLS),
     "derive_columns": (star.derive_columns, star_sql.DERIVE_COLUMNS),
@@ -67,4 +70,6 @@ ORACLE_CASES = {
     "orphan_codes": (checks.orphan_codes, checks_sql.ORPHAN_CODES),
     "late_arrivals_report": (checks.late_arrivals_report, checks_sql.LATE_ARRIVALS_REPORT),
     "repeat_deliveries_by_month": (checks.repeat_deliveries_by_month, checks_sql.REPEAT_DELIVERIES_BY_MONTH),
+    "data_dictionary": (checks.data_dictionary, checks_sql.DATA_DICTIONARY),
+    "repair_arrival_codes": (refresh.repair_arrival_codes, checks_sql.REPAIR_ARRIVAL_CODES),
 }

@@ -102,3 +102,13 @@ def test_every_data_line_is_accepted_or_rejected_once(spark):
         rejected = {r.line_no for r in repair.rejected_lines(**{source: df}).collect()}
         assert accepted.isdisjoint(rejected)
         assert accepted | rejected == set(range(2, len(lines) + 1))
+
+
+def test_line_separators_inside_a_line(spark):
+    """Only a line feed ends a line; other separators are part of the names."""
+    odd = _lines(spark, ["header", "582 , MEX\u2028ICO", "7, A\rB\x85"])
+    got = {r.line_no: r.country for r in repair.repair_country_lines(odd).collect()}
+    assert got == {2: "MEX\u2028ICO", 3: "A\rB\x85"}
+    ports = repair.repair_port_lines(_lines(spark, ["header", "AAA, AL\rPHA, X\u2028X'"])).first()
+    assert (ports.port_name, ports.state_code) == ("AL\rPHA", "X\u2028X")
+    assert repair.rejected_lines(countries=odd).isEmpty()
