@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 
 from lakestar.llm import (
     block_index,
+    centroids,
     decontamination,
     host_rules,
     line_dedup,
     near_duplicates,
     packing,
+    piece_encoding,
     quality_model,
     suffix_index,
     token_files,
@@ -95,6 +97,24 @@ def write_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return read.mapInArrow(digest, f"doc_id {kind}, start long, n_tokens long, ids_crc32 long")
 
 
+def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's ids under the SentencePiece model, and of the text that they decode to."""
+    model_file = tokenizer_file("piece_bpe_32k.model")
+    encoded = piece_encoding.encode_documents(documents(spark, data_dir), model_file)
+    return piece_encoding.decode_documents(encoded, model_file).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest of 16 centroids for each embedding of 64 components, after three rounds."""
+    vectors = centroids.whole_vectors(documents(spark, data_dir, "embeddings"), dimensions=64, scale=64)
+    return centroids.describe_clusters(*centroids.cluster_vectors(vectors, count=16, rounds=3))
+
+
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score; 0.3 is enough to be predicted good."""
     scores = quality_model.score_documents(documents(spark, data_dir), documents(spark, data_dir, "labels"))
