@@ -27,7 +27,7 @@ SPACE = "▁"
 # The rank of a pair that no piece joins.
 NONE = np.int32(2**31 - 1)
 # Bytes, about, that are encoded or decoded at once; a longer text is taken alone.
-PART = 2_000_000
+PART = 1_000_000
 
 # As the library does, each byte that is not valid UTF-8 becomes one U+FFFD.
 codecs.register_error("each_byte", lambda error: ("�", error.start + 1))

@@ -89,3 +89,20 @@ def unusual_days(fact: DataFrame, days: Column) -> DataFrame:
         (F.col("_sum").cast("double") / COMPARED_DAYS).alias("expected"),
         F.when(spread > 0, away.cast("double") / F.sqrt(spread.cast("double"))).alias("deviations"),
     )
+
+
+def earlier_arrivals(records: DataFrame, code: str, name: str) -> DataFrame:
+    """``code``, day and ``name``: arrivals with the same code in the 28 days before each day of arrival."""
+    days = records.where("arr_date IS NOT NULL").groupBy(code, F.col("arr_date").alias("day")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(code).orderBy(F.unix_date("day")).rangeBetween(-COMPARED_DAYS, -1)
+    return days.select(code, "day", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(name))
+
+
+def earlier_stays(records: DataFrame, code: str) -> DataFrame:
+    """``code``, day, and how many stays had ended before that day, with their average length."""
+    arrivals = records.where("arr_date IS NOT NULL").select(code, F.col("arr_date").alias("day"), F.lit(0).alias("n"), F.lit(0).alias("stay"))
+    ended = records.where("stay_days IS NOT NULL").select(code, F.date_add("arr_date", "stay_days"), F.lit(1), "stay_days")
+    days = arrivals.unionAll(ended).groupBy(code, "day").agg(F.sum("n").alias("n"), F.sum("stay").alias("stay"))
+    before = Window.partitionBy(code).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    stays = F.coalesce(F.sum("n").over(before), F.lit(0))
+    return days.select(code, "day", stays.alias("visa_stays"), F.try_divide(F.sum("stay").over(before), stays).alias("visa_avg_stay_days"))

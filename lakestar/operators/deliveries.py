@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakestar.functions import sas_to_date, to_int_code
+from lakestar.functions import is_missing, sas_to_date, to_int_code
 from lakestar.operators.joins import bounded_broadcast
 
 
@@ -118,3 +118,46 @@ def orphan_codes(
         ],
     ).where(F.col("code").isNotNull()).distinct()
     return used.join(bounded_broadcast(known), on=["kind", "code"], how="left_anti")
+
+
+COMPARED_COLUMNS = (
+    "i94cit", "i94res", "i94port", "i94mode", "i94addr", "i94bir", "i94visa", "visapost", "occup",
+    "entdepa", "entdepd", "entdepu", "matflag", "gender", "insnum", "airline", "visatype",
+)
+
+
+def compare_deliveries(arrivals: DataFrame) -> DataFrame:
+    """How far the values of each column shift from one delivery month to the next.
+
+    ``shift`` is half the summed difference between the shares of all values, missing ones (null or
+    NaN) included: 0 if both deliveries are alike, 1 if they have nothing in common.
+    """
+    delivery = F.struct("i94yr", "i94mon")
+    doubles = {f.name for f in arrivals.schema if f.dataType.typeName() == "double"}
+    each = [
+        F.struct(F.lit(c).alias("column_name"), F.when(~is_missing(c, c in doubles), F.col(c).cast("string")).alias("value"))
+        for c in COMPARED_COLUMNS
+    ]
+    counts = arrivals.select(delivery.alias("delivery"), F.inline(F.array(*each))).groupBy("delivery", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+
+    # One row for each delivery.
+    months = arrivals.groupBy(delivery.alias("delivery")).agg(F.count(F.lit(1)).alias("rows"))
+    following = F.lead("delivery").over(Window.orderBy("delivery"))
+    shares = counts.join(F.broadcast(months.withColumn("next", following)), "delivery").withColumn("share", F.col("n") / F.col("rows"))
+    # Each count is also the earlier one for the delivery that follows.
+    now = shares.select("delivery", "column_name", "value", F.col("share").alias("now"), F.lit(0.0).alias("before"))
+    before = shares.where("next IS NOT NULL").select(F.col("next").alias("delivery"), "column_name", "value", F.lit(0.0), "share")
+    pairs = now.unionAll(before).groupBy("delivery", "column_name", "value").agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
+    missing = F.col("value").isNull()
+    report = pairs.groupBy("delivery", "column_name").agg(
+        (F.sum(F.abs(F.col("now") - F.col("before"))) / 2).alias("shift"),
+        F.count_if(~missing & (F.col("before") == 0)).alias("new_values"),
+        F.count_if(~missing & (F.col("now") == 0)).alias("gone_values"),
+        F.sum(F.when(missing, F.col("now")).otherwise(0.0)).alias("missing_share"),
+        F.sum(F.when(missing, F.col("before")).otherwise(0.0)).alias("missing_share_before"),
+        F.sum("before").alias("_before"),
+    )
+    return report.where("_before > 0").select(
+        to_int_code("delivery.i94yr").alias("year_of_data"), to_int_code("delivery.i94mon").alias("month"),
+        "column_name", "shift", "new_values", "gone_values", "missing_share", "missing_share_before",
+    )

@@ -67,3 +67,8 @@ def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
             **{(name,): df for name, df in inputs.star(spark, data_dir).items() if name not in dictionary.ARRIVAL_TABLES},
         }
     )
+
+
+def compare_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each delivery departs from the one before, per column."""
+    return deliveries.compare_deliveries(inputs.arrivals(spark, data_dir))

@@ -2,6 +2,7 @@
 :mod:`lakestar.plans.checks` and for extract_star."""
 
 from lakestar.plans.shared_sql import int_code, sas_date, with_prelude
+from lakestar.operators.deliveries import COMPARED_COLUMNS
 from lakestar.spec import ARRIVALS_SCHEMA, STAR_TABLES
 
 # Where each star table's rows come from, in the shared SQL.
@@ -196,3 +197,16 @@ JOIN (SELECT port_code AS old, {_repaired('port_code', 'ports')} AS new FROM (SE
 JOIN (SELECT visatype AS old, {_repaired('visatype', 'visas')} AS new FROM (SELECT DISTINCT visatype FROM fact) f) v
   ON fact.visatype IS NOT DISTINCT FROM v.old"""
 )
+
+_VALUES = ", ".join(f"{{'c': '{c}', 'v': nullif(CAST({c} AS VARCHAR), 'nan')}}" for c in COMPARED_COLUMNS)
+
+COMPARE_DELIVERIES = f"""WITH each AS (SELECT i94yr, i94mon, unnest([{_VALUES}]) AS x FROM arrivals),
+months AS (SELECT i94yr, i94mon, count(*) AS n, row_number() OVER (ORDER BY i94yr, i94mon) AS k FROM arrivals GROUP BY 1, 2),
+shares AS (SELECT k, x.c AS c, x.v AS v, count(*) / any_value(n)::DOUBLE AS s FROM each JOIN months USING (i94yr, i94mon) GROUP BY 1, 2, 3),
+pairs AS (
+  SELECT coalesce(a.k, b.k + 1) AS k, coalesce(a.c, b.c) AS c, coalesce(a.v, b.v) AS v, coalesce(a.s, 0) AS now, coalesce(b.s, 0) AS old
+  FROM shares a FULL JOIN shares b ON a.k = b.k + 1 AND a.c = b.c AND a.v IS NOT DISTINCT FROM b.v)
+SELECT CAST(i94yr AS INTEGER) AS year_of_data, CAST(i94mon AS INTEGER) AS month, c AS column_name, sum(abs(now - old)) / 2 AS shift,
+  count(*) FILTER (WHERE v IS NOT NULL AND old = 0) AS new_values, count(*) FILTER (WHERE v IS NOT NULL AND now = 0) AS gone_values,
+  coalesce(sum(now) FILTER (WHERE v IS NULL), 0) AS missing_share, coalesce(sum(old) FILTER (WHERE v IS NULL), 0) AS missing_share_before
+FROM pairs JOIN months USING (k) WHERE k > 1 GROUP BY 1, 2, 3"""

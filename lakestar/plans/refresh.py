@@ -6,13 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestar.functions import to_int_code
-from lakestar.operators import code_repair, quality
+from lakestar.functions import sas_to_date, to_int_code
+from lakestar.operators import code_repair, disclosure, quality
 from lakestar.operators import star as star_ops
+from lakestar.operators.aggregates import age_band
 from lakestar.operators.prepare import typed_arrivals
 from lakestar.plans import inputs
-from lakestar.workspace import new_run_dir
-from lakestar.spec import ARRIVALS_COLUMNS
+from lakestar.spec import ARRIVALS_COLUMNS, MISSING_TEXT
+from lakestar.workspace import checkpoint_root, new_run_dir
 
 PARTITIONS = ("year_of_data", "month")
 
@@ -137,3 +138,31 @@ def repair_arrival_codes(spark: SparkSession, data_dir: str, out_dir: str | None
     }
     code_repair.find_repairs(fact, valid).write.mode("overwrite").parquet(out_dir)
     return code_repair.apply_repairs(fact, spark.read.parquet(out_dir), list(valid))
+
+
+def publish_open_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 10) -> DataFrame:
+    """Records per group of traveller traits, coarsened until no group has fewer than ``k``.
+
+    ``out_dir`` receives the published groups (``counts``) and how many records each level has and
+    how many are withheld (``report``, with a null level).
+    """
+    out_dir = out_dir or new_run_dir(spark, "publish_open_counts")
+    used = ("cicid", "i94yr", "i94mon", "arrdate", "i94res", "i94addr", "i94bir", "gender")
+    records = latest_per_record(inputs.arrivals(spark, data_dir).select(*used))
+    date = sas_to_date("arrdate")
+    groups = records.groupBy(
+        F.year(date).alias("year"),
+        F.month(date).alias("month"),
+        to_int_code("i94res").alias("country_code"),
+        F.coalesce("i94addr", F.lit(MISSING_TEXT)).alias("state_code"),
+        age_band(F.col("i94bir")).alias("age_band"),
+        F.coalesce("gender", F.lit(MISSING_TEXT)).alias("gender"),
+    ).agg(F.count(F.lit(1)).alias("records"))
+    checkpoint_root(spark)
+    published, withheld = disclosure.open_counts(groups.checkpoint(), k)
+    published.write.mode("overwrite").parquet(f"{out_dir}/counts")
+    counts = spark.read.parquet(f"{out_dir}/counts")
+    rest = withheld.select(F.lit(None).cast("int").alias("level"), "records")
+    report = counts.select("level", "records").unionAll(rest).groupBy("level").agg(F.sum("records").alias("records"))
+    report.write.mode("overwrite").parquet(f"{out_dir}/report")
+    return counts

@@ -231,3 +231,13 @@ FROM (SELECT port_code, day, n, count(*) OVER w AS days, CAST(sum(n) OVER w AS B
       WINDOW w AS (PARTITION BY port_code ORDER BY day RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING))
 WHERE days = 28 AND s >= 28 AND (28 * n - s) * (28 * n - s) > 9 * (28 * q - s * s)"""
 )
+
+BUILD_TRAINING_TABLE = f"""WITH r AS (
+  SELECT cicid, i94port, i94res, visatype, {sas_date('arrdate')} AS a, {sas_date('depdate')} AS d FROM ({LATEST_RECORDS}))
+SELECT cicid, a AS arr_date,
+  (SELECT count(*) FROM r o WHERE o.i94port = r.i94port AND o.a BETWEEN r.a - 28 AND r.a - 1) AS port_arrivals_28d,
+  (SELECT count(*) FROM r o WHERE o.i94res = r.i94res AND o.a BETWEEN r.a - 28 AND r.a - 1) AS country_arrivals_28d,
+  (SELECT count(*) FROM r o WHERE o.visatype = r.visatype AND o.d < r.a AND o.d >= o.a) AS visa_stays,
+  (SELECT avg(o.d - o.a) FROM r o WHERE o.visatype = r.visatype AND o.d < r.a AND o.d >= o.a) AS visa_avg_stay_days,
+  CASE WHEN d >= a THEN CAST(d - a AS INTEGER) END AS stay_days
+FROM r"""

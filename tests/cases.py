@@ -1,6 +1,6 @@
 """The jobs that have DuckDB cross-check SQL, paired with it."""
 
-from lakestar.plans import checks, checks_sql, refresh, reports, reports_sql, star, star_sql
+from lakestar.plans import checks, checks_sql, refresh, reports, reports_sql, star, star_sql, stays
 
 ORACLE_CASES = {
     "arrivals_by_state": (reports.arrivals_by_state, reports_sql.ARRIVALS_BY_STATE),
@@ -72,4 +72,6 @@ ORACLE_CASES = {
     "repeat_deliveries_by_month": (checks.repeat_deliveries_by_month, checks_sql.REPEAT_DELIVERIES_BY_MONTH),
     "data_dictionary": (checks.data_dictionary, checks_sql.DATA_DICTIONARY),
     "repair_arrival_codes": (refresh.repair_arrival_codes, checks_sql.REPAIR_ARRIVAL_CODES),
+    "compare_deliveries": (checks.compare_deliveries, checks_sql.COMPARE_DELIVERIES),
+    "build_training_table": (stays.build_training_table, reports_sql.BUILD_TRAINING_TABLE),
 }

@@ -2,13 +2,14 @@
 
 import datetime as dt
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
-from lakestar.operators import code_repair, daily, stay_model
+from lakestar.operators import code_repair, daily, disclosure, forecast, stay_model
 from lakestar.operators.aggregates import cities
 from lakestar.operators.place_names import match_cities
-from lakestar.plans import inputs, stays
+from lakestar.plans import inputs, refresh, stays
 
 
 def _parts(name):
@@ -101,3 +102,47 @@ def test_nothing_to_learn_from(spark, data_root, scratch):
     one.write.parquet(f"{scratch}/data/arrivals.parquet")
     got = stays.predict_stay_length(spark, f"{scratch}/data", f"{scratch}/out")
     assert {tuple(r) for r in got.select("learned_from", "expected_stay_days").distinct().collect()} == {(False, 0.0)}
+
+
+def test_open_counts_merge_small_groups(spark):
+    """Made-up travellers of one month: a large group, two that are enough together, and one left over."""
+    groups = [(2016, 1, 5, "CA", "0-17", "F", 12), (2016, 1, 5, "CA", "75+", "F", 6), (2016, 1, 5, "CA", "75+", "M", 5), (2016, 1, None, "NY", "75+", "M", 9)]
+    frame = spark.createDataFrame(groups, "year int, month int, country_code int, state_code string, age_band string, gender string, records long")
+    published, withheld = disclosure.open_counts(frame, 10)
+    assert {tuple(r) for r in published.collect()} == {(0, *groups[0]), (1, 2016, 1, 5, "CA", None, None, 11)}
+    assert [r.records for r in withheld.collect()] == [9]
+
+
+def test_published_and_withheld_are_all_records(spark, data_root, scratch):
+    data = f"{data_root}/odd"
+    counts = refresh.publish_open_counts(spark, data, scratch).collect()
+    report = {r.level: r.records for r in spark.read.parquet(f"{scratch}/report").collect()}
+    assert min(r.records for r in counts) >= 10
+    assert sum(report.values()) == inputs.arrivals(spark, data).select("cicid").distinct().count()
+    per_level = Counter()
+    for r in counts:
+        per_level[r.level] += r.records
+    assert per_level == {level: n for level, n in report.items() if level is not None}
+
+
+def test_forecast_follows_level_and_weekday(spark):
+    """A made-up port with 8 arrivals on Mondays, 4 on Tuesdays and none on other days; another that fell silent."""
+    first = dt.date(2016, 2, 1)
+    days = [first - dt.timedelta(i + 1) for i in range(28)]
+    rows = [("A", d) for d in days for _ in range({0: 8, 1: 4}.get(d.weekday(), 0))] + [("B", dt.date(2015, 5, 1))]
+    pattern = forecast.learn_pattern(spark.createDataFrame(rows, "port_code string, arr_date date"), first)
+    got = {(r.port_code, r.day): r.expected_arrivals for r in forecast.forecast_month(pattern, first).collect()}
+    assert len(got) == 2 * 29
+    assert got["A", first] == 8 and got["A", dt.date(2016, 2, 9)] == 4 and got["A", dt.date(2016, 2, 29)] == 8
+    assert sum(v for (port, _), v in got.items() if port == "B") == 0
+
+
+def test_forecast_beats_the_week_before(spark, data_root, scratch):
+    got = stays.forecast_arrivals(spark, f"{data_root}/sf0.01", scratch)
+    errors = spark.read.parquet(f"{scratch}/errors").first()
+    assert errors.mean_squared_error <= 1.05 * errors.repeating_last_week
+    latest = inputs.arrivals(spark, f"{data_root}/sf0.01").where("i94mon = 12")
+    known = latest.where("arrdate >= 20789").count()  # from the first of December on
+    # Ports without any earlier arrival are not forecast.
+    assert 0.99 * known <= got.agg(F.sum("arrivals")).first()[0] <= known
+    assert got.where("expected_arrivals IS NULL OR isnan(expected_arrivals) OR expected_arrivals < 0").isEmpty()
