@@ -16,18 +16,16 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
+from lakestar.llm.text import in_stretches
 from lakestar.llm.tokens import take_runs
 
 SPACE = "▁"
 # The rank of a pair that no piece joins.
 NONE = np.int32(2**31 - 1)
-# Bytes, about, that are encoded or decoded at once; a longer text is taken alone.
-PART = 1_000_000
 
 # As the library does, each byte that is not valid UTF-8 becomes one U+FFFD.
 codecs.register_error("each_byte", lambda error: ("�", error.start + 1))
@@ -199,24 +197,15 @@ def piece_model(path: str) -> PieceModel:
     return PieceModel(path)
 
 
-def _parts(batch: pa.RecordBatch, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The batch in stretches of about PART in size."""
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // PART, prepend=0))
-    for a, b in zip([0, *cuts], [*cuts, len(batch)]):
-        if a < b:
-            yield batch.slice(a, b - a)
-
-
 def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col`` and the ids (``ids``) of every text; other columns are left out."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = piece_model(model_file)
-        for batch in batches:
-            for part in _parts(batch, pc.binary_length(batch.column(1)).fill_null(0).to_numpy()):
-                ids, counts = model.encode(part.column(1).to_pylist())
-                offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(offsets, ids)], [id_col, "ids"])
+        for part in in_stretches(batches, text_col):
+            ids, counts = model.encode(part.column(1).to_pylist())
+            offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(offsets, ids)], [id_col, "ids"])
 
     schema = T.StructType([docs.schema[id_col], T.StructField("ids", T.ArrayType(T.IntegerType()))])
     return docs.select(id_col, text_col).mapInArrow(encode, schema)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from lakestar.llm.labels import MAX_LABELLED, training_labels
 from lakestar.llm.tables import save
+from lakestar.llm.text import in_stretches
 
 TERMS, WIDTH, MARKS, REACH = 4096, 32, 2, 2
 # Words of up to this many bytes are terms as they are; longer ones are known by their shape.
@@ -63,7 +64,7 @@ def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(TERMS * WIDTH, np.int64)
     seen = np.zeros(TERMS, np.int64)
     apart = np.full(REACH, -1)
-    for batch in batches:
+    for batch in in_stretches(batches):
         parts = [x for t in batch.column("text").to_pylist() for x in (term_numbers(t), apart)]
         terms = np.concatenate(parts) if parts else apart
         seen += np.bincount(terms[terms >= 0], minlength=TERMS)

@@ -25,27 +25,47 @@ from lakestar.llm.text import mix
 CROWD = 20_000
 # Surroundings that are compared at once, and those of the last key besides.
 TOGETHER = 1000
+# Windows that are compared at once.
+WINDOWS = 200_000
 BASE = 0x9E3779B97F4A7C15
 
 
+# Steps of the hashes that a worker keeps; those of a longer sequence are forgotten after it.
+KEPT_STEPS = 1 << 20
+
+
+def _steps(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of BASE, and their inverses."""
+    both = []
+    for base in (BASE, pow(BASE, -1, 1 << 64)):
+        steps = np.full(count, base, np.uint64)
+        steps[0] = 1
+        both.append(np.cumprod(steps))
+    return both[0], both[1]
+
+
 class Prints:
-    """Hashes of any stretches of a sequence, each in constant time."""
-
-    powers = np.ones(1, np.uint64)
-    inverses = np.ones(1, np.uint64)
-
-    def __init__(self, items: np.ndarray):
-        if len(self.powers) <= len(items):
-            size = 2 * len(items) + 2
-            for name, base in (("powers", BASE), ("inverses", pow(BASE, -1, 1 << 64))):
-                steps = np.full(size, base, np.uint64)
-                steps[0] = 1
-                setattr(Prints, name, np.cumprod(steps))
+    """Hashes of any stretches of a sequence, each in constant time.
+
+    Sequences laid end to end count their items from 0 each, in ``places``, if no stretch crosses their ends.
+    """
+
+    kept = _steps(1)
+
+    def __init__(self, items: np.ndarray, places: np.ndarray | None = None):
+        count = len(items) if places is None else int(places.max(initial=0)) + 1
+        steps = self.kept
+        if len(steps[0]) <= count:
+            steps = _steps(min(2 * count, KEPT_STEPS) if count < KEPT_STEPS else count + 1)
+            if count < KEPT_STEPS:
+                Prints.kept = steps
+        self.places, (powers, self.inverses) = places, steps
         self.sums = np.zeros(len(items) + 1, np.uint64)
-        np.cumsum(items * self.powers[: len(items)], out=self.sums[1:])
+        np.cumsum(items * (powers[: len(items)] if places is None else powers[places]), out=self.sums[1:])
 
     def of(self, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self.sums[ends] - self.sums[begins]) * self.inverses[begins])
+        first = begins if self.places is None else self.places[begins]
+        return mix((self.sums[ends] - self.sums[begins]) * self.inverses[first])
 
 
 def anchor_rows(
@@ -70,33 +90,45 @@ def _flagged(table: pa.Table, spread: Callable[[np.ndarray], np.ndarray], window
     first, anchor = (table.column(c).to_numpy().astype(np.int64) for c in ("first", "anchor"))
     items = [spread(x) for x in table.column("items").to_pylist()]
     sizes = np.fromiter(map(len, items), np.int64, len(items))
-    counts = np.maximum(np.minimum(anchor - first, sizes - window) + 1, 0)
-    row = np.repeat(np.arange(len(items)), counts)
-    step = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-    starts = first[row] + step
-    if not len(row):
-        return pa.RecordBatch.from_arrays([ids.slice(0, 0), starts, starts, starts], RUN)
-    at = (np.cumsum(sizes) - sizes)[row] + step
-    # Copies of a window lie equally far before their anchor.
-    hashes = mix(Prints(np.concatenate(items)).of(at, at + window) + (anchor[row] - starts).astype(np.uint64))
-    order = np.argsort(hashes, kind="stable")
-    heads = np.flatnonzero(np.diff(hashes[order], prepend=hashes[order[0]] ^ np.uint64(1)) != 0)
-    members = np.diff(np.append(heads, len(order)))
-    if smaller_only:
-        rank = np.unique(np.array(ids.to_pylist()), return_inverse=True)[1][row[order]]
-        hit = rank > np.repeat(np.minimum.reduceat(rank, heads), members)
-    else:
-        many = table.column("many").to_numpy()[row[order]]
-        hit = np.repeat((members > 1) | np.logical_or.reduceat(many, heads), members)
-    hits = np.sort(order[hit])
-    if not len(hits):
-        return pa.RecordBatch.from_arrays([ids.slice(0, 0), hits, hits, hits], RUN)
-    new = np.diff(hits, prepend=-2) != 1
-    new[1:] |= row[hits[1:]] != row[hits[:-1]]
+    offsets = np.cumsum(sizes) - sizes
+    last = np.minimum(anchor, first + sizes - window)
+    if not len(items) or (last < first).all():
+        return pa.RecordBatch.from_arrays([ids.slice(0, 0), *[pa.array([], pa.int64())] * 3], RUN)
+    prints = Prints(np.concatenate(items), np.arange(sizes.sum()) - np.repeat(offsets, sizes))
+    del items
+    many = table.column("many").to_numpy()
+    rank = np.unique(np.array(ids.to_pylist()), return_inverse=True)[1] if smaller_only else None
+
+    # Copies of a window lie equally far before their anchor, so distances are taken a few at a time.
+    hits = []
+    distances = int((anchor - first).max()) + 1
+    stride = max(1, WINDOWS // len(first))
+    for near in range(0, distances, stride):
+        begin, end = np.maximum(first, anchor - near - stride + 1), np.minimum(last, anchor - near)
+        counts = np.maximum(end - begin + 1, 0)
+        row = np.repeat(np.arange(len(first)), counts)
+        if not len(row):
+            continue
+        starts = begin[row] + np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+        at = offsets[row] + starts - first[row]
+        hashes = mix(prints.of(at, at + window) + (anchor[row] - starts).astype(np.uint64))
+        order = np.argsort(hashes, kind="stable")
+        heads = np.flatnonzero(np.diff(hashes[order], prepend=hashes[order[0]] ^ np.uint64(1)) != 0)
+        members = np.diff(np.append(heads, len(order)))
+        if smaller_only:
+            ranks = rank[row[order]]
+            hit = ranks > np.repeat(np.minimum.reduceat(ranks, heads), members)
+        else:
+            hit = np.repeat((members > 1) | np.logical_or.reduceat(many[row[order]], heads), members)
+        hits.append((row[order[hit]], starts[order[hit]]))
+    row, starts = (np.concatenate(x) for x in zip(*hits))
+    order = np.lexsort((starts, row))
+    row, starts = row[order], starts[order]
+    new = (np.diff(starts, prepend=-2) != 1) | (np.diff(row, prepend=-1) != 0)
     heads = np.flatnonzero(new)
-    tails = np.append(heads[1:], len(hits)) - 1
-    held = row[hits[heads]]
-    return pa.RecordBatch.from_arrays([ids.take(pa.array(held)), anchor[held], starts[hits[heads]], starts[hits[tails]] + window], RUN)
+    tails = np.append(heads[1:], len(row)) - 1 if len(row) else heads
+    held = row[heads]
+    return pa.RecordBatch.from_arrays([ids.take(pa.array(held)), anchor[held], starts[heads], starts[tails] + window], RUN)
 
 
 # An anchor's place, and in the last bit whether its surroundings are found more than once.

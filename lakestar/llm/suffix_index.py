@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from lakestar.llm.repeats import Prints, anchor_rows, repeated_windows, with_repeats
 from lakestar.llm.tables import save, small
+from lakestar.llm.text import in_stretches
 
 MATCH = 200
 PREFIX = 64
@@ -74,17 +75,13 @@ def suffix_array(docs: DataFrame) -> DataFrame:
     """(id, key, around, anchor, before, after) of the suffixes of ``docs`` (id, text)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column("text").to_pylist()
-            sizes = np.cumsum([len(t or "") for t in texts])
-            cuts = np.flatnonzero(np.diff(sizes // PIECE)) + 1
-            for a, b in zip([0, *cuts], [*cuts, len(texts)]):
-                number, key, around, *places = suffix_rows(texts[a:b])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(pa.array(number + a)), pa.array(key.view(np.int64)), pa.array(around.view(np.int64)),
-                     *[pa.array(p.astype(np.int32)) for p in places]],
-                    ["id", "key", "around", "anchor", "before", "after"],
-                )
+        for part in in_stretches(batches, size=PIECE):
+            number, key, around, *places = suffix_rows(part.column("text").to_pylist())
+            yield pa.RecordBatch.from_arrays(
+                [part.column("id").take(pa.array(number)), pa.array(key.view(np.int64)), pa.array(around.view(np.int64)),
+                 *[pa.array(p.astype(np.int32)) for p in places]],
+                ["id", "key", "around", "anchor", "before", "after"],
+            )
 
     kind = docs.schema["id"].dataType.simpleString()
     return docs.mapInArrow(run, f"id {kind}, key long, around long, anchor int, before int, after int")

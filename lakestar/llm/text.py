@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -57,3 +60,13 @@ def covered(starts: np.ndarray, length: int, size: int) -> np.ndarray:
     np.add.at(steps, starts, 1)
     np.add.at(steps, np.minimum(np.asarray(starts) + length, size), -1)
     return np.cumsum(steps[:size]) > 0
+
+
+def in_stretches(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The batches in stretches whose texts have about ``size`` bytes; a longer text is taken alone."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy().astype(np.int64))
+        cuts = np.flatnonzero(np.diff(ends // size, prepend=0))
+        for a, b in zip([0, *cuts], [*cuts, len(batch)]):
+            if a < b:
+                yield batch.slice(a, b - a)
