@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from lakestar.llm.repeats import Prints, anchor_rows, repeated_windows, with_repeats
 from lakestar.llm.tables import save, small
-from lakestar.llm.text import hash_words, words
+from lakestar.llm.text import hash_words, in_stretches, words
 
 WINDOW = 50
 BLOCK = 25
-# Size of the bitmap, whatever the number of blocks.  A full bitmap lets more runs through to the join.
-BITMAP_BITS = 28
+# Bits of the bitmap for each block, about; two of them are set.  At most 2 ** MOST_BITS bits (128 MB) are
+# copied to the executors; a fuller bitmap lets more runs through to the join, with the same result.
+BITS_EACH, MOST_BITS = 32, 30
 
 
 def text_words(text: str | None) -> np.ndarray:
@@ -32,38 +33,43 @@ def spread_words(raw: bytes) -> np.ndarray:
     return np.frombuffer(raw, np.uint64)
 
 
-def _bits(keys: np.ndarray) -> np.ndarray:
-    return (keys >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
+def _bits(keys: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The two places of each hash in a bitmap of 2 ** size bits."""
+    return (keys >> np.uint64(64 - size)).astype(np.int64), ((keys >> np.uint64(4)) & np.uint64((1 << size) - 1)).astype(np.int64)
 
 
-def block_bitmap(docs: DataFrame) -> np.ndarray:
-    """A bit for each hash that some block may have."""
+def block_bitmap(docs: DataFrame) -> tuple[np.ndarray, int]:
+    """A bitmap with two bits for the hash of each block, and its size as a power of two."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.empty(0, np.int64)]
-            for text in batch.column("text").to_pylist():
+        for part in in_stretches(batches):
+            found = [np.empty(0, np.uint64)]
+            for text in part.column("text").to_pylist():
                 items = text_words(text)
                 if len(items) >= WINDOW:
                     starts = np.arange(0, len(items) - BLOCK + 1, BLOCK)
-                    found.append(_bits(Prints(items).of(starts, starts + BLOCK)))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found) + 1)], ["bit"])
+                    found.append(Prints(items).of(starts, starts + BLOCK))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], ["key"])
 
-    bits = docs.select("text").mapInArrow(run, "bit long").distinct()
+    blocks = save(docs.select("text").mapInArrow(run, "key long"), "blocks")
+    size = min(MOST_BITS, max(15, (blocks.count() * BITS_EACH // 2).bit_length()))
+    places = (F.shiftrightunsigned("key", 64 - size), F.shiftrightunsigned("key", 4).bitwiseAND(F.lit((1 << size) - 1)))
+    bits = blocks.select(F.explode(F.array(*[place + 1 for place in places])).alias("bit"))
     parts = bits.groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
-    bitmap = np.zeros((1 << BITMAP_BITS) // 8, np.uint8)
-    for row in parts.toLocalIterator():  # 2 ** BITMAP_BITS bits in all
+    bitmap = np.zeros((1 << size) // 8, np.uint8)
+    for row in parts.toLocalIterator():  # 2 ** MOST_BITS bits at most
         part = np.frombuffer(row.bits, np.uint8)
         bitmap[(row.part - 1) * len(part) : row.part * len(part)] = part
-    return bitmap
+    return bitmap, size
 
 
 def matching_runs(docs: DataFrame) -> DataFrame:
     """(id, key, around, anchor, before, after) of all blocks, and of all runs that may equal one."""
-    shared = docs.sparkSession.sparkContext.broadcast(block_bitmap(docs))
+    bitmap, size = block_bitmap(docs)
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_stretches(batches):
             parts = []
             for i, text in enumerate(batch.column("text").to_pylist()):
                 items = text_words(text)
@@ -71,8 +77,8 @@ def matching_runs(docs: DataFrame) -> DataFrame:
                     continue
                 prints = Prints(items)
                 starts = np.arange(len(items) - BLOCK + 1)
-                bits = _bits(prints.of(starts, starts + BLOCK))
-                starts = starts[(shared.value[bits >> 3] >> (bits & 7).astype(np.uint8)) & 1 > 0]
+                for bits in _bits(prints.of(starts, starts + BLOCK), size):
+                    starts = starts[(shared.value[bits[starts] >> 3] >> (bits[starts] & 7).astype(np.uint8)) & 1 > 0]
                 key, around, *places = anchor_rows(prints, starts, BLOCK, WINDOW, 0, len(items))
                 parts.append((np.full(len(starts), i), key.view(np.int64), around.view(np.int64), *places))
             number, key, around, *places = map(np.concatenate, zip(*parts)) if parts else [np.empty(0, np.int64)] * 6

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import corpus_pipeline
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lakestar.llm import (
@@ -209,3 +210,34 @@ def test_empty_tables(spark, docs):
     assert near_duplicates.link_documents(none).isEmpty() and suffix_index.remove_repeats(none).isEmpty()
     assert block_index.remove_passages(none).isEmpty() and line_dedup.dedupe_lines(none).isEmpty()
     assert host_rules.rate_documents(none).isEmpty() and packing.pack_documents(none, tokenizer("word_bpe_49k.json")).isEmpty()
+
+
+def test_hot_keys_in_small_parts(spark, docs, monkeypatch):
+    """The same spans are found however few windows are compared at once, and the kept hash tables stay small."""
+    whole = {r.doc_id: r.spans for r in suffix_index.remove_repeats(docs).collect()}
+    table = pa.table(
+        {
+            "id": list(range(500)),
+            "key": [1] * 500,
+            "many": [False] * 500,
+            "anchor": [136] * 500,
+            "first": [0] * 500,
+            "items": [bytes(i * j % 251 for j in range(136)) + b"x" * (64 + i % 90) + bytes([i % 7]) * 46 for i in range(500)],
+        }
+    )
+    found = []
+    for windows in (200_000, 700):
+        monkeypatch.setattr(repeats, "WINDOWS", windows)
+        found.append(repeats._flagged(table, suffix_index.spread_bytes, 200, False).to_pylist())
+    assert found[0] == found[1] and found[0]
+    assert {r.doc_id: r.spans for r in suffix_index.remove_repeats(docs).collect()} == whole
+    repeats.Prints(np.ones(3 << 20, np.uint64))
+    assert len(repeats.Prints.kept[0]) <= repeats.KEPT_STEPS
+
+
+def test_size_of_the_bitmap_changes_nothing(docs, monkeypatch):
+    spans = []
+    for bits in (0, 1 << 14):
+        monkeypatch.setattr(block_index, "BITS_EACH", bits)
+        spans.append({r.doc_id: r.spans for r in block_index.remove_passages(docs).collect()})
+    assert spans[0] == spans[1] and any(spans[0].values())
