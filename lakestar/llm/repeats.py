@@ -150,7 +150,11 @@ def _compare_by_key(
                 items, tried = pack(batch.column("text")[i].as_py()), batch.column("tried")[i].values.to_numpy()
                 anchors = tried >> 1
                 first = np.maximum(anchors - (window - length), 0)
-                parts = [items[a:b].tobytes() for a, b in zip(first, anchors + window)]
+                parts = []
+                for a, b, c in zip(first, anchors, anchors + window):
+                    part = items[a:c].copy()
+                    part[b - a : b - a + length] = 0  # the same for all of a key, so it need not be moved
+                    parts.append(part.tobytes())
                 keys = Prints(spread(items.tobytes())).of(anchors, anchors + length).view(np.int64)
                 ids = pa.array([batch.column("id")[i].as_py()] * len(parts), batch.schema.field("id").type)
                 arrays = [ids, keys, pa.array(tried & 1 > 0), anchors, first.astype(np.int32), pa.array(parts, pa.binary())]
