@@ -135,8 +135,7 @@ def count_ids(tokens: DataFrame, symbols: int) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(symbols, np.int64)
         for batch in batches:
-            for data in batch.column("ids"):
-                total += np.bincount(np.frombuffer(data.as_buffer(), _width(symbols)), minlength=symbols)
+            total += np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), _width(symbols)), minlength=symbols)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["symbol", "n"])
 
@@ -192,10 +191,11 @@ def write_token_files(
                 number, start = number + 1, start + int(block.column("n").to_numpy().sum())
 
     kind = tokens.schema["id"].dataType.simpleString()
-    coded = tokens.mapInArrow(compress, f"id {kind}, n long, bits binary, checkpoints array<long>")
-    ordered = coded.repartitionByRange("id").sortWithinPartitions("id", "bits")
+    # Sorted before they are compressed: sorting reads its input twice.
+    ordered = tokens.repartitionByRange("id").sortWithinPartitions("id", "ids")
+    coded = ordered.mapInArrow(compress, f"id {kind}, n long, bits binary, checkpoints array<long>")
     schema = f"part long, block long, start long, ids array<{kind}>, counts array<long>, checkpoints array<long>, bits binary"
-    ordered.mapInArrow(gather, schema).write.parquet(f"{path}/blocks")
+    coded.mapInArrow(gather, schema).write.parquet(f"{path}/blocks")
     blocks = spark.read.parquet(f"{path}/blocks")
     totals = blocks.groupBy("part").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
     before = F.sum("n").over(Window.orderBy("part")) - F.col("n")  # one row for each part
