@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestar.llm import decontamination, line_dedup, near_duplicates, packing, quality_model
@@ -32,29 +32,63 @@ def _without_repeated_rows(docs: DataFrame) -> DataFrame:
     return docs.join(ids, "doc_id", "left_anti").select(docs.columns).unionAll(repeated.select(docs.columns))
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """doc_id, text and all other columns as one, so that no operator meets a name of its own."""
+    return docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]).alias("others"))
+
+
+def _unpacked(packed: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs`` again, with some of them ``changed``."""
+    known = {c: F.col(c) if c in ("doc_id", "text") else F.col(f"others.`{c}`") for c in docs.columns}
+    return packed.select(*[changed.get(c, column).alias(c) for c, column in known.items()])
+
+
 def reject_poor_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The documents that the quality classifier does not reject.
+
+    Null and empty texts are scored like any other text.  Documents without an id stay, rows that repeat an id
+    share its fate, and with too few labels all documents get the same score.
+    """
     scores = quality_model.score_documents(docs, documents(spark, data_dir, "labels"))
     return _without(docs, scores.where(F.col("score") < MIN_QUALITY))
 
 
 def drop_frequent_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """All documents, without the lines that many of them share; ``n_chars`` follows the text.
+
+    A document may be left with an empty text.  Null texts and documents without an id stay as they are.
+    """
+    found = line_dedup.dedupe_lines(_packed(docs))
     text = line_dedup.without_dropped(F.col("text"), F.col("bitmap"))
-    changed = line_dedup.dedupe_lines(docs).withColumn("text", text)
-    n_chars = F.when(F.col("bitmap").isNull(), F.col("n_chars")).otherwise(F.char_length("text"))
-    return changed.withColumn("n_chars", n_chars.cast("long")).select(docs.columns)
+    if "n_chars" not in docs.columns:
+        return _unpacked(found, docs, text=text)
+    n_chars = F.when(F.col("bitmap").isNull(), F.col("others.n_chars")).otherwise(F.char_length(text)).cast("long")
+    return _unpacked(found, docs, text=text, n_chars=n_chars)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each group of near copies, that with the smallest id, and one row of each id and text.
+
+    Texts without words are nobody's copies, and documents without an id stay.
+    """
     groups = near_duplicates.link_documents(docs)
     return _without_repeated_rows(_without(docs, groups.where(F.col("component_id") != F.col("doc_id"))))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    marked = decontamination.mark_contaminated(docs, documents(spark, data_dir, "benchmark"))
-    return marked.where(~F.col("contaminated")).select(docs.columns)
+    """The documents without a notable share of benchmark passages.
+
+    Null and empty texts, and documents without an id, have none; so has every document if the benchmark is empty.
+    """
+    marked = decontamination.mark_contaminated(_packed(docs), documents(spark, data_dir, "benchmark"))
+    return _unpacked(marked.where(~F.col("contaminated")), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The place of each document, or piece of a long one, in the training sequences.
+
+    Null and empty texts are packed as their end mark alone.
+    """
     return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
 
 
