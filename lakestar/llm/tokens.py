@@ -17,7 +17,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 # Pieces remembered by one worker before it forgets all but the most frequent third, and between two tasks.
-MAX_PIECES, RESTING_PIECES = 600_000, 100_000
+MAX_PIECES, RESTING_PIECES = 300_000, 100_000
 # Texts encoded, and pieces tokenised, at once.
 TEXTS, NEW_PIECES = 1000, 20_000
 # Marks the piece that begins a text; all others follow a space.
