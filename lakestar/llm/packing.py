@@ -45,7 +45,6 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, id_col: str, text_col: s
                 [batch.column("id").take(pa.array(row)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length), pa.array(crc)],
                 ["id", "piece", "start", "length", "ids_crc32"],
             )
-        encoder(tokenizer_path).forget()
 
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

@@ -124,7 +124,6 @@ def tokenize(docs: DataFrame, tokenizer_path: str, id_col: str, text_col: str, e
             ends = np.concatenate([[0], np.cumsum(counts + 1)]) * width.itemsize
             values = pa.array([data[a:b] for a, b in zip(ends, ends[1:])], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("id"), values], ["id", "ids"])
-        encoder(tokenizer_path).forget()
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(run, f"id {kind}, ids binary")

@@ -16,8 +16,8 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-# Pieces remembered by one worker before it forgets all but the most frequent third, and between two tasks.
-MAX_PIECES, RESTING_PIECES = 300_000, 100_000
+# Pieces remembered by one worker before it forgets all but the most frequent third.
+MAX_PIECES = 600_000
 # Texts encoded, and pieces tokenised, at once.
 TEXTS, NEW_PIECES = 1000, 20_000
 # Marks the piece that begins a text; all others follow a space.
@@ -39,15 +39,11 @@ class Encoder(dict):
         self.ids = np.empty(0, np.uint32)
         self.starts, self.sizes, self.times = (np.empty(0, np.int64) for _ in range(3))
 
-    def forget(self, most: int = RESTING_PIECES) -> None:
-        """Keep only the ``most`` frequent pieces; called when a task ends, as workers live on."""
-        if len(self) <= most:
-            return
-        kept = np.sort(np.argsort(-self.times, kind="stable")[:most])
-        # Held outside Python's memory for a moment, so that all of that is given back.
-        pieces = pa.array(list(self), pa.large_string()).take(pa.array(kept))
+    def _forget(self) -> None:
+        kept = np.sort(np.argsort(-self.times, kind="stable")[: MAX_PIECES // 3])
+        pieces = list(self)
         self.clear()
-        self.update(zip(pieces.to_pylist(), range(len(kept))))
+        self.update((pieces[k], i) for i, k in enumerate(kept))
         self.ids = take_runs(self.ids, self.starts[kept], self.sizes[kept])
         self.sizes, self.times = self.sizes[kept], self.times[kept]
         self.starts = np.cumsum(self.sizes) - self.sizes
@@ -71,7 +67,7 @@ class Encoder(dict):
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and how many each has."""
         if len(self) > MAX_PIECES:
-            self.forget(MAX_PIECES // 3)
+            self._forget()
         numbers = []
         for text in texts:
             text = text or ""

@@ -241,13 +241,3 @@ def test_size_of_the_bitmap_changes_nothing(docs, monkeypatch):
         monkeypatch.setattr(block_index, "BITS_EACH", bits)
         spans.append({r.doc_id: r.spans for r in block_index.remove_passages(docs).collect()})
     assert spans[0] == spans[1] and any(spans[0].values())
-
-
-def test_forgotten_pieces_are_encoded_again(texts):
-    own = tokens.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    ids, counts = own.encode(list(texts.values()))
-    for most in (50, 0):
-        own.forget(most)
-        assert len(own) == most == len(own.times)
-        again, same = own.encode(list(texts.values()))
-        assert (again == ids).all() and (same == counts).all()
