@@ -1,12 +1,14 @@
 """Removal of benchmark passages from training documents.
 
-The benchmark's word n-grams form a set that every executor holds.  Each n-gram is filed
-under its longest word.  Where a document has such a word, the words around it are compared
-with the n-grams filed under it, so that only full matches count.
+The hashes of the benchmark's word n-grams form a set that every executor holds.  Every window of a
+document's words is hashed where it is and looked up there.  The few windows found are then compared
+word by word, so that only full matches count.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +16,6 @@ from lakestar.llm.tables import save, small
 from lakestar.llm.text import ascii_lower
 
 NGRAM = 13
-# Words sent along with the plan to pass over other words early; a larger benchmark does without.
-MAX_TELLING_WORDS = 50_000
 LETTERS = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 GAPS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -25,8 +25,18 @@ def benchmark_words(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), GAPS), lambda w: w != "")
 
 
+def _windows(rows: DataFrame, size: int | Column) -> DataFrame:
+    """``rows`` once for each run of ``size`` of their words: its place from 0, ``start``, and its ``hash``.
+
+    ``hashes`` holds a hash of each word.  Only places are multiplied, so that hashing runs, and a
+    lookup that follows, stay in generated code.
+    """
+    starts = F.explode(F.when(F.size("hashes") >= size, F.sequence(F.lit(0), F.size("hashes") - size)))
+    return rows.select("*", starts.alias("start")).withColumn("hash", F.xxhash64(F.slice("hashes", F.col("start") + 1, size)))
+
+
 def reference_ngrams(benchmark: DataFrame, item_col: str, text_col: str, n: int) -> DataFrame:
-    """(item, size, ngram, telling, lead): each item's windows; ``telling`` is word number ``lead`` of them.
+    """(item, size, ngram, hash): the different windows of each item.
 
     An item of fewer than ``n`` words is one window of its own size; one without words has none.
     """
@@ -34,15 +44,9 @@ def reference_ngrams(benchmark: DataFrame, item_col: str, text_col: str, n: int)
         F.col(item_col).alias("item"), benchmark_words(ascii_lower(F.col(text_col))).alias("words")
     ).where(F.size("words") > 0)
     sized = items.withColumn("size", F.least(F.size("words"), F.lit(n)))
-    starts = F.sequence(F.lit(1), F.size("words") - F.col("size") + 1)
-    runs = sized.select("item", "size", F.explode(F.transform(starts, lambda i: F.slice("words", i, F.col("size")))).alias("run"))
-    longest = F.array_max(F.transform("run", lambda w, i: F.struct(F.length(w), -i, w.alias("word"), i.alias("lead"))))
-    return (
-        runs.withColumn("longest", longest)
-        .select("item", "size", F.array_join("run", " ").alias("ngram"), "longest.word", "longest.lead")
-        .withColumnRenamed("word", "telling")
-        .distinct()
-    )
+    runs = _windows(sized.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w))), F.col("size"))
+    ngram = F.array_join(F.slice("words", F.col("start") + 1, F.col("size")), " ")
+    return runs.select("item", "size", ngram.alias("ngram"), "hash").distinct()
 
 
 def find_passages(
@@ -62,31 +66,24 @@ def find_passages(
     an id are not searched.
     """
     ngrams = save(reference_ngrams(benchmark, item_col, item_text_col, n), "reference-ngrams")
-    telling = [r.telling for r in ngrams.select("telling").distinct().limit(MAX_TELLING_WORDS + 1).collect()]
+    sizes = sorted(r.size for r in ngrams.select("size").distinct().collect())  # n at most
+    known = small(ngrams.select("hash").distinct(), 8)
     words = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("id"), benchmark_words(ascii_lower(F.col(text_col))).alias("words")
     )
-    marks = F.transform("words", lambda w, i: F.when(w.isin(telling), i) if len(telling) <= MAX_TELLING_WORDS else i)
-    places = F.filter(marks, lambda i: i.isNotNull())
-    first = lambda i: F.greatest(i - (n - 1), F.lit(0))
-    around = F.transform(
-        places,
-        lambda i: F.struct(
-            i.alias("place"),
-            F.get("words", i).alias("telling"),
-            (i - first(i)).alias("before"),
-            F.slice("words", first(i) + 1, i - first(i) + n).alias("near"),
-        ),
-    )
-    near = words.select("id", F.explode(around).alias("a")).select("id", "a.*")
-    begin = F.col("before") - F.col("lead")
-    same = (begin >= 0) & (F.array_join(F.slice("near", F.greatest(begin, F.lit(0)) + 1, F.col("size")), " ") == F.col("ngram"))
-    found = near.join(small(ngrams, F.length("ngram") + F.length("telling") + 24), "telling").where(same)
-    start = F.col("place") - F.col("lead")
+    hashed = words.select("id", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
+    met = [_windows(hashed, k).join(known, "hash", "left_semi").select("id", F.lit(k).alias("size"), "start") for k in sizes]
+    met = reduce(DataFrame.unionAll, met, words.select("id", F.lit(0).alias("size"), F.lit(0).alias("start")).limit(0))
+    # Rows that repeat an id may differ in text, so each is compared at all places met under that id.
+    places = save(met.groupBy("id").agg(F.collect_set(F.struct("start", "size")).alias("places")), "places-met")
+    ngram = lambda p: F.array_join(F.slice("words", p["start"] + 1, p["size"]), " ")
+    runs = words.join(small(places, F.size("places") * 16 + 24), "id").select(
+        F.col("id"), F.explode(F.transform("places", lambda p: F.struct(p["start"], p["size"], ngram(p).alias("ngram")))).alias("run")
+    ).select("id", "run.*")
+    found = runs.join(small(ngrams.select("item", "size", "ngram"), F.length("ngram") + 24), ["size", "ngram"])
+    covered = F.sequence("start", F.col("start") + F.col("size") - 1)
     return found.groupBy("id").agg(
-        F.array_sort(
-            F.array_distinct(F.flatten(F.collect_set(F.sequence(start, start + F.col("size") - 1))))
-        ).alias("hits"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set(covered)))).alias("hits"),
         F.array_sort(F.collect_set(F.col("item").cast("string"))).alias("items"),
     )
 
@@ -113,7 +110,7 @@ def mark_contaminated(
     items = F.coalesce("items", F.array().cast("array<string>"))
     return (
         joined.withColumns({"n_words": F.size(benchmark_words(F.col(text_col))).cast("long"), "hits": hits, "items": items})
-        .withColumn("contaminated", (F.size("hits") > 0) & (F.size("hits") >= F.lit(min_share) * F.col("n_words")))
+        .withColumn("contaminated", (F.size("hits") > 0) & (F.size("hits") / F.col("n_words") >= min_share))
     )
 
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import corpus_pipeline
@@ -151,6 +152,39 @@ def test_benchmark_passages_are_found(spark, docs, texts):
     assert cut.select(decontamination.without_passages(F.col("text"), F.col("hits"))).first()[0] == "a, ; c"
 
 
+@pytest.mark.parametrize("n", [3, 13])
+def test_benchmark_windows_match_brute_force(spark, docs, texts, n):
+    split = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text or ""))
+    items = {f"i{k}": " ".join(split(t)[10 * k : 10 * k + 25]) for k, t in texts.items() if k > 6}
+    items |= {"short": " ".join(split(texts[8])[5:7]), "one": "One!", "none": "...", "null": None}
+    benchmark = spark.createDataFrame(list(items.items()), "item_id string, text string")
+    windows = defaultdict(set)
+    for item, text in items.items():
+        found = split(text)
+        size = min(n, len(found))
+        for i in range(len(found) - size + 1 if found else 0):
+            windows[tuple(found[i : i + size])].add(item)
+    for row in decontamination.mark_contaminated(docs, benchmark, n=n).collect():
+        found = split(texts[row.doc_id])
+        hits, names = set(), set()
+        for size in {len(w) for w in windows}:
+            for i in range(len(found) - size + 1):
+                if named := windows.get(tuple(found[i : i + size])):
+                    hits |= set(range(i, i + size))
+                    names |= named
+        assert (row.n_words, row.hits, row["items"]) == (len(found), sorted(hits), sorted(names))
+        assert row.contaminated == (len(hits) > 0 and 20 * len(hits) >= len(found))
+
+
+def test_a_share_of_exactly_the_limit_contaminates(spark):
+    item = "a b c d e f g"
+    rows = [(k, f"{item} {'x ' * (k - 7)}") for k in (140, 141)]
+    found = decontamination.mark_contaminated(
+        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string")
+    )
+    assert {r.n_words: (len(r.hits), r.contaminated) for r in found.collect()} == {140: (7, True), 141: (7, False)}
+
+
 def test_a_host_of_failures_is_rejected(spark):
     good = " ".join(f"w{i}" for i in range(60))
     rows = [(i, good if i % 10 else "short", "good") for i in range(300)]
