@@ -68,16 +68,16 @@ def find_passages(
     ngrams = save(reference_ngrams(benchmark, item_col, item_text_col, n), "reference-ngrams")
     sizes = sorted(r.size for r in ngrams.select("size").distinct().collect())  # n at most
     known = small(ngrams.select("hash").distinct(), 8)
-    words = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("id"), benchmark_words(ascii_lower(F.col(text_col))).alias("words")
-    )
-    hashed = words.select("id", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
+    docs = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    words = benchmark_words(ascii_lower(F.col("text")))
+    hashed = docs.select("id", F.transform(words, lambda w: F.xxhash64(w)).alias("hashes"))
     met = [_windows(hashed, k).join(known, "hash", "left_semi").select("id", F.lit(k).alias("size"), "start") for k in sizes]
-    met = reduce(DataFrame.unionAll, met, words.select("id", F.lit(0).alias("size"), F.lit(0).alias("start")).limit(0))
+    met = reduce(DataFrame.unionAll, met, docs.select("id", F.lit(0).alias("size"), F.lit(0).alias("start")).limit(0))
     # Rows that repeat an id may differ in text, so each is compared at all places met under that id.
     places = save(met.groupBy("id").agg(F.collect_set(F.struct("start", "size")).alias("places")), "places-met")
     ngram = lambda p: F.array_join(F.slice("words", p["start"] + 1, p["size"]), " ")
-    runs = words.join(small(places, F.size("places") * 16 + 24), "id").select(
+    searched = docs.join(small(places, F.size("places") * 16 + 24), "id").select("id", "places", words.alias("words"))
+    runs = searched.select(
         F.col("id"), F.explode(F.transform("places", lambda p: F.struct(p["start"], p["size"], ngram(p).alias("ngram")))).alias("run")
     ).select("id", "run.*")
     found = runs.join(small(ngrams.select("item", "size", "ngram"), F.length("ngram") + 24), ["size", "ngram"])
