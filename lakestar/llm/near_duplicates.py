@@ -156,11 +156,11 @@ def link_documents(
     firsts = save(sketched.where(F.col("n") > 0).groupBy(*same).agg(F.min("id").alias("first")), "distinct-sets")
     single = sketched.join(firsts.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
     slices = single.select("id", F.explode("keys").alias("key"))
-    shared = slices.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("size"))
-    members = save(slices.join(shared.where("low != high").select("key", "size"), "key").distinct(), "shared-slices")
+    shared = slices.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    members = save(slices.join(shared, "key").distinct(), "shared-slices")
     weights = save(members.groupBy("id").agg(F.sum("size").alias("weight")), "candidates")
     nodes = weights.select("id")
-    sketches = save(single.select("id", "n", "sketch", "keys").join(nodes, "id", "left_semi"), "candidate-sketches")
+    sketches = save(single.select("id", "n", "sketch").join(nodes, "id", "left_semi"), "candidate-sketches")
     sets = save(shingle_sets(docs, nodes, id_col, text_col).dropDuplicates(["id"]), "candidate-sets")
     groups = weights.withColumn("component", F.col("id"))
 
@@ -205,8 +205,8 @@ def link_documents(
         rows = members.join(sketches, "id")
         x, y = rows.alias("x"), rows.alias("y")
         apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component"))
-        once = F.array_min(F.array_intersect("x.keys", "y.keys")) == F.col("x.key")  # a pair may share many slices
-        pairs = x.join(y, apart & _close(similarity) & once).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+        pairs = x.join(y, apart & _close(similarity)).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+        pairs = pairs.distinct()  # a pair may share many slices
         groups = merged(groups, save(similar_pairs(pairs, sets, similarity), "links"))
     found = groups.select(F.col("id").alias("first"), "component")
     named = firsts.join(found, "first", "left").select(*same, F.coalesce("component", "first").alias("component"))
