@@ -9,16 +9,23 @@ from lakestar.workspace import new_run_dir
 
 # Largest side, in bytes of its values, that a join copies to every executor.
 BROADCAST_BYTES = 32 << 20
+# Whether Spark removes the shuffle files of a query when it ends, and not only after the driver's next clean-up.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def save(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the session's shared folder and read it back.
 
     Later steps then start from files that outlive a lost executor, and read only
-    the columns they use.
+    the columns they use.  Nothing needs the shuffle files behind the table then, so they go.
     """
     path = new_run_dir(df.sparkSession, label)
-    df.write.option("compression", "zstd").parquet(path)
+    before = df.sparkSession.conf.get(FREE_SHUFFLES)
+    df.sparkSession.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        df.sparkSession.conf.set(FREE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
