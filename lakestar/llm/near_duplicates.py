@@ -8,7 +8,7 @@ Hamming distance never exceeds the number of shingles that only one of the sets
 remaining pairs by their whole sets.
 
 Each set is looked up by PROBES slices.  At the lowest overlap allowed, one slice agrees with a
-chance of at least 0.36, so a pair is missed with a chance below 1e-9.
+chance of at least 0.36, so a pair is missed with a chance below 1e-7.
 """
 
 from __future__ import annotations
