@@ -5,10 +5,13 @@ sketches differ in at most as many slices as the sets differ in shingles, so tha
 overlap enough agree in some slice (pigeonhole).  The number of slices follows from the sets'
 size, in bands.  Documents that agree in a slice are compared by short bit sketches, whose
 Hamming distance never exceeds the number of shingles that only one of the sets has, and the
-remaining pairs by their whole sets.
+remaining pairs by their whole sets.  Sketches of large sets hold a share of the shingles, as
+they would be full otherwise; a similar pair fails that comparison with a chance below 1e-9.
 
-Each set is looked up by PROBES slices.  At the lowest overlap allowed, one slice agrees with a
-chance of at least 0.36, so a pair is missed with a chance below 1e-7.
+Each set is looked up by PROBES slices.  Slices that hold a single shingle do not count, unless
+sets are small: a common phrase would bring together all documents that have it.  At the lowest
+overlap allowed, one slice agrees with a chance of at least 0.26, so a pair is missed with a
+chance below 1e-7.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakestar.llm.components import connected_components
@@ -27,9 +30,14 @@ from lakestar.llm.text import hash_words, mix, rolling, words
 
 WORDS = 5
 SIMILARITY = 75  # per cent
-PROBES = 48
-# Bits of the sketch that pairs are held against before their sets are.
+PROBES = 56
+# From this number of slices on, those with a single shingle are left out.
+MANY_SLICES = 16
+# Bits of the sketch that pairs are held against before their sets are, and the most shingles it should hold.
 SKETCH_BITS = 512
+SKETCH_SHINGLES = 400
+# Chance, as a negative logarithm, that the sketches of a similar pair differ too much.
+SKETCH_MISS = math.log(1e9)
 # Rounds in which documents are first held against one member of each slice only.
 STAR_ROUNDS = 2
 
@@ -68,18 +76,31 @@ def slice_keys(hashes: np.ndarray, similarity: int) -> np.ndarray:
         order = np.argsort(places, kind="stable")
         places, dealt = places[order], dealt[order]
         first = np.flatnonzero(np.diff(places, prepend=-1))
-        keys.append(mix(np.bitwise_xor.reduceat(dealt, first) + places[first].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
+        found = mix(np.bitwise_xor.reduceat(dealt, first) + places[first].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        keys.append(found[np.diff(first, append=len(places)) > 1] if slices >= MANY_SLICES else found)
     return np.concatenate(keys) if keys else np.empty(0, np.uint64)
 
 
+def sketch_level(size: int) -> int:
+    """How often the shingles of a set are halved before they are sketched."""
+    return max(0, math.ceil(math.log2(max(1, size) / SKETCH_SHINGLES)))
+
+
 def bit_sketch(hashes: np.ndarray) -> np.ndarray:
-    """SKETCH_BITS bits, each the parity of the number of hashes that fall on it."""
-    odd = np.bincount((hashes % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    """SKETCH_BITS bits, each the parity of the number of hashes that fall on it.
+
+    The first half of the bits is for the hashes that the next level keeps too, so it equals both
+    halves of that level's sketch laid over each other.
+    """
+    lot = hashes >> np.uint64(32 + 31 - sketch_level(len(hashes)))  # 0 and 1 are kept
+    half = np.uint64(SKETCH_BITS // 2)
+    places = (hashes % half + lot * half)[lot < 2]
+    odd = np.bincount(places.astype(np.int64), minlength=SKETCH_BITS) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def sketch_documents(docs: DataFrame, id_col: str, text_col: str, similarity: int) -> DataFrame:
-    """(id, n, sum1, sum2, keys, sketch): the set's size, its fingerprint, and its two sketches."""
+    """(id, n, sum1, sum2, keys, level, sketch): the set's size, its fingerprint, and its two sketches."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -89,15 +110,15 @@ def sketch_documents(docs: DataFrame, id_col: str, text_col: str, similarity: in
                 again = mix(found ^ np.uint64(0x5DEECE66D))
                 keys = slice_keys(found, similarity) if len(found) > 1 else found[:0]
                 rows.append((len(found), int(found.sum().view(np.int64)) if len(found) else 0,
-                             int(again.sum().view(np.int64)) if len(found) else 0, keys.view(np.int64), bit_sketch(found)))
-            n, sum1, sum2, keys, sketch = zip(*rows) if rows else [()] * 5
+                             int(again.sum().view(np.int64)) if len(found) else 0, keys.view(np.int64), sketch_level(len(found)), bit_sketch(found)))
             longs = pa.list_(pa.int64())
-            arrays = [pa.array(n, pa.int64()), pa.array(sum1, pa.int64()), pa.array(sum2, pa.int64()), pa.array(keys, longs), pa.array(sketch, longs)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), *arrays], ["id", "n", "sum1", "sum2", "keys", "sketch"])
+            kinds = [pa.int64(), pa.int64(), pa.int64(), longs, pa.int32(), longs]
+            arrays = [pa.array(values, kind) for values, kind in zip(zip(*rows) if rows else [()] * len(kinds), kinds)]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *arrays], ["id", "n", "sum1", "sum2", "keys", "level", "sketch"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, f"id {kind}, n long, sum1 long, sum2 long, keys array<long>, sketch array<long>")
+    return rows.mapInArrow(run, f"id {kind}, n long, sum1 long, sum2 long, keys array<long>, level int, sketch array<long>")
 
 
 def shingle_sets(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -113,8 +134,8 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str)
     return rows.join(small(wanted, 16), "id", "left_semi").mapInArrow(run, f"id {kind}, hashes binary")
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """The pairs (a, b) whose sets overlap enough."""
+def similar_pairs(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, similarity: int) -> DataFrame:
+    """The pairs (a, b) of documents whose sets overlap enough; only the sets of these documents are made."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,16 +146,36 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFra
                 kept.append(100 * both >= similarity * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
+    wanted = pairs.select(F.col("a").alias("id")).unionAll(pairs.select(F.col("b").alias("id"))).distinct()
+    sets = shingle_sets(docs, wanted, id_col, text_col).dropDuplicates(["id"])
     a, b = (sets.select(F.col("id").alias(i), F.col("hashes").alias(h)) for i, h in (("a", "x"), ("b", "y")))
     kind = sets.schema["id"].dataType.simpleString()
     return pairs.join(a, "a").join(b, "b").select("a", "b", "x", "y").mapInArrow(run, f"a {kind}, b {kind}")
 
 
-def _close(similarity: int):
+def _close(similarity: int) -> Column:
     """Whether the sketches of two rows, x and y, leave room for enough overlap."""
-    apart = sum((F.bit_count(F.get("x.sketch", F.lit(i)).bitwiseXOR(F.get("y.sketch", F.lit(i)))) for i in range(SKETCH_BITS // 64)), F.lit(0))
-    sizes = F.col("x.n") + F.col("y.n")
-    return apart * (100 + similarity) <= sizes * (100 - similarity)
+    half = SKETCH_BITS // 128
+    x, y = F.col("x.level"), F.col("y.level")
+
+    def word(row: str, i: int) -> Column:
+        return F.get(f"{row}.sketch", F.lit(i))
+
+    def common(row: str, folded: Column, i: int) -> Column:
+        return F.when(folded, word(row, i).bitwiseXOR(word(row, i + half))).otherwise(word(row, i))
+
+    def differing(pairs: list[tuple[Column, Column]]) -> Column:
+        return sum((F.bit_count(a.bitwiseXOR(b)) for a, b in pairs), F.lit(0))
+
+    apart = differing([(common("x", x > y, i), common("y", y > x, i)) for i in range(half)])
+    apart += F.when(x == y, differing([(word("x", i), word("y", i)) for i in range(half, 2 * half)])).otherwise(0)
+    most = (F.col("x.n") + F.col("y.n")) * (100 - similarity)
+    # Only neighbouring levels can be compared.  Of a share of the shingles, more than expected may differ: Bernstein's inequality says how many.
+    expected = most / (100 + similarity) / F.pow(F.lit(2), F.greatest(x, y))
+    slack = SKETCH_MISS / 3 + F.sqrt(SKETCH_MISS**2 / 9 + 2 * SKETCH_MISS * expected)
+    whole = (x == 0) & (y == 0)
+    sizes = F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * similarity
+    return sizes & F.when(whole, apart * (100 + similarity) <= most).otherwise((F.abs(x - y) > 1) | (apart <= expected + slack))
 
 
 def link_documents(
@@ -160,8 +201,7 @@ def link_documents(
     members = save(slices.join(shared, "key").distinct(), "shared-slices")
     weights = save(members.groupBy("id").agg(F.sum("size").alias("weight")), "candidates")
     nodes = weights.select("id")
-    sketches = save(single.select("id", "n", "sketch").join(nodes, "id", "left_semi"), "candidate-sketches")
-    sets = save(shingle_sets(docs, nodes, id_col, text_col).dropDuplicates(["id"]), "candidate-sets")
+    sketches = save(single.select("id", "n", "level", "sketch").join(nodes, "id", "left_semi"), "candidate-sketches")
     groups = weights.withColumn("component", F.col("id"))
 
     def grouped(members: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
@@ -177,10 +217,10 @@ def link_documents(
         return save(rows.join(least.select("key"), "key"), "open-members"), least
 
     def verified(pairs: DataFrame) -> DataFrame:
-        x = sketches.select(F.col("id").alias("a"), F.struct("n", "sketch").alias("x"))
-        y = sketches.select(F.col("id").alias("b"), F.struct("n", "sketch").alias("y"))
-        near = pairs.join(x, "a").join(y, "b").where(_close(similarity)).select("a", "b")
-        return similar_pairs(near, sets, similarity)
+        x = sketches.select(F.col("id").alias("a"), F.struct("n", "level", "sketch").alias("x"))
+        y = sketches.select(F.col("id").alias("b"), F.struct("n", "level", "sketch").alias("y"))
+        near = save(pairs.join(x, "a").join(y, "b").where(_close(similarity)).select("a", "b"), "near-pairs")
+        return similar_pairs(near, docs, id_col, text_col, similarity)
 
     def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
         """The groups after ``links``; only the components that these join are searched."""
@@ -206,8 +246,8 @@ def link_documents(
         x, y = rows.alias("x"), rows.alias("y")
         apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component"))
         pairs = x.join(y, apart & _close(similarity)).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-        pairs = pairs.distinct()  # a pair may share many slices
-        groups = merged(groups, save(similar_pairs(pairs, sets, similarity), "links"))
+        pairs = save(pairs.distinct(), "near-pairs")  # a pair may share many slices
+        groups = merged(groups, save(similar_pairs(pairs, docs, id_col, text_col, similarity), "links"))
     found = groups.select(F.col("id").alias("first"), "component")
     named = firsts.join(found, "first", "left").select(*same, F.coalesce("component", "first").alias("component"))
     return sketched.select("id", *same).join(named, same, "left").select(

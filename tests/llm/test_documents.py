@@ -275,3 +275,25 @@ def test_size_of_the_bitmap_changes_nothing(docs, monkeypatch):
         monkeypatch.setattr(block_index, "BITS_EACH", bits)
         spans.append({r.doc_id: r.spans for r in block_index.remove_passages(docs).collect()})
     assert spans[0] == spans[1] and any(spans[0].values())
+
+
+def test_only_similar_texts_are_compared_whole(spark):
+    pick = random.Random(5)
+    prose = lambda n: " ".join(str(pick.randrange(10**9)) for _ in range(n))  # invented words
+    texts = {}
+    for size in (60, 300, 500, 1100, 1700, 9000):
+        text = prose(size)
+        texts |= {size: text, size + 1: " ".join(text.split(" ")[: int(0.78 * size)]), size + 2: prose(size)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = near_duplicates.sketch_documents(docs, "doc_id", "text", 75)
+    x, y = rows.alias("x"), rows.alias("y")
+    close = x.join(y, (F.col("x.id") < F.col("y.id")) & near_duplicates._close(75)).select("x.id", "y.id").collect()
+    assert {tuple(r) for r in close} == {(i, i + 1) for i in texts if i % 10 == 0}
+
+
+def test_a_common_phrase_does_not_bring_texts_together():
+    pick = random.Random(6)
+    phrase = "five words that all share"  # one shingle
+    texts = [" ".join([phrase, *(str(pick.randrange(10**9)) for _ in range(100))]) for _ in range(200)]
+    keys = Counter(k for t in texts for k in near_duplicates.slice_keys(near_duplicates.shingles(t), 75).tolist())
+    assert max(keys.values()) == 1
