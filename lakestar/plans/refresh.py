@@ -12,6 +12,7 @@ from lakestar.operators import star as star_ops
 from lakestar.operators.aggregates import age_band
 from lakestar.operators.prepare import typed_arrivals
 from lakestar.plans import inputs
+from lakestar.plans.parts import replace_parts
 from lakestar.spec import ARRIVALS_COLUMNS, MISSING_TEXT
 from lakestar.workspace import checkpoint_root, new_run_dir
 
@@ -26,12 +27,7 @@ def refresh_store(typed: DataFrame, store: str) -> None:
     run, leave the store exactly as one clean run would.  Rows are not
     shuffled by partition value, so a busy month never lands in one task.
     """
-    (
-        typed.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITIONS)
-        .parquet(store)
-    )
+    replace_parts(typed, store, *PARTITIONS)
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
