@@ -12,7 +12,7 @@ from lakestar.operators import star as star_ops
 from lakestar.operators.aggregates import age_band
 from lakestar.operators.prepare import typed_arrivals
 from lakestar.plans import inputs
-from lakestar.plans.parts import replace_parts
+from lakestar.plans.parts import PART_OPTIONS, parts_kept_open, replace_parts
 from lakestar.spec import ARRIVALS_COLUMNS, MISSING_TEXT
 from lakestar.workspace import checkpoint_root, new_run_dir
 
@@ -112,7 +112,8 @@ def quarantine(typed: DataFrame, out_dir: str) -> None:
     tagged = quality.quarantine_rules(typed).withColumn(
         "outcome", F.when(F.size("rules") > 0, F.lit("quarantine")).otherwise(F.lit("clean"))
     )
-    tagged.write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
+    with parts_kept_open(typed.sparkSession):
+        tagged.write.mode("overwrite").options(**PART_OPTIONS).partitionBy("outcome").parquet(out_dir)
 
 
 def quarantine_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
