@@ -10,6 +10,7 @@ from lakestar.functions import sas_to_date, to_int_code
 from lakestar.operators import code_repair, disclosure, quality
 from lakestar.operators import star as star_ops
 from lakestar.operators.aggregates import age_band
+from lakestar.operators.dedupe import split_repeated
 from lakestar.operators.prepare import typed_arrivals
 from lakestar.plans import inputs
 from lakestar.plans.parts import PART_OPTIONS, parts_kept_open, replace_parts
@@ -65,12 +66,13 @@ def latest_per_record(rows: DataFrame) -> DataFrame:
 
     Rows sharing cicid and delivery month are copies, so any of them may win;
     ``max`` of a struct is combined map-side before the shuffle by cicid.
+    Records with a single row stay where they are.
     """
+    single, rows = split_repeated(rows, "cicid")
     rest = [c for c in rows.columns if c not in ("cicid", "i94yr", "i94mon")]
     best = rows.groupBy("cicid").agg(F.max(F.struct("i94yr", "i94mon", *rest)).alias("_r"))
-    return best.select("cicid", *[F.col(f"_r.{c}").alias(c) for c in ("i94yr", "i94mon", *rest)]).select(
-        *rows.columns
-    )
+    latest = best.select("cicid", *[F.col(f"_r.{c}").alias(c) for c in ("i94yr", "i94mon", *rest)])
+    return single.unionAll(latest.select(*rows.columns))
 
 
 def merge_deliveries(spark: SparkSession, deliveries: DataFrame, store: str) -> None:
@@ -83,12 +85,7 @@ def merge_deliveries(spark: SparkSession, deliveries: DataFrame, store: str) ->
     months = deliveries.select(
         *ARRIVALS_COLUMNS, to_int_code("i94yr").alias("delivery_year"), to_int_code("i94mon").alias("delivery_month")
     )
-    (
-        months.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("delivery_year", "delivery_month")
-        .parquet(store)
-    )
+    replace_parts(months, store, "delivery_year", "delivery_month")
 
 
 def read_records(spark: SparkSession, store: str) -> DataFrame:
