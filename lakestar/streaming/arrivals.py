@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lakestar.functions import sas_to_date
 from lakestar.operators.prepare import fill_nulls, typed_arrivals
+from lakestar.plans.parts import PART_OPTIONS, parts_kept_open
 from lakestar.workspace import new_run_dir
 from lakestar.spec import ARRIVALS_SCHEMA
 
@@ -69,15 +70,17 @@ def ingest_typed(
     appended twice.
     """
     typed = typed_arrivals(arrivals_stream(spark, source, files_per_batch))
-    query = (
-        typed.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("year_of_data", "month")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(store)
-    )
-    query.awaitTermination()
+    with parts_kept_open(spark):
+        query = (
+            typed.writeStream.format("parquet")
+            .options(**PART_OPTIONS)
+            .option("checkpointLocation", checkpoint)
+            .partitionBy("year_of_data", "month")
+            .outputMode("append")
+            .trigger(availableNow=True)
+            .start(store)
+        )
+        query.awaitTermination()
 
 
 def read_typed_store(spark: SparkSession, store: str) -> DataFrame:
