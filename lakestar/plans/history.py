@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from lakestar.functions import sas_to_date, to_int_code
 from lakestar.operators.joins import bounded_broadcast
 from lakestar.plans import inputs
+from lakestar.plans.parts import replace_parts
 from lakestar.spec import ARRIVALS_COLUMNS, ARRIVALS_SCHEMA, MISSING_TEXT
 from lakestar.workspace import checkpoint_root, new_run_dir
 
@@ -40,12 +41,7 @@ SUMMARY_SUMS = ("arrivals", "departed", "stay_days")
 
 def _write_parts(rows: DataFrame, store: str) -> None:
     """Replace the parts of the delivery months among ``rows``, and no others."""
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITIONS)
-        .parquet(store)
-    )
+    replace_parts(rows, store, *PARTITIONS)
 
 
 def stored_versions(spark: SparkSession, store: str) -> DataFrame:
