@@ -11,13 +11,14 @@ scatters hot and null keys so that no task receives a hot key's rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakestar.operators.aggregates import state_demographic_totals
-from lakestar.operators.dedupe import dedupe_dimension, smallest_per_key
+from lakestar.operators.dedupe import MAX_REPEATED, dedupe_dimension, smallest_per_key, with_keys
 from lakestar.workspace import checkpoint_root
 
 # Largest lookup, in rows, that is shipped whole to every executor.
@@ -148,6 +149,18 @@ def join_demographics(fact: DataFrame, demographics: DataFrame) -> DataFrame:
     return attach(fact, demographics_lookup(demographics), "state_code")
 
 
+def sparse_left_join(df: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join with a lookup that has few of the keys of ``df``: only rows with these keys are shuffled.
+
+    Every executor gets hashes of the lookup's keys; if there are more than MAX_REPEATED, all rows are shuffled.
+    """
+    hashes = lookup.select(F.xxhash64(*keys).alias("_hash")).distinct()
+    if hashes.count() > MAX_REPEATED:
+        return df.join(lookup, list(keys), "left")
+    met = with_keys(df, keys, hashes, "left_semi").join(lookup, list(keys), "left")
+    return met.unionByName(with_keys(df, keys, hashes, "left_anti"), allowMissingColumns=True)
+
+
 # A key is hot when it carries at least this many fact rows ...
 HOT_KEY_ROWS = 1_000_000
 # ... and at least this part of them all, so there are never more hot keys than this.

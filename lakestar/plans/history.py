@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakestar.functions import sas_to_date, to_int_code
-from lakestar.operators.joins import bounded_broadcast
+from lakestar.operators.dedupe import dedupe_rows, split_repeated
+from lakestar.operators.joins import sparse_left_join
 from lakestar.plans import inputs
 from lakestar.plans.parts import replace_parts
 from lakestar.spec import ARRIVALS_COLUMNS, ARRIVALS_SCHEMA, MISSING_TEXT
@@ -32,8 +33,6 @@ HISTORY_SCHEMA = T.StructType(
         *[T.StructField(c, T.IntegerType()) for c in PARTITIONS],
     ]
 )
-# Replaced versions, in rows, that are shipped whole to every executor.
-MAX_REPLACED = 200_000
 
 SUMMARY_KEYS = ("year", "month", "country_code", "state_code", "visatype")
 SUMMARY_SUMS = ("arrivals", "departed", "stay_days")
@@ -56,27 +55,30 @@ def stored_versions(spark: SparkSession, store: str) -> DataFrame:
 
 def add_deliveries(spark: SparkSession, deliveries: DataFrame, store: str) -> None:
     """Add whole delivery months to the history, each version with the one it replaces."""
-    checkpoint_root(spark)
-    rows = deliveries.select(*ARRIVALS_COLUMNS).distinct().checkpoint()
+    path = new_run_dir(spark, "deliveries")
+    dedupe_rows(deliveries.select(*ARRIVALS_COLUMNS)).write.parquet(path)
+    rows = spark.read.schema(ARRIVALS_SCHEMA).parquet(path)
     months = F.broadcast(rows.select("i94yr", "i94mon").distinct())
     others = stored_versions(spark, store).select(*ARRIVALS_COLUMNS).join(months, ["i94yr", "i94mon"], "left_anti")
     known = others.select(*ARRIVALS_COLUMNS).unionAll(rows)
 
     # The latest delivery before its own that holds the same record; only re-sent records have one.
-    seen = known.select("cicid", F.struct("i94yr", "i94mon").alias("before"))
+    _, resent = split_repeated(known.select(*VERSION), "cicid")
+    seen = resent.select("cicid", F.struct("i94yr", "i94mon").alias("before"))
     links = (
-        rows.select(*VERSION)
+        resent.join(months, ["i94yr", "i94mon"], "left_semi")
         .join(seen, "cicid")
         .where(F.col("before") < F.struct("i94yr", "i94mon"))
         .groupBy(*VERSION)
         .agg(F.max("before").alias("before"))
         .select("cicid", F.struct("i94yr", "i94mon").alias("after"), "before.*")
     )
-    links = bounded_broadcast(links, materialize=True)
-    replaced = known.join(links, list(VERSION)).select(
+    checkpoint_root(spark)
+    links = links.checkpoint()
+    replaced = sparse_left_join(known, links, VERSION).where("after IS NOT NULL").select(
         "cicid", "after.*", F.struct(*[F.col(c) for c in ARRIVALS_COLUMNS]).alias("replaces")
     )
-    versions = rows.join(bounded_broadcast(replaced, MAX_REPLACED, materialize=True), list(VERSION), "left")
+    versions = sparse_left_join(rows, replaced.checkpoint(), VERSION)
     parts = versions.withColumns(dict(zip(PARTITIONS, (to_int_code("i94yr"), to_int_code("i94mon")))))
     _write_parts(parts.select(*HISTORY_SCHEMA.names), store)
 
@@ -99,7 +101,7 @@ def read_history(spark: SparkSession, store: str) -> DataFrame:
         F.when(~F.col(c).eqNullSafe(F.col(f"replaces.{c}")), F.lit(c)) for c in ARRIVALS_COLUMNS if c not in UNCOMPARED
     ]
     listed = versions.withColumn("changed_columns", F.when(resent, F.concat_ws(",", *changed)))
-    return listed.join(bounded_broadcast(closed), list(VERSION), "left").select(
+    return sparse_left_join(listed, closed, VERSION).select(
         *ARRIVALS_COLUMNS, "replaced_yr", "replaced_mon", "changed_columns"
     )
 
