@@ -24,6 +24,8 @@ from lakestar.llm.text import in_stretches
 from lakestar.llm.tokens import take_runs
 
 SPACE = "▁"
+# Ids decoded at once, so that few texts are in memory.
+DECODED_IDS = 1 << 18
 # The rank of a pair that no piece joins.
 NONE = np.int32(2**31 - 1)
 
@@ -216,7 +218,7 @@ def decode_documents(encoded: DataFrame, model_file: str, id_col: str = "doc_id"
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = piece_model(model_file)
-        for batch in batches:
+        for batch in in_stretches(batches, "ids", DECODED_IDS):
             texts = [model.decode(ids.values.to_numpy()) for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [id_col, "ids", "text"])
 

@@ -63,9 +63,11 @@ def covered(starts: np.ndarray, length: int, size: int) -> np.ndarray:
 
 
 def in_stretches(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """The batches in stretches whose texts have about ``size`` bytes; a longer text is taken alone."""
+    """The batches in stretches whose texts, or lists, have about ``size`` bytes, or items; a longer one is taken alone."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy().astype(np.int64))
+        values = batch.column(column)
+        length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+        ends = np.cumsum(length(values).fill_null(0).to_numpy().astype(np.int64))
         cuts = np.flatnonzero(np.diff(ends // size, prepend=0))
         for a, b in zip([0, *cuts], [*cuts, len(batch)]):
             if a < b:

@@ -5,11 +5,13 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from lakestar.llm import centroids, piece_encoding, prefix_trie, queries
+from lakestar.llm.text import in_stretches
 
 
 @pytest.fixture(scope="module")
@@ -117,3 +119,11 @@ def test_trie_of_few_chats(spark):
     assert got == {(1, 0): (None, 3, 1, 2, 2), (1, 1): (1, 2, 2, 2, 2), (1, 2): (1, 1, 0, 1, 0), (2, 2): (1, 1, 0, 1, 0)}
     nothing = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert prefix_trie.build_trie(prefix_trie.number_turns(nothing), nothing).isEmpty()
+
+
+def test_ids_are_decoded_a_few_at_a_time():
+    lists = pa.array([[1] * 6, None, [2] * 6, [], [3] * 30, [4]], pa.list_(pa.int32()))
+    batch = pa.RecordBatch.from_arrays([lists], ["ids"])
+    parts = list(in_stretches([batch], "ids", 10))
+    assert len(parts) > 2
+    assert [ids for part in parts for ids in part.column(0).to_pylist()] == lists.to_pylist()
