@@ -11,21 +11,28 @@ from lakestar.workspace import new_run_dir
 BROADCAST_BYTES = 32 << 20
 # Whether Spark removes the shuffle files of a query when it ends, and not only after the driver's next clean-up.
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Rows that Spark hands to a Python function at once, and how many of them if they are whole texts.
+BATCH_ROWS, TEXT_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", "1000"
 
 
-def save(df: DataFrame, label: str) -> DataFrame:
+def save(df: DataFrame, label: str, texts: bool = False) -> DataFrame:
     """Write ``df`` to the session's shared folder and read it back.
 
     Later steps then start from files that outlive a lost executor, and read only
     the columns they use.  Nothing needs the shuffle files behind the table then, so they go.
+    With ``texts``, Python functions behind the table get few rows at a time, as each may be long.
     """
     path = new_run_dir(df.sparkSession, label)
-    before = df.sparkSession.conf.get(FREE_SHUFFLES)
-    df.sparkSession.conf.set(FREE_SHUFFLES, "true")
+    conf = df.sparkSession.conf
+    wanted = {FREE_SHUFFLES: "true"} | ({BATCH_ROWS: TEXT_ROWS} if texts else {})
+    before = {name: conf.get(name) for name in wanted}
+    for name, value in wanted.items():
+        conf.set(name, value)
     try:
         df.write.option("compression", "zstd").parquet(path)
     finally:
-        df.sparkSession.conf.set(FREE_SHUFFLES, before)
+        for name, value in before.items():
+            conf.set(name, value)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakestar.llm.tables import save
-from lakestar.llm.tokens import encoder, in_parts
+from lakestar.llm.tokens import encoder, forget_encoders, in_parts
 
 MAX_BITS = 20
 CHECKPOINT = 128
@@ -133,8 +133,9 @@ def count_ids(tokens: DataFrame, symbols: int) -> np.ndarray:
     """How often each id of the vocabulary occurs in all documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoders()
         total = np.zeros(symbols, np.int64)
-        for batch in batches:
+        for batch in in_parts(batches, "ids"):
             total += np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), _width(symbols)), minlength=symbols)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["symbol", "n"])
@@ -160,13 +161,14 @@ def write_token_files(
     """
     spark = docs.sparkSession
     symbols = encoder(tokenizer_path).tokenizer.get_vocab_size()
-    tokens = save(tokenize(docs, tokenizer_path, id_col, text_col, end_id), "token-ids")
+    tokens = save(tokenize(docs, tokenizer_path, id_col, text_col, end_id), "token-ids", texts=True)
     lengths = code_lengths(count_ids(tokens, symbols))
     spark.createDataFrame(pa.table({"id": np.arange(symbols), "bits": lengths.astype(np.int16)})).write.parquet(f"{path}/code")
     shared = spark.sparkContext.broadcast((lengths, canonical_codes(lengths)[1]))
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_parts(batches):
+        forget_encoders()
+        for batch in in_parts(batches, "ids"):
             own = [np.frombuffer(ids, _width(symbols)) for ids in batch.column("ids").to_pylist()]
             coded = [encode_bits(ids, *shared.value) for ids in own]
             yield pa.RecordBatch.from_arrays(
@@ -176,6 +178,7 @@ def write_token_files(
             )
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoders()
         part, number, start = TaskContext.get().partitionId(), 0, 0
         for batch in batches:
             sizes = np.cumsum(batch.column("n").to_numpy())

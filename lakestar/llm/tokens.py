@@ -3,6 +3,7 @@
 Tokenizers of the byte-pair kind never join characters across the space that begins a word.
 Texts are cut there, and each different piece is encoded once and then looked up.
 A special token written out in a text gets its own id; the spaces before it are not cut off.
+New pieces are encoded several at once, with a special token between them.
 """
 
 from __future__ import annotations
@@ -16,10 +17,12 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from lakestar.llm.text import in_stretches
+
 # Pieces remembered by one worker before it forgets all but the most frequent third.
-MAX_PIECES = 600_000
-# Texts encoded, and pieces tokenised, at once.
-TEXTS, NEW_PIECES = 1000, 20_000
+MAX_PIECES = 400_000
+# Pieces tokenised at once, and those of them that are laid end to end.
+NEW_PIECES, JOINED = 2000, 20
 # Marks the piece that begins a text; all others follow a space.
 FIRST = "\0first\0"
 
@@ -32,7 +35,11 @@ class Encoder(dict):
         # Spark runs a task on every core already.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        special = "".join("|" + re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
+        added = self.tokenizer.get_added_tokens_decoder()
+        special = "".join("|" + re.escape(t.content) for t in added.values())
+        # A token that takes no space around it, and so parts texts without changing their ids.
+        plain = [(i, t.content) for i, t in added.items() if t.special and not (t.lstrip or t.rstrip or t.single_word or t.normalized)]
+        self.mark, self.mark_text = plain[0] if plain else (None, None)
         self.loose_space = re.compile(rf" (?:\s|\Z{special})")
         self.word_space = re.compile(rf" (?=\S)(?!\Z{special})")
         self.waiting: list[str] = []
@@ -53,15 +60,31 @@ class Encoder(dict):
         self[piece] = number = len(self)
         return number
 
+    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after another, and how many each has."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())), sizes
+
+    def _encode_joined(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_encode_each``, but faster for short texts."""
+        if self.mark is None:
+            return self._encode_each(texts)
+        runs = [self.mark_text.join([*texts[i : i + JOINED], ""]) for i in range(0, len(texts), JOINED)]
+        ids, _ = self._encode_each(runs)
+        marks = np.flatnonzero(ids == self.mark)
+        if len(marks) != len(texts):  # some text has the mark itself
+            return self._encode_each(texts)
+        return np.delete(ids, marks), np.diff(marks, prepend=-1) - 1
+
     def _encode_waiting(self) -> None:
+        ids, sizes = [self.ids], [self.sizes]
         for i in range(0, len(self.waiting), NEW_PIECES):
             texts = [p[len(FIRST) :] if p.startswith(FIRST) else " " + p for p in self.waiting[i : i + NEW_PIECES]]
-            new = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            sizes = np.fromiter(map(len, new), np.int64, len(new))
-            flat = np.fromiter(chain.from_iterable(new), np.uint32, int(sizes.sum()))
-            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
-            self.sizes = np.concatenate([self.sizes, sizes])
-            self.ids = np.concatenate([self.ids, flat])
+            for found, new in zip((ids, sizes), self._encode_joined(texts)):
+                found.append(new)
+        self.ids, self.sizes = np.concatenate(ids), np.concatenate(sizes)
+        self.starts = np.cumsum(self.sizes) - self.sizes
         self.waiting = []
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -101,8 +124,12 @@ def encoder(path: str) -> Encoder:
     return _ENCODERS[path]
 
 
-def in_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches, in parts of TEXTS rows at most."""
-    for batch in batches:
-        for i in range(0, len(batch), TEXTS):
-            yield batch.slice(i, TEXTS)
+def forget_encoders() -> None:
+    """Free what the worker remembers, for work after the last text is encoded."""
+    _ENCODERS.clear()
+    pa.default_memory_pool().release_unused()
+
+
+def in_parts(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The batches, in parts of about a megabyte."""
+    return in_stretches(batches, column)

@@ -19,6 +19,7 @@ from lakestar.llm import (
     packing,
     repeats,
     suffix_index,
+    tables,
     token_files,
     tokens,
 )
@@ -221,6 +222,22 @@ def test_special_tokens_in_a_text_have_their_own_id(name):
     assert whole.token_to_id("<|endoftext|>") in found[0]
 
 
+def test_long_texts_are_taken_a_few_at_a_time(spark, scratch):
+    batch = pa.record_batch({"text": ["word " * 20_000] * 50})
+    assert max(part.column("text").nbytes for part in tokens.in_parts([batch])) < 3 << 20
+    count = lambda batches: (pa.record_batch({"rows": [len(b)]}) for b in batches)
+    before = spark.conf.get(tables.BATCH_ROWS)
+    rows = tables.save(spark.range(0, 5000, 1, 1).mapInArrow(count, "rows long"), "rows", texts=True).collect()
+    assert [r.rows for r in rows] == [1000] * 5 and spark.conf.get(tables.BATCH_ROWS) == before
+
+
+def test_workers_forget_their_pieces_after_the_last_text():
+    path = tokenizer("byte_bpe_50k.json")
+    tokens.encoder(path).encode(["some text"])
+    tokens.forget_encoders()
+    assert not len(tokens.encoder(path))
+
+
 def test_code_lengths_are_bounded_and_complete():
     counts = np.array([0, 1, 1, 2, 3, 5, 8, 13, 21, 34, 55, 0])
     lengths = token_files.code_lengths(counts, 5)
