@@ -192,7 +192,7 @@ def link_documents(
     central, so that joins nearly all groups; further rounds, up to STAR_ROUNDS, draw by lot instead.
     Last, every pair that shares a slice and is not yet connected is tried.
     """
-    sketched = save(sketch_documents(docs.where(F.col(id_col).isNotNull()), id_col, text_col, similarity), "sketches")
+    sketched = save(sketch_documents(docs.where(F.col(id_col).isNotNull()), id_col, text_col, similarity), "sketches", texts=True)
     same = ["n", "sum1", "sum2"]
     firsts = save(sketched.where(F.col("n") > 0).groupBy(*same).agg(F.min("id").alias("first")), "distinct-sets")
     single = sketched.join(firsts.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])

@@ -112,7 +112,7 @@ def pack_documents(
     A document is its token ids followed by ``end_id``; a null or empty text is ``end_id`` alone.
     ``ids_crc32`` is the checksum of the piece's ids as little-endian 32-bit integers.
     """
-    pieces = save(cut_documents(docs, tokenizer_path, id_col, text_col, end_id, size), "pieces")
+    pieces = save(cut_documents(docs, tokenizer_path, id_col, text_col, end_id, size), "pieces", texts=True)
     groups = max(1, round(pieces.count() / GROUP))
     kind = pieces.schema["id"].dataType.simpleString()
 
