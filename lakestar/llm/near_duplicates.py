@@ -7,6 +7,7 @@ size, in bands.  Documents that agree in a slice are compared by short bit sketc
 Hamming distance never exceeds the number of shingles that only one of the sets has, and the
 remaining pairs by their whole sets.  Sketches of large sets hold a share of the shingles, as
 they would be full otherwise; a similar pair fails that comparison with a chance below 1e-9.
+Pairs left to the end are held against longer sketches, which grow with the sets, in between.
 
 Each set is looked up by PROBES slices.  Slices that hold a single shingle do not count, unless
 sets are small: a common phrase would bring together all documents that have it.  At the lowest
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,8 @@ SKETCH_BITS = 512
 SKETCH_SHINGLES = 400
 # Chance, as a negative logarithm, that the sketches of a similar pair differ too much.
 SKETCH_MISS = math.log(1e9)
+# Slices looked through at once, and the most parts that all slices are dealt to for that.
+PART_SLICES, MOST_PARTS = 1 << 22, 8
 # Rounds in which documents are first held against one member of each slice only.
 STAR_ROUNDS = 2
 
@@ -134,6 +138,65 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str)
     return rows.join(small(wanted, 16), "id", "left_semi").mapInArrow(run, f"id {kind}, hashes binary")
 
 
+def parity_bits(hashes: np.ndarray) -> np.ndarray:
+    """About eight bits for each hash, each the parity of the number of hashes that fall on it, as bytes."""
+    size = 8 << max(0, len(hashes) - 1).bit_length()
+    odd = np.bincount((hashes & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8))
+
+
+def differing_bits(x: np.ndarray, y: np.ndarray) -> int:
+    """In how many bits two results of ``parity_bits`` differ, the longer one folded: never more than the sets do."""
+    size = min(len(x), len(y))
+    x, y = (np.bitwise_xor.reduce(z.reshape(-1, size)) for z in (x, y))
+    return int(np.bitwise_count(x ^ y).sum())
+
+
+def drop_distant_pairs(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, similarity: int) -> DataFrame:
+    """The pairs (a, b) without those whose bits differ too much; an eighth of their whole sets is moved for that."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = []
+            for x, y, n in zip(batch.column("x"), batch.column("y"), batch.column("n").to_pylist()):
+                x, y = np.frombuffer(x.as_buffer(), np.uint8), np.frombuffer(y.as_buffer(), np.uint8)
+                kept.append(differing_bits(x, y) * (100 + similarity) <= n * (100 - similarity))
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
+    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column("hashes")]
+            values = [pa.array(map(len, sets), pa.int64()), pa.array([parity_bits(x).tobytes() for x in sets], pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *values], ["id", "n", "bits"])
+
+    wanted = pairs.select(F.col("a").alias("id")).unionAll(pairs.select(F.col("b").alias("id"))).distinct()
+    kind = docs.schema[id_col].dataType.simpleString()
+    sets = shingle_sets(docs, wanted, id_col, text_col).mapInArrow(bits, f"id {kind}, n long, bits binary").dropDuplicates(["id"])
+    a, b = (sets.select(F.col("id").alias(i), F.col("n").alias(n), F.col("bits").alias(x)) for i, n, x in (("a", "na", "x"), ("b", "nb", "y")))
+    found = pairs.join(a, "a").join(b, "b").select("a", "b", "x", "y", (F.col("na") + F.col("nb")).alias("n"))
+    return found.mapInArrow(run, f"a {kind}, b {kind}")
+
+
+def shared_slices(sketched: DataFrame, firsts: DataFrame) -> DataFrame:
+    """(key, id) of each slice that different sets have; a set goes by its ``first`` id.
+
+    The slices are dealt to parts by their keys.  Of one part at a time the keys are shuffled to find
+    those shared, and only the sets that have these are moved then.
+    """
+    same = ["n", "sum1", "sum2"]
+    wanted = firsts.count() * PROBES // PART_SLICES
+    parts = min(MOST_PARTS, 1 << wanted.bit_length())
+    slices = sketched.select(*same, F.explode("keys").alias("key"))
+    found = []
+    for part in range(parts):
+        own = slices.where(F.col("key").bitwiseAND(parts - 1) == part)
+        sets = own.select("key", F.hash(*same).alias("set")).groupBy("key").agg(F.min("set").alias("low"), F.max("set").alias("high"))
+        keys = save(sets.where("low != high").select("key"), "shared-keys")
+        members = own.join(small(keys, 16), "key", "left_semi").distinct()
+        found.append(save(members.join(firsts, same).select("key", F.col("first").alias("id")).distinct(), "shared-slices"))
+    return reduce(DataFrame.unionAll, found)
+
+
 def similar_pairs(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, similarity: int) -> DataFrame:
     """The pairs (a, b) of documents whose sets overlap enough; only the sets of these documents are made."""
 
@@ -195,13 +258,11 @@ def link_documents(
     sketched = save(sketch_documents(docs.where(F.col(id_col).isNotNull()), id_col, text_col, similarity), "sketches", texts=True)
     same = ["n", "sum1", "sum2"]
     firsts = save(sketched.where(F.col("n") > 0).groupBy(*same).agg(F.min("id").alias("first")), "distinct-sets")
-    single = sketched.join(firsts.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
-    slices = single.select("id", F.explode("keys").alias("key"))
-    shared = slices.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    members = save(slices.join(shared, "key").distinct(), "shared-slices")
-    weights = save(members.groupBy("id").agg(F.sum("size").alias("weight")), "candidates")
-    nodes = weights.select("id")
-    sketches = save(single.select("id", "n", "level", "sketch").join(nodes, "id", "left_semi"), "candidate-sketches")
+    members = shared_slices(sketched, firsts)
+    sizes = members.groupBy("key").agg(F.count("*").alias("size"))
+    weights = save(members.join(sizes, "key").groupBy("id").agg(F.sum("size").alias("weight")), "candidates")
+    single = sketched.select("id", "n", "level", "sketch").join(weights.select("id"), "id", "left_semi")
+    sketches = save(single.dropDuplicates(["id"]), "candidate-sketches")
     groups = weights.withColumn("component", F.col("id"))
 
     def grouped(members: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
@@ -247,6 +308,7 @@ def link_documents(
         apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component"))
         pairs = x.join(y, apart & _close(similarity)).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
         pairs = save(pairs.distinct(), "near-pairs")  # a pair may share many slices
+        pairs = save(drop_distant_pairs(pairs, docs, id_col, text_col, similarity), "near-pairs")
         groups = merged(groups, save(similar_pairs(pairs, docs, id_col, text_col, similarity), "links"))
     found = groups.select(F.col("id").alias("first"), "component")
     named = firsts.join(found, "first", "left").select(*same, F.coalesce("component", "first").alias("component"))

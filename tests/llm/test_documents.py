@@ -308,6 +308,28 @@ def test_only_similar_texts_are_compared_whole(spark):
     assert {tuple(r) for r in close} == {(i, i + 1) for i in texts if i % 10 == 0}
 
 
+def test_distant_pairs_go_before_whole_sets_are_moved(spark):
+    pick = random.Random(7)
+    texts = {}
+    for size in (40, 400, 3000):
+        text = [str(pick.randrange(10**9)) for _ in range(size)]  # invented words
+        texts |= {size: " ".join(text), size + 1: " ".join(text[: int(0.8 * size)]), size + 2: " ".join(text[: int(0.68 * size)])}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    pairs = spark.createDataFrame([(i, i + j) for i in (40, 400, 3000) for j in (1, 2)], "a long, b long")
+    kept = near_duplicates.drop_distant_pairs(pairs, docs, "doc_id", "text", 75).collect()
+    assert {tuple(r) for r in kept} == {(i, i + 1) for i in (40, 400, 3000)}
+
+
+def test_slices_are_looked_through_in_parts(docs, monkeypatch):
+    whole = near_duplicates.link_documents(docs).collect()
+    monkeypatch.setattr(near_duplicates, "PART_SLICES", 1)
+    parts = []
+    save = lambda df, label, **texts: parts.append(label) or tables.save(df, label, **texts)
+    monkeypatch.setattr(near_duplicates, "save", save)
+    assert sorted(near_duplicates.link_documents(docs).collect()) == sorted(whole)
+    assert parts.count("shared-slices") == near_duplicates.MOST_PARTS
+
+
 def test_a_common_phrase_does_not_bring_texts_together():
     pick = random.Random(6)
     phrase = "five words that all share"  # one shingle
