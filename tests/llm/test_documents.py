@@ -323,11 +323,12 @@ def test_distant_pairs_go_before_whole_sets_are_moved(spark):
 def test_slices_are_looked_through_in_parts(docs, monkeypatch):
     whole = near_duplicates.link_documents(docs).collect()
     monkeypatch.setattr(near_duplicates, "PART_SLICES", 1)
+    monkeypatch.setattr(near_duplicates, "MOST_PARTS", 2)
     parts = []
     save = lambda df, label, **texts: parts.append(label) or tables.save(df, label, **texts)
     monkeypatch.setattr(near_duplicates, "save", save)
     assert sorted(near_duplicates.link_documents(docs).collect()) == sorted(whole)
-    assert parts.count("shared-slices") == near_duplicates.MOST_PARTS
+    assert parts.count("shared-slices") == 2
 
 
 def test_a_common_phrase_does_not_bring_texts_together():
