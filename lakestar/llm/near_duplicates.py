@@ -9,6 +9,10 @@ remaining pairs by their whole sets.  Sketches of large sets hold a share of the
 they would be full otherwise; a similar pair fails that comparison with a chance below 1e-9.
 Pairs left to the end are held against longer sketches, which grow with the sets, in between.
 
+In a slice that many sets have, not every pair is tried.  All are compared with one of them, the
+hub, and differ from it in some shingles.  Two sets of which only one or none is similar to the
+hub can only be similar to each other if they share enough of these differences.
+
 Each set is looked up by PROBES slices.  Slices that hold a single shingle do not count, unless
 sets are small: a common phrase would bring together all documents that have it.  At the lowest
 overlap allowed, one slice agrees with a chance of at least 0.26, so a pair is missed with a
@@ -23,7 +27,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakestar.llm.components import connected_components
@@ -44,6 +48,8 @@ SKETCH_MISS = math.log(1e9)
 PART_SLICES, MOST_PARTS = 1 << 22, 8
 # Rounds in which documents are first held against one member of each slice only.
 STAR_ROUNDS = 2
+# Members of a slice of which every pair is tried; in larger ones they are held against a hub.
+PAIRED = 16
 
 
 def shingles(text: str | None, n: int = WORDS) -> np.ndarray:
@@ -216,6 +222,72 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str,
     return pairs.join(a, "a").join(b, "b").select("a", "b", "x", "y").mapInArrow(run, f"a {kind}, b {kind}")
 
 
+def hub_differences(x: np.ndarray, hub: np.ndarray, similarity: int) -> tuple[int, int, np.ndarray, np.ndarray]:
+    """(excess, reach, added, missing): how a set stands to its hub.
+
+    ``excess`` is positive if the two are not similar.  Such a set can only be similar to another of
+    the same hub if its excess is at most the other's ``reach``, less twice (100 + similarity) for each
+    of the other's differences, added or missing, that it does not share.
+    """
+    added, missing = np.setdiff1d(x, hub, assume_unique=True), np.setdiff1d(hub, x, assume_unique=True)
+    excess = (len(added) + len(missing)) * (100 + similarity) - (len(x) + len(hub)) * (100 - similarity)
+    return excess, 200 * len(added) + 2 * similarity * len(missing), added, missing
+
+
+def pairs_by_hub(held: DataFrame, docs: DataFrame, id_col: str, text_col: str, similarity: int) -> tuple[DataFrame, DataFrame]:
+    """(links, pairs), both as (a, b), from the rows (id, component, hub).
+
+    The links are between documents and their hubs; the pairs are all others of one hub and two
+    components that may be similar.  A set's differences are looked up in order: the rarest of those
+    added first, those missing last.  With each one that is not shared its reach shrinks, and most
+    have none left when it comes to the frequent ones.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for x, y in zip(batch.column("x"), batch.column("y")):
+                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+                excess, reach, added, missing = hub_differences(x, y, similarity)
+                rows.append((excess, reach, added.view(np.int64), missing.view(np.int64)))
+            kinds = [pa.int64()] * 2 + [pa.list_(pa.int64())] * 2
+            arrays = [pa.array(values, kind) for values, kind in zip(zip(*rows) if rows else [()] * len(kinds), kinds)]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, names), *arrays], [*names, "excess", "reach", "added", "missing"])
+
+    names, step = ["id", "component", "hub"], 2 * (100 + similarity)
+    wanted = held.select("id").unionAll(held.select(F.col("hub").alias("id"))).distinct()
+    sets = save(shingle_sets(docs, wanted, id_col, text_col).dropDuplicates(["id"]), "hub-sets", texts=True)
+    hubs = sets.select(F.col("id").alias("hub"), F.col("hashes").alias("y"))
+    both = held.join(sets.withColumnRenamed("hashes", "x"), "id").join(hubs, "hub").select(*names, "x", "y")
+    kind = sets.schema["id"].dataType.simpleString()
+    schema = f"id {kind}, component {kind}, hub {kind}, excess long, reach long, added array<long>, missing array<long>"
+    found = save(both.mapInArrow(run, schema), "hub-differences", texts=True)
+
+    # The least excess that a similar set can have: one of the two has more than the other, and more than none.
+    least = F.greatest("excess", F.lit(1))
+    added = found.select(*names, "excess", "reach", F.size("added").alias("all"), F.explode("added").alias("key"))
+    added = save(added.join(added.groupBy("hub", "key").count().where("count > 1"), ["hub", "key"]), "shared-differences")
+    own = Window.partitionBy("hub", "id")
+    # Differences that no other set has come first.
+    before = F.col("all") - F.count("*").over(own) + F.row_number().over(own.orderBy("count", "key")) - 1
+    rare = added.withColumn("reach", F.col("reach") - step * before).where(F.col("reach") >= least)
+    late = found.withColumn("reach", F.col("reach") - step * F.size("added")).where(F.col("reach") >= least)
+    nearest = found.where("excess > 0").groupBy("hub").agg(F.min("excess").alias("nearest"))
+    late = late.join(nearest, "hub").where("reach >= nearest").select(*names, "excess", "reach", F.posexplode("missing").alias("before", "key"))
+    late = late.withColumn("reach", F.col("reach") - step * F.col("before")).where(F.col("reach") >= least)
+    farthest = late.groupBy("hub").agg(F.max("reach").alias("farthest"))
+    missing = found.join(farthest, "hub").where("excess <= farthest").select(*names, "excess", F.explode("missing").alias("key"))
+
+    def matched(x: DataFrame, y: DataFrame) -> DataFrame:
+        y = y.select("hub", "key", F.col("id").alias("b"), F.col("component").alias("other"), least.alias("least"), "reach")
+        pairs = x.select(*names, "excess", "key").join(y, ["hub", "key"])
+        pairs = pairs.where((F.col("component") != F.col("other")) & F.col("excess").between(F.col("least"), F.col("reach")))
+        return pairs.select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b"))
+
+    links = found.where("excess <= 0").select(F.col("id").alias("a"), F.col("hub").alias("b"))
+    return links, matched(added, rare).unionAll(matched(missing, late)).distinct()
+
+
 def _close(similarity: int) -> Column:
     """Whether the sketches of two rows, x and y, leave room for enough overlap."""
     half = SKETCH_BITS // 128
@@ -253,7 +325,7 @@ def link_documents(
     Equal sets are made one first.  Then each set is held against one other: of the most central set
     in each of its slices, the one with most slices in common.  The original of a group of copies is
     central, so that joins nearly all groups; further rounds, up to STAR_ROUNDS, draw by lot instead.
-    Last, every pair that shares a slice and is not yet connected is tried.
+    Last, every pair that shares a slice and is not yet connected is tried, or ruled out by a hub.
     """
     sketched = save(sketch_documents(docs.where(F.col(id_col).isNotNull()), id_col, text_col, similarity), "sketches", texts=True)
     same = ["n", "sum1", "sum2"]
@@ -273,8 +345,9 @@ def link_documents(
             F.min(F.struct(lot.alias("lot"), "component", "id")).alias("hub"),
             F.min("component").alias("low"),
             F.max("component").alias("high"),
+            F.count("*").alias("size"),
         ).where("low != high")
-        least = save(least.select("key", "hub"), "open-slices")
+        least = save(least.select("key", "hub", "size"), "open-slices")
         return save(rows.join(least.select("key"), "key"), "open-members"), least
 
     def verified(pairs: DataFrame) -> DataFrame:
@@ -298,18 +371,22 @@ def link_documents(
         tried = members.join(hubs, "key").where(F.col("component") != F.col("hub.component"))
         counted = tried.groupBy("id", F.col("hub.id").alias("hub")).count()
         best = counted.groupBy("id").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub"))
-        new = save(verified(best.select(F.col("id").alias("a"), F.col("hub").alias("b"))), "links")
+        new = save(verified(best.select(F.col("id").alias("a"), F.col("hub").alias("b"))), "links", texts=True)
         if not new.isEmpty():
             groups = merged(groups, new)
-    members, hubs = grouped(members, STAR_ROUNDS)
+    members, hubs = grouped(members, 0)
     if not hubs.isEmpty():
-        rows = members.join(sketches, "id")
+        large = F.col("size") > PAIRED
+        held = members.join(hubs.where(large), "key").select("id", "component", F.col("hub.id").alias("hub")).where("id != hub")
+        near_hub, by_hub = pairs_by_hub(save(held.distinct(), "hub-members"), docs, id_col, text_col, similarity)
+        rows = members.join(hubs.where(~large).select("key"), "key").join(sketches, "id")
         x, y = rows.alias("x"), rows.alias("y")
         apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component"))
         pairs = x.join(y, apart & _close(similarity)).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-        pairs = save(pairs.distinct(), "near-pairs")  # a pair may share many slices
-        pairs = save(drop_distant_pairs(pairs, docs, id_col, text_col, similarity), "near-pairs")
-        groups = merged(groups, save(similar_pairs(pairs, docs, id_col, text_col, similarity), "links"))
+        pairs = save(pairs.unionAll(by_hub).distinct(), "near-pairs")  # a pair may share many slices
+        pairs = save(drop_distant_pairs(pairs, docs, id_col, text_col, similarity), "near-pairs", texts=True)
+        links = similar_pairs(pairs, docs, id_col, text_col, similarity).unionAll(near_hub)
+        groups = merged(groups, save(links, "links", texts=True))
     found = groups.select(F.col("id").alias("first"), "component")
     named = firsts.join(found, "first", "left").select(*same, F.coalesce("component", "first").alias("component"))
     return sketched.select("id", *same).join(named, same, "left").select(

@@ -331,6 +331,38 @@ def test_slices_are_looked_through_in_parts(docs, monkeypatch):
     assert parts.count("shared-slices") == 2
 
 
+def test_a_hub_rules_out_most_pairs_and_no_similar_one(spark):
+    pick = random.Random(8)
+    hub = [str(i) for i in range(200)]  # made-up words
+
+    def edited(text: list[str], edits: int) -> list[str]:
+        text = list(text)
+        for at in pick.sample(range(len(text)), edits):
+            text[at] = pick.choice(["", f"{pick.randrange(10**9)}", f"{text[at]} {pick.randrange(10**9)}"])
+        return " ".join(text).split()
+
+    distant = [edited(hub, 7) for _ in range(60)]  # about as far from the hub as similar sets may be
+    texts = [hub, *(edited(hub, pick.randrange(1, 5)) for _ in range(60)), *distant, *(edited(t, 2) for t in distant[:20])]
+    sets = [set(near_duplicates.shingles(" ".join(t)).tolist()) for t in texts]
+    similar = {(a, b) for b in range(len(sets)) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    held = docs.where("doc_id > 0").selectExpr("doc_id id", "doc_id component", "0L hub")
+    links, pairs = near_duplicates.pairs_by_hub(held, docs, "doc_id", "text", 75)
+    near = {r.a for r in links.collect()}
+    assert near == {b for a, b in similar if a == 0} and len(near) < len(texts) - 21
+    apart = {(a, b) for a, b in similar if a and not (a in near and b in near)}
+    found = {(r.a, r.b) for r in pairs.collect()}
+    assert apart and apart <= found
+    assert len(found) < len(apart) + len(texts)
+
+
+def test_large_slices_are_held_against_hubs(docs, monkeypatch):
+    whole = near_duplicates.link_documents(docs).collect()
+    monkeypatch.setattr(near_duplicates, "PAIRED", 0)
+    monkeypatch.setattr(near_duplicates, "STAR_ROUNDS", 0)
+    assert sorted(near_duplicates.link_documents(docs).collect()) == sorted(whole)
+
+
 def test_a_common_phrase_does_not_bring_texts_together():
     pick = random.Random(6)
     phrase = "five words that all share"  # one shingle
