@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from lakestar.llm.components import connected_components
 from lakestar.llm.tables import save, small
 from lakestar.llm.text import hash_words, mix, rolling, words
+from lakestar.llm.tokens import forget_encoders
 
 WORDS = 5
 SIMILARITY = 75  # per cent
@@ -113,6 +114,7 @@ def sketch_documents(docs: DataFrame, id_col: str, text_col: str, similarity: in
     """(id, n, sum1, sum2, keys, level, sketch): the set's size, its fingerprint, and its two sketches."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoders()  # a worker may still hold those of texts tokenised earlier
         for batch in batches:
             rows = []
             for text in batch.column("text").to_pylist():

@@ -331,6 +331,16 @@ def test_slices_are_looked_through_in_parts(docs, monkeypatch):
     assert parts.count("shared-slices") == 2
 
 
+def test_looking_for_near_copies_frees_tokenisers(docs, monkeypatch):
+    """A worker that has tokenised texts before does not keep its memory of them."""
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, run, schema: run)
+    run = near_duplicates.sketch_documents(docs, "doc_id", "text", 75)
+    tokens.encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    assert tokens._ENCODERS
+    batch = pa.RecordBatch.from_pydict({"id": [1], "text": ["made-up words"]})
+    assert [len(b) for b in run(iter([batch]))] == [1] and not tokens._ENCODERS
+
+
 def test_a_hub_rules_out_most_pairs_and_no_similar_one(spark):
     pick = random.Random(8)
     hub = [str(i) for i in range(200)]  # made-up words
