@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,14 +97,23 @@ def copy_into_tables(spark: SparkSession, staged_root: str, database: str) -> Da
 DELIVERED = ("immigration_fact", "immigrant_dim")
 
 
-def prepare_rows(spark: SparkSession, staged_root: str, name: str, out: str) -> tuple[DataFrame, int]:
-    """The rows of a staged table that may be loaded, and how many were set aside.
+class Prepared(NamedTuple):
+    """The rows of a table that may be loaded, how many there are, fail a check and were set aside."""
+
+    rows: DataFrame
+    loadable: int
+    failing: int
+    set_aside: int
+
+
+def prepare_rows(spark: SparkSession, staged_root: str, name: str, out: str) -> Prepared:
+    """Save the rows of a staged table that may be loaded, and count those that fail a check on the way.
 
     Rows with text over its declared width go to ``out/set_aside/<name>``.  Of
     the rest a table with a key keeps one row per key value: the smallest for
     the visa dimension, else that of the latest delivery.  Values are
     converted to the warehouse types; ``_failed`` names the columns where that
-    was not possible.
+    was not possible.  The staged text is read again only if some of it is too long.
     """
     spec = STAR_TABLES[name]
     schema = _text_schema(name)
@@ -111,13 +122,13 @@ def prepare_rows(spark: SparkSession, staged_root: str, name: str, out: str) ->
     staged = read_csv(spark, f"{staged_root.rstrip('/')}/{name}", schema)
     too_long = [F.char_length(c.name) > c.width for c in spec.columns if c.width is not None]
     staged = staged.withColumn("_long", F.array_max(F.array(F.lit(False), *too_long)))
-    aside = f"{out}/set_aside/{name}"
-    staged.where("_long").drop("_long").write.parquet(aside)
+    widths = Observation(f"widths_{name}")
+    measured = staged.observe(widths, F.count_if("_long").alias("too_long")) if too_long else staged
     failed = [
         F.when(F.col(c.name).isNotNull() & F.col(c.name).try_cast(c.warehouse_type).isNull(), F.lit(c.name))
         for c in spec.columns
     ]
-    typed = staged.where("not _long").select(
+    typed = measured.where("not _long").select(
         *[F.col(c.name).try_cast(c.warehouse_type).alias(c.name) for c in spec.columns],
         F.array_compact(F.array(*failed)).alias("_failed"),
         *[c for c in ("_year", "_month") if name in DELIVERED],
@@ -129,9 +140,15 @@ def prepare_rows(spark: SparkSession, staged_root: str, name: str, out: str) ->
         latest = [c for c in ("_year", "_month") if c in typed.columns]
         best = typed.groupBy(spec.key).agg(F.max(F.struct(*latest, *rest)).alias("_best"))
         typed = best.select(spec.key, *[F.col(f"_best.{c}").alias(c) for c in rest])
-    ready = f"{out}/ready/{name}"
-    typed.select(*spec.column_names, "_failed").write.parquet(ready)
-    return spark.read.parquet(ready), spark.read.parquet(aside).count()
+    ready, aside = f"{out}/ready/{name}", f"{out}/set_aside/{name}"
+    required = [F.col(c).isNull() for c in (*spec.not_null, spec.key) if c is not None]
+    failing = F.count_if(reduce(Column.__or__, required, F.size("_failed") > 0))
+    seen = Observation(f"prepared_{name}")
+    checked = typed.select(*spec.column_names, "_failed").observe(seen, F.count(F.lit(1)).alias("rows"), failing.alias("failing"))
+    checked.write.parquet(ready)
+    rejected = staged.where("_long") if too_long and widths.get["too_long"] else staged.limit(0)
+    rejected.drop("_long").write.parquet(aside)
+    return Prepared(spark.read.parquet(ready), seen.get["rows"], seen.get["failing"], spark.read.parquet(aside).count())
 
 
 def check_rows(rows: DataFrame, name: str) -> list[tuple[str, str, str, int]]:
@@ -160,12 +177,14 @@ def load_staged(
     create_tables(spark, database, location)
     with ThreadPoolExecutor(max_workers=len(STAR_TABLE_NAMES)) as pool:
         ready = dict(zip(STAR_TABLE_NAMES, pool.map(lambda n: prepare_rows(spark, staged_root, n, out), STAR_TABLE_NAMES)))
-        found = [row for rows in pool.map(lambda n: check_rows(ready[n][0], n), STAR_TABLE_NAMES) for row in rows]
+        # Only tables with a failing row are read to tell which checks it fails.
+        failing = {n: p.rows if p.failing else p.rows.limit(0) for n, p in ready.items()}
+        found = [row for rows in pool.map(lambda n: check_rows(failing[n], n), STAR_TABLE_NAMES) for row in rows]
         report = spark.createDataFrame(found, "`check` string, table_name string, detail string, failures long")
         report.coalesce(1).write.parquet(f"{out}/checks")
         passed = not any(failures for *_, failures in found)
         if passed:
-            insert = lambda n: _warehouse_frame(ready[n][0], n).write.insertInto(_qualified(database, n))
+            insert = lambda n: _warehouse_frame(ready[n].rows, n).write.insertInto(_qualified(database, n))
             try:
                 list(pool.map(insert, STAR_TABLE_NAMES))
             except Exception:
@@ -173,7 +192,7 @@ def load_staged(
                 for name in STAR_TABLE_NAMES:
                     spark.sql(f"TRUNCATE TABLE {_qualified(database, name)}")
                 raise
-    rows = [(n, ready[n][0].count() if passed else 0, ready[n][1], passed) for n in STAR_TABLE_NAMES]
+    rows = [(n, ready[n].loadable if passed else 0, ready[n].set_aside, passed) for n in STAR_TABLE_NAMES]
     loaded = spark.createDataFrame(rows, "table_name string, rows_loaded long, rows_set_aside long, loaded boolean")
     return loaded, report.where(F.col("failures") > 0)
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakestar.plans import inputs, warehouse
-from lakestar.plans.sinks import write_star_tables
+from lakestar.plans.sinks import write_csv, write_star_tables
 from lakestar.spec import STAR_TABLE_NAMES
 
 
@@ -65,3 +65,21 @@ def test_a_copy_that_fails_midway_leaves_all_tables_empty(spark, data_root, scra
     with pytest.raises(Exception):
         warehouse.load_staged(spark, f"{scratch}/staged", db, f"{scratch}/wh")
     assert all(spark.table(f"`{db}`.`{name}`").count() == 0 for name in STAR_TABLE_NAMES)
+
+
+def test_staged_text_is_read_again_only_for_rows_set_aside(spark, scratch, monkeypatch):
+    reads = spark.sparkContext.accumulator(0)
+    read_csv = warehouse.read_csv
+    tally = F.udf(lambda code: (reads.add(1), code)[1], "string").asNondeterministic()
+    monkeypatch.setattr(warehouse, "read_csv", lambda *args: read_csv(*args).withColumn("port_code", tally("port_code")))
+    # Made-up ports: a repeated code, a missing one, and one too long for its column.
+    ports = [("AAA", "Alpha", "CA"), ("AAA", "Beta", None), (None, "Gamma", "NY"), ("A" * 21, "Delta", "TX")]
+    expected = {"none": (0, 0, 0, 0), "short": (3, 2, 0, 1), "long": (8, 2, 1, 1)}
+    for (case, want), rows in zip(expected.items(), ([], ports[:3], ports)):
+        write_csv(spark.createDataFrame(rows, "port_code string, port_name string, state_code string"), f"{scratch}/{case}/port_dim")
+        before = reads.value
+        got = warehouse.prepare_rows(spark, f"{scratch}/{case}", "port_dim", f"{scratch}/{case}/out")
+        assert (reads.value - before, got.loadable, got.set_aside, got.failing) == want
+        assert got.rows.count() == got.loadable
+        aside = spark.read.parquet(f"{scratch}/{case}/out/set_aside/port_dim")
+        assert [tuple(r) for r in aside.collect()] == ports[3:] * got.set_aside
