record_history: look again only at records with several rows

Symptom: Adding deliveries read every arrival about a dozen times: to drop copies, to find records sent again, to link each version to the one it replaces and to write them. Listing the history read all of it again to find replaced versions.
Evidence: Over 3,000,000 arrivals the job read 47,915,000 rows, 16 times the arrivals, although only 4 % of the rows belong to records with several rows.
Fix: One pass over the record ids finds records with several rows. Their delivered rows are set apart, and copies and earlier versions are looked for only there; all others are written as they are. Listing the history skips stored files without a replaced version.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1670 -> 1317 s, shuffle 0.94 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 7.62 -> 3.77 GB, longest task 28 -> 32 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 6763 -> 4933 s, shuffle 5.65 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 45.20 -> 22.26 GB, longest task 30 -> 38 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1518 -> 1369 s, shuffle 0.94 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 7.61 -> 3.76 GB, longest task 25 -> 36 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -10,7 +10,7 @@ own parts.  Deliveries are added in ascending order, one or several at a time.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +24,8 @@ from lakestar.workspace import checkpoint_root, new_run_dir
 
 PARTITIONS = ("delivery_year", "delivery_month")
 VERSION = ("cicid", "i94yr", "i94mon")
+# Set where a version replaces another.  Files in which it is nowhere set are skipped on reading.
+REPLACED_ID = "replaces.cicid"
 # Columns that differ between deliveries by nature.
 UNCOMPARED = (*VERSION, "dtadfile")
 HISTORY_SCHEMA = T.StructType(
@@ -50,35 +52,42 @@ def stored_versions(spark: SparkSession, store: str) -> DataFrame:
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], HISTORY_SCHEMA)
+        return spark.createDataFrame([], HISTORY_SCHEMA).limit(0)  # known to be empty, so joins with it are left out
 
 
 def add_deliveries(spark: SparkSession, deliveries: DataFrame, store: str) -> None:
-    """Add whole delivery months to the history, each version with the one it replaces."""
-    path = new_run_dir(spark, "deliveries")
-    dedupe_rows(deliveries.select(*ARRIVALS_COLUMNS)).write.parquet(path)
-    rows = spark.read.schema(ARRIVALS_SCHEMA).parquet(path)
+    """Add whole delivery months to the history, each version with the one it replaces.
+
+    Records with a single row, here and in the history, replace nothing and are written as they are.
+    Delivered rows of all others are set apart, so that only these are read and moved to link versions.
+    """
+    rows = deliveries.to(ARRIVALS_SCHEMA)
     months = F.broadcast(rows.select("i94yr", "i94mon").distinct())
     others = stored_versions(spark, store).select(*ARRIVALS_COLUMNS).join(months, ["i94yr", "i94mon"], "left_anti")
-    known = others.select(*ARRIVALS_COLUMNS).unionAll(rows)
-
-    # The latest delivery before its own that holds the same record; only re-sent records have one.
-    _, resent = split_repeated(known.select(*VERSION), "cicid")
-    seen = resent.select("cicid", F.struct("i94yr", "i94mon").alias("before"))
+    known = rows.withColumn("_new", F.lit(True)).unionByName(others.withColumn("_new", F.lit(False)))
+    single, repeated = split_repeated(known, "cicid")
+    path = new_run_dir(spark, "repeated_records")
+    repeated.where("_new").drop("_new").write.parquet(path)
+    apart = spark.read.schema(ARRIVALS_SCHEMA).parquet(path)
+    delivered = dedupe_rows(apart)
+
+    # The latest delivery before its own that holds the same record.
+    before = F.lag(F.struct("i94yr", "i94mon")).over(Window.partitionBy("cicid").orderBy("i94yr", "i94mon"))
     links = (
-        resent.join(months, ["i94yr", "i94mon"], "left_semi")
-        .join(seen, "cicid")
-        .where(F.col("before") < F.struct("i94yr", "i94mon"))
-        .groupBy(*VERSION)
-        .agg(F.max("before").alias("before"))
+        apart.select(*VERSION, F.lit(True).alias("_new"))
+        .unionAll(repeated.where("NOT _new").select(*VERSION, "_new"))
+        .distinct()
+        .withColumn("before", before)
+        .where("_new AND before IS NOT NULL")
         .select("cicid", F.struct("i94yr", "i94mon").alias("after"), "before.*")
     )
     checkpoint_root(spark)
-    links = links.checkpoint()
-    replaced = sparse_left_join(known, links, VERSION).where("after IS NOT NULL").select(
+    stored_or_new = delivered.unionByName(others)
+    replaced = sparse_left_join(stored_or_new, links.checkpoint(), VERSION).where("after IS NOT NULL").select(
         "cicid", "after.*", F.struct(*[F.col(c) for c in ARRIVALS_COLUMNS]).alias("replaces")
     )
-    versions = sparse_left_join(rows, replaced.checkpoint(), VERSION)
+    linked = sparse_left_join(delivered, replaced.checkpoint(), VERSION)
+    versions = linked.unionByName(single.where("_new").drop("_new"), allowMissingColumns=True)
     parts = versions.withColumns(dict(zip(PARTITIONS, (to_int_code("i94yr"), to_int_code("i94mon")))))
     _write_parts(parts.select(*HISTORY_SCHEMA.names), store)
 
@@ -89,7 +98,7 @@ def read_history(spark: SparkSession, store: str) -> DataFrame:
     ``changed_columns`` is null for the first version of a record and empty if nothing changed.
     """
     versions = stored_versions(spark, store)
-    resent = F.col("replaces").isNotNull()
+    resent = F.col(REPLACED_ID).isNotNull()
     closed = versions.where(resent).select(
         "cicid",
         "replaces.i94yr",

@@ -87,6 +87,22 @@ def test_resent_record_moves_between_groups(spark, scratch):
     assert versions == {(1.0, 1.0): (2.0, None), (1.0, 2.0): (None, "i94addr,depdate"), (2.0, 1.0): (None, None), (3.0, 2.0): (None, None)}
 
 
+def test_only_records_with_several_rows_are_set_apart(spark, scratch, monkeypatch):
+    """Made-up records: copies, one re-sent twice, and ids or months that are missing and so link nothing."""
+    monkeypatch.setattr(history, "new_run_dir", lambda spark, label: f"{scratch}/{label}")
+    months = {1.0: [1.0, 1.0, 2.0, 3.0], 2.0: [2.0, 4.0], 3.0: [2.0], None: [5.0, 6.0], 4.0: [5.0, None], 5.0: [None]}
+    rows = [tuple({"cicid": i, "i94yr": 2016.0, "i94mon": m}.get(c) for c in ARRIVALS_COLUMNS) for m, ids in months.items() for i in ids]
+    history.add_deliveries(spark, spark.createDataFrame(rows, history.ARRIVALS_SCHEMA), f"{scratch}/store")
+    apart = spark.read.parquet(f"{scratch}/repeated_records").select("cicid").collect()
+    assert sorted((r.cicid for r in apart), key=str) == [1.0, 1.0, 2.0, 2.0, 2.0, 5.0, 5.0, None, None]
+    got = history.read_history(spark, f"{scratch}/store")
+    assert "IsNotNull(replaces.cicid)" in got._jdf.queryExecution().executedPlan().toString()
+    found = [(r.cicid, r.i94mon, r.replaced_mon, r.changed_columns) for r in got.collect()]
+    linked = {(2.0, 1.0): (2.0, None), (2.0, 2.0): (3.0, ""), (2.0, 3.0): (None, "")}
+    want = {(i, m): linked.get((i, m), (None, None)) for m, ids in months.items() for i in ids}
+    assert row_multiset(found) == row_multiset([(*k, *v) for k, v in want.items()])
+
+
 def test_summary_agrees_with_latest_versions(spark, data_root, arrivals):
     got = history.refresh_dashboard_summary(spark, f"{data_root}/odd")
     records = refresh.latest_per_record(arrivals)
