refresh_dashboard_summary: skip stored files without replaced versions

Symptom: The job read the arrivals again and again to add them to the history, and then read all delivered versions twice: once to add records to the summary, once to take out the few that were sent again.
Evidence: Over 3,000,000 arrivals the job read 45,577,902 rows, 15 times the arrivals.
Fix: Versions to take out are now found by a column that is set only where a version replaces another, so files without any are skipped. The other part is the previous change, after which only records with several rows are looked at again when deliveries are added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1330 -> 908 s, shuffle 1.05 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 5.68 -> 2.17 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5422 -> 3272 s, shuffle 5.98 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 33.85 -> 12.86 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1330 -> 1041 s, shuffle 1.06 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 5.67 -> 2.16 GB, longest task 23 -> 28 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -159,7 +159,7 @@ def refresh_summary(spark: SparkSession, deliveries: DataFrame, history: str, su
     versions = stored_versions(spark, history).join(F.broadcast(months.distinct()), list(PARTITIONS), "left_semi")
     used = ("i94res", "i94addr", "visatype", "arrdate", "depdate")
     added = versions.select(*PARTITIONS, *used, F.lit(1).alias("_times"))
-    taken = versions.where("replaces IS NOT NULL").select(
+    taken = versions.where(F.col(REPLACED_ID).isNotNull()).select(
         *PARTITIONS, *[F.col(f"replaces.{c}") for c in used], F.lit(-1).alias("_times")
     )
     _write_parts(summarise(added.unionAll(taken), *PARTITIONS, sign="_times"), summary)

@@ -103,6 +103,20 @@ def test_only_records_with_several_rows_are_set_apart(spark, scratch, monkeypatc
     assert row_multiset(found) == row_multiset([(*k, *v) for k, v in want.items()])
 
 
+def test_summary_skips_files_without_replaced_versions(spark, scratch, monkeypatch):
+    """Made-up records: one is re-sent without its state, one comes once."""
+    plans, write = [], history._write_parts
+    planned = lambda rows, store: (plans.append(rows._jdf.queryExecution().executedPlan().toString()), write(rows, store))
+    monkeypatch.setattr(history, "_write_parts", planned)
+    known = {"i94yr": 2016.0, "i94res": 5.0, "visatype": "B2", "arrdate": 20454.0}
+    sent = [{"cicid": 1.0, "i94mon": 1.0, "i94addr": "CA"}, {"cicid": 1.0, "i94mon": 2.0}, {"cicid": 2.0, "i94mon": 1.0, "i94addr": "CA"}]
+    rows = spark.createDataFrame([tuple((known | r).get(c) for c in ARRIVALS_COLUMNS) for r in sent], history.ARRIVALS_SCHEMA)
+    history.refresh_summary(spark, rows, f"{scratch}/h", f"{scratch}/s")
+    assert "IsNotNull(replaces.cicid)" in plans[-1]
+    found = history.read_summary(spark, f"{scratch}/s").select("state_code", "arrivals").collect()
+    assert sorted(map(tuple, found)) == [("CA", 1), ("unknown", 1)]
+
+
 def test_summary_agrees_with_latest_versions(spark, data_root, arrivals):
     got = history.refresh_dashboard_summary(spark, f"{data_root}/odd")
     records = refresh.latest_per_record(arrivals)
